@@ -102,25 +102,34 @@ class SnapshotTable:
         df = self.spark.read.parquet(latest[1])
         return df if with_sequence else df.drop(SEQUENCE)
 
-    def merge(self, batch: DataFrame, sequence: int | None = None) -> DataFrame:
-        if sequence is None:
-            sequence = self.next_sequence()
-        tagged = batch.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
-        previous = self._latest_before(sequence)
-        if previous is not None:
-            tagged = self.spark.read.parquet(previous[1]).unionByName(tagged)
-        combined = self.combine(tagged)
-        if SEQUENCE not in combined.columns:
-            combined = combined.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
+    def previous(self, sequence: int) -> DataFrame | None:
+        """The version committed before ``sequence`` (with its sequence column), if any."""
+        latest = self._latest_before(sequence)
+        return None if latest is None else self.spark.read.parquet(latest[1])
+
+    def commit(self, df: DataFrame, sequence: int) -> DataFrame:
+        """Write ``df`` as the version for ``sequence`` to a new folder and record it."""
+        if SEQUENCE not in df.columns:
+            df = df.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
         if self.columns is not None:
-            combined = combined.select(*self.columns, SEQUENCE)
+            df = df.select(*self.columns, SEQUENCE)
         path = f"{self.root}/snapshots/{sequence:012d}-{uuid.uuid4().hex}"
-        combined.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame([(sequence, path)], "sequence long, path string").coalesce(
             1
         ).write.mode("append").json(self.commit_log)
         return self.spark.read.parquet(path).drop(SEQUENCE)
 
+    def merge(self, batch: DataFrame, sequence: int | None = None) -> DataFrame:
+        """Combine the previous version with ``batch`` and commit it as ``sequence``."""
+        if sequence is None:
+            sequence = self.next_sequence()
+        tagged = batch.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
+        previous = self.previous(sequence)
+        if previous is not None:
+            tagged = previous.unionByName(tagged)
+        return self.commit(self.combine(tagged), sequence)
+
 
 class AppendLog:
     """Rows appended per sequence number; a retried sequence replaces its earlier attempt.
