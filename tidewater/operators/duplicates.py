@@ -1,9 +1,7 @@
 """Finding, counting and removing duplicate records on a business key.
 
-Keys compare exactly and NULLs are equal to each other. Group keys are wrapped in
-a single struct column: a struct is never NULL itself and compares its NULL
-fields as equal, so grouping, partitioning and joining on it are null-safe while
-remaining ordinary hash-partitioned equi-joins.
+Keys compare exactly and NULLs are equal to each other, as in Spark's grouping
+and window partitioning.
 """
 
 from __future__ import annotations
@@ -22,10 +20,10 @@ WIDE_KEY = NARROW_KEY + ("owner_name", "owner_address", "acreage", "tax_district
 # Within a key group, records are ranked by id, then by load time.
 RECORD_ORDER = ("unique_id", "loaded_at")
 
-_GROUP = "_group"
 _TIE = "_tie"
 _SLICE = "_slice"
 _LOCAL = "_local"
+_OFFSET = "_offset"
 
 
 def number_within_groups(
@@ -34,28 +32,45 @@ def number_within_groups(
     """Number rows 1..n within each group of equal ``keys``, ascending by ``order``.
 
     Rows tied on ``order`` get consecutive numbers in an arbitrary order. The
-    numbering is exact and does not send a whole group to one task:
+    numbering is exact and never sends a whole group to one task:
 
-    1. rows are range-partitioned on (group, order, tie-breaker), so a group
+    1. rows are range-partitioned on (keys, order, tie-breaker), so a group
        holding a third of the data is spread over many contiguous slices;
-    2. the slice assignment is checkpointed to the shared checkpoint folder, so
-       both uses below (and any task retried after an executor loss) see the
-       same slices rather than recomputing partition ids;
-    3. each slice of a group is numbered locally;
-    4. slice sizes (one row per slice and group) are turned into offsets with a
-       running sum per group, and added to the local numbers.
+    2. rows are numbered locally within (slice, group), and this is
+       checkpointed to the shared checkpoint folder so every later use (and any
+       task retried after an executor loss) sees the same slices;
+    3. only a group that spans slices needs an offset, and such a group is the
+       first or last group of each slice it touches. So the offsets come from a
+       table of at most two rows per slice, bounded by the number of partitions
+       and not by the data, which is broadcast back to the rows.
     """
-    tagged = df.withColumn(_GROUP, F.struct(*keys)).withColumn(_TIE, F.monotonically_increasing_id())
-    sort_keys = [_GROUP, *order, _TIE]
-    sliced = tagged.repartitionByRange(*sort_keys).withColumn(_SLICE, F.spark_partition_id()).checkpoint()
+    keys, order = list(keys), list(order)
+    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    sliced = tagged.repartitionByRange(*keys, *order, _TIE).withColumn(_SLICE, F.spark_partition_id())
     local = sliced.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_SLICE, _GROUP).orderBy(*order, _TIE))
+        _LOCAL, F.row_number().over(Window.partitionBy(_SLICE, *keys).orderBy(*order, _TIE))
+    ).checkpoint()
+
+    group = F.struct(*keys)
+    # first and last group of each slice, with how many rows of it the slice holds
+    edges = local.groupBy(_SLICE).agg(
+        F.min(F.struct(group.alias("g"), (-F.col(_LOCAL)).alias("n"))).alias("first"),
+        F.max(F.struct(group.alias("g"), F.col(_LOCAL).alias("n"))).alias("last"),
+    )
+    edge_rows = edges.select(_SLICE, F.col("first.g").alias("g"), (-F.col("first.n")).alias("n")).unionByName(
+        edges.select(_SLICE, F.col("last.g").alias("g"), F.col("last.n").alias("n"))
+    ).distinct()
+    before = Window.partitionBy("g").orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = edge_rows.select(
+        _SLICE, *[F.col(f"g.{k}").alias(k) for k in keys], F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFFSET)
+    ).where(F.col(_OFFSET) > 0)
+
+    on = [local[_SLICE] == offsets[_SLICE]] + [local[k].eqNullSafe(offsets[k]) for k in keys]
+    numbered = local.join(F.broadcast(offsets), on, "left")
+    return numbered.select(
+        *[local[c] for c in df.columns],
+        (F.coalesce(offsets[_OFFSET], F.lit(0)) + local[_LOCAL]).cast("long").alias(out),
     )
-    sizes = local.groupBy(_SLICE, _GROUP).agg(F.max(_LOCAL).alias("_size"))
-    before = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_SLICE, _GROUP, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(offsets, [_SLICE, _GROUP], "inner")
-    return numbered.select(*df.columns, (F.col("_offset") + F.col(_LOCAL)).cast("long").alias(out))
 
 
 def number_duplicates(
@@ -78,7 +93,7 @@ def count_duplicates(df: DataFrame, keys: Sequence[str] = WIDE_KEY) -> DataFrame
     Computed as the surplus per group (size - 1) from a partially aggregated
     count, without numbering rows.
     """
-    sizes = df.groupBy(F.struct(*keys).alias(_GROUP)).count()
+    sizes = df.groupBy(*keys).count()
     return sizes.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("number_of_duplicates"))
 
 
@@ -86,5 +101,4 @@ def delete_duplicates(
     df: DataFrame, keys: Sequence[str] = WIDE_KEY, order: Sequence[str] = RECORD_ORDER
 ) -> DataFrame:
     """Keep one record per key group: the least by ``order`` (lowest id, then earliest load)."""
-    grouped = df.withColumn(_GROUP, F.struct(*keys))
-    return keep_least(grouped, [_GROUP], list(order)).select(*df.columns)
+    return keep_least(df, list(keys), list(order))

@@ -1,37 +1,32 @@
 """Keep one row per key: the greatest or least by an ordering.
 
-Both are a grouped ``max``/``min`` of a struct whose leading fields are the
-ordering columns, so Spark runs them as a partial (map-side) aggregation followed
-by a final one. A key holding a third of all rows is reduced to one row per map
-task before the shuffle, so no task ever receives the whole hot group. Struct
-comparison puts NULL fields lowest, and ties on the ordering are broken by the
-remaining columns, which makes the choice deterministic.
+Written as ``row_number() == 1`` over a window partitioned by the key. Spark
+plans this with a partial ``WindowGroupLimit`` before the shuffle: every map task
+first cuts each key down to its single best row, so a key holding a third of all
+rows reaches the shuffle as one row per map task and no task receives the whole
+hot group. Ties on the ordering must be identical rows (any of them is kept).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PICK = "_pick"
+_RANK = "_rank"
 
 
-def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    keys, order = list(keys), list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias(_PICK))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"{_PICK}.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+def _keep_first(df: DataFrame, keys: Sequence[str], order: list) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct ``keys``: the row with the greatest ``order`` tuple (NULL lowest)."""
-    return _keep_one(df, keys, order, F.max)
+    return _keep_first(df, keys, [F.col(c).desc_nulls_last() for c in order])
 
 
 def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct ``keys``: the row with the least ``order`` tuple (NULL lowest)."""
-    return _keep_one(df, keys, order, F.min)
+    return _keep_first(df, keys, [F.col(c).asc_nulls_first() for c in order])
