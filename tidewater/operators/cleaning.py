@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import parse_sale_day, recode_flag, split_at_first, split_from_right
@@ -56,12 +56,12 @@ def fill_from_peers(
     filled and empty text counts as present. Every row is kept, in count and in
     its other columns.
 
-    Plan: donors are reduced by partial aggregation to the smallest value per
-    (key, row id) and then to the smallest (value, row id) per key, so a hot key
-    is pre-aggregated before it is shuffled. Only for a target whose own row id
-    supplied that smallest value is the next-best donor needed; it is computed for
-    those keys alone. Only the rows to fill are joined; all other rows pass
-    through without a shuffle.
+    Plan: donors are pre-aggregated to their smallest value per (key, row id),
+    then cut to the two best (value, row id) pairs per key with a top-2 window
+    that Spark limits on the map side before shuffling, so a hot key never
+    reaches one task whole. A target takes the best donor, or the runner-up when
+    the best donor is its own row id. Only the rows to fill are joined; all other
+    rows pass straight through.
     """
     missing = F.col(col).isNull() & F.col(key).isNotNull()
     targets = df.where(missing)
@@ -72,24 +72,14 @@ def fill_from_peers(
         .groupBy(key, row_id)
         .agg(F.min(col).alias("_value"))
     )
-    best = per_id.groupBy(key).agg(F.min(F.struct("_value", row_id)).alias("_best")).select(
-        key, F.col("_best._value").alias("_best_value"), F.col(f"_best.{row_id}").alias("_best_id")
+    ranked = per_id.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(key).orderBy("_value", row_id))
+    ).where(F.col("_rank") <= 2)
+    donors = ranked.groupBy(key).agg(
+        F.max(F.when(F.col("_rank") == 1, F.col("_value"))).alias("_best_value"),
+        F.max(F.when(F.col("_rank") == 1, F.col(row_id))).alias("_best_id"),
+        F.max(F.when(F.col("_rank") == 2, F.col("_value"))).alias("_second_value"),
     )
-    # keys where some target is itself the best donor: they need the runner-up
-    self_donor = (
-        targets.select(key, row_id)
-        .join(best, key)
-        .where(F.col(row_id) == F.col("_best_id"))
-        .select(key, "_best_id")
-        .distinct()
-    )
-    runner_up = (
-        per_id.join(self_donor, key)
-        .where(F.col(row_id) != F.col("_best_id"))
-        .groupBy(key)
-        .agg(F.min("_value").alias("_second_value"))
-    )
-    donors = best.join(runner_up, key, "left")
     filled = targets.join(donors, key, "left").withColumn(
         col,
         F.when(F.col(row_id) == F.col("_best_id"), F.col("_second_value")).otherwise(F.col("_best_value")),
