@@ -68,6 +68,8 @@ CASES = [
     (sales.sales_duplicate_count_cleaned, sales.SALES_DUPLICATE_COUNT_CLEANED_SQL),
     (sales.clean_sales, sales.CLEAN_SALES_SQL),
     (sales.clean_sales_dedup, sales.CLEAN_SALES_DEDUP_SQL),
+    (series.vaccine_counter_drift_by_location, series.VACCINE_COUNTER_DRIFT_BY_LOCATION_SQL),
+    (sales.sales_unfillable_addresses, sales.SALES_UNFILLABLE_ADDRESSES_SQL),
     (streams.case_stream_current, publish.CASE_SERIES_CURRENT_SQL),
     (streams.vaccine_stream_current, publish.VACCINE_SERIES_CURRENT_SQL),
     (streams.sales_stream_current, sales.SALES_CURRENT_RECORDS_SQL),

@@ -18,7 +18,13 @@ from tidewater.operators import relational as rel
 from tidewater.operators import series as ser
 from tidewater.plans import series as sp
 from tidewater.plans.sales import SALE_COLUMNS, sales, sales_current_records_frame
-from tidewater.sources.sinks import SnapshotTable, fresh_dir, publish_sql_view, recreate_table
+from tidewater.sources.sinks import (
+    SnapshotTable,
+    fresh_dir,
+    insert_select,
+    publish_sql_view,
+    recreate_table,
+)
 from tidewater.sources.tables import CASE_DAILY, VACCINE_DAILY, read_table, table_path
 
 
@@ -96,11 +102,24 @@ def staged_vaccination_coverage(
         F.col("rolling_people_vaccinated").cast("decimal(18,0)").alias("rolling_people_vaccinated"),
     )
     recreate_table(spark, table, STAGE_COLUMNS_DDL, location or fresh_dir(spark, table))
-    staged.write.insertInto(table)
-    back = rel.leaf_rows(spark.table(table))
-    return back.withColumn(
-        "rolling_people_vaccinated_rate", percent("rolling_people_vaccinated", "population")
-    ).orderBy("location", "date")
+    insert_select(staged, table)
+    return staged_coverage(spark, table).orderBy("location", "date")
+
+
+def staged_coverage(
+    spark: SparkSession,
+    table: str = STAGE_TABLE,
+    parent: str = "continent",
+    running: str = "rolling_people_vaccinated",
+    base: str = "population",
+) -> DataFrame:
+    """Read the staging table back: location rows only, with the running total's share of ``base``.
+
+    The location filter comes after the running total was taken, so totals
+    include summary rows of the same name if any were staged.
+    """
+    back = rel.leaf_rows(spark.table(table), parent)
+    return back.withColumn(f"{running}_rate", percent(running, base))
 
 
 STAGED_VACCINATION_COVERAGE_SQL = """

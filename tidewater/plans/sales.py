@@ -121,6 +121,19 @@ SELECT (SELECT COUNT(*) FROM parcel_sale) AS total_rows,
 """
 
 
+def sales_unfillable_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose address is missing and that filling cannot repair.
+
+    Either the parcel is unknown or no other record of the parcel holds an
+    address. These need a source outside the register.
+    """
+    filled = cl.fill_from_peers(sales(spark, base_dir))
+    return rel.missing_rows(filled, "property_address")
+
+
+SALES_UNFILLABLE_ADDRESSES_SQL = f"SELECT * FROM ({_FILLED_SQL}) WHERE property_address IS NULL"
+
+
 # --- dates ----------------------------------------------------------------------------
 
 

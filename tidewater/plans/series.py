@@ -593,3 +593,33 @@ RUNNING_COVERAGE_AS_OF_SQL = _coverage_sql(
     _CURRENT_CASES_SQL.replace("FROM case_daily)", f"FROM case_daily WHERE reported_at <= {_CUTOFF_SQL})"),
     _CURRENT_VACCINES_SQL.replace("FROM vaccine_daily)", f"FROM vaccine_daily WHERE reported_at <= {_CUTOFF_SQL})"),
 )
+
+
+def vaccine_counter_drift_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: newest cumulative vaccination counter against the sum of daily doses.
+
+    Runs on the current vaccination series (one row per location and day). A
+    large drift flags a series whose increments and counter disagree, for
+    example after corrections or missing days.
+    """
+    current = current_vaccines(spark, base_dir)
+    latest = ser.latest_per_entity(current, tiebreak=(), cols=("total_vaccinations",))
+    summed = current.groupBy("location").agg(F.sum("new_vaccinations").cast("long").alias("summed_new_vaccinations"))
+    return latest.join(summed, "location").select(
+        "location",
+        F.col("date").alias("latest_date"),
+        F.col("total_vaccinations").alias("latest_total_vaccinations"),
+        "summed_new_vaccinations",
+        (F.col("total_vaccinations") - F.col("summed_new_vaccinations")).alias("drift"),
+    )
+
+
+VACCINE_COUNTER_DRIFT_BY_LOCATION_SQL = f"""
+WITH cur AS ({_CURRENT_VACCINES_SQL}),
+latest AS (SELECT location, date, total_vaccinations FROM (
+  SELECT *, row_number() OVER (PARTITION BY location ORDER BY date DESC) AS rn FROM cur) WHERE rn = 1),
+summed AS (SELECT location, CAST(SUM(new_vaccinations) AS BIGINT) AS summed_new_vaccinations FROM cur GROUP BY location)
+SELECT latest.location, date AS latest_date, total_vaccinations AS latest_total_vaccinations, summed_new_vaccinations,
+       total_vaccinations - summed_new_vaccinations AS drift
+FROM latest JOIN summed ON latest.location = summed.location
+"""

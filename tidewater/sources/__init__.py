@@ -13,7 +13,9 @@ from tidewater.sources.tables import (
 from tidewater.sources.sinks import (
     AppendLog,
     SnapshotTable,
+    create_view,
     fresh_dir,
+    insert_select,
     publish_sql_view,
     recreate_table,
     scratch_root,
@@ -28,6 +30,8 @@ __all__ = [
     "SCHEMAS",
     "VACCINE_DAILY",
     "SnapshotTable",
+    "create_view",
+    "insert_select",
     "fresh_dir",
     "publish_sql_view",
     "read_table",

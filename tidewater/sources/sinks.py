@@ -188,6 +188,23 @@ def recreate_table(spark: SparkSession, name: str, columns_ddl: str, location: s
     spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING parquet LOCATION '{location}'")
 
 
+def insert_select(df: DataFrame, table: str) -> None:
+    """Append ``df`` to ``table`` by column position, converting to the table's column types."""
+    target = df.sparkSession.table(table).schema
+    if len(target) != len(df.columns):
+        raise ValueError(f"{table} has {len(target)} columns, the rows have {len(df.columns)}")
+    converted = df.select(
+        *[F.col(c).cast(field.dataType).alias(field.name) for c, field in zip(df.columns, target)]
+    )
+    converted.write.insertInto(table)
+
+
+def create_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a session view named ``name``, replacing an older one; views hold no order."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def publish_sql_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
     """Publish ``select_sql`` as a session view, replacing an older one of that name.
 
