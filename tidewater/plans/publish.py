@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.rates import percent
@@ -28,10 +28,28 @@ from tidewater.sources.sinks import (
 from tidewater.sources.tables import CASE_DAILY, VACCINE_DAILY, read_table, table_path
 
 
+def month_of(col: str) -> Column:
+    """Partition number of a daily series: the month of its date (late rows touch few months)."""
+    return F.year(col) * 100 + F.month(col)
+
+
+# Record ids per partition of the curated sale records; new loads mostly touch the newest range.
+ID_RANGE = 1 << 20
+
+
+def id_range_of(col: str, width: int = ID_RANGE) -> Column:
+    """Partition number of a record id: its range of ``width`` consecutive ids."""
+    return F.floor(F.col(col) / F.lit(width))
+
+
 def current_case_table(spark: SparkSession, root: str) -> SnapshotTable:
     """Curated case table keyed by (location, date); the greatest reported_at wins."""
     return SnapshotTable(
-        spark, root, lambda df: ser.current_versions(df, ["location", "date"], ["reported_at"]), sp.CASE_COLUMNS
+        spark,
+        root,
+        lambda df: ser.current_versions(df, ["location", "date"], ["reported_at"]),
+        sp.CASE_COLUMNS,
+        partition=month_of("date"),
     )
 
 
@@ -42,12 +60,13 @@ def current_vaccine_table(spark: SparkSession, root: str) -> SnapshotTable:
         root,
         lambda df: ser.current_versions(df, ["location", "date"], sp.VACCINE_VERSION_ORDER),
         sp.VACCINE_COLUMNS,
+        partition=month_of("date"),
     )
 
 
 def current_sales_table(spark: SparkSession, root: str) -> SnapshotTable:
     """Curated sale records keyed by unique_id; the latest load wins."""
-    return SnapshotTable(spark, root, sales_current_records_frame, SALE_COLUMNS)
+    return SnapshotTable(spark, root, sales_current_records_frame, SALE_COLUMNS, partition=id_range_of("unique_id"))
 
 
 def case_series_current(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

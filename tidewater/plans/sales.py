@@ -7,6 +7,8 @@ constant after a job states the same result in portable SQL over a view named
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tidewater.operators.versions import keep_greatest
 from tidewater.sources.sinks import fresh_dir, write_new_table
 from tidewater.sources.tables import PARCEL_SALE, SCHEMAS, read_table
 
+log = logging.getLogger(__name__)
+
 SALE_COLUMNS = [f.name for f in SCHEMAS[PARCEL_SALE].fields]
 # Columns replaced by their split or cleaned forms and dropped from the cleaned table.
 REPLACED_COLUMNS = ["owner_address", "tax_district", "property_address"]
@@ -161,9 +165,20 @@ END)"""
 SALE_DATE_STANDARDIZED_SQL = f"SELECT unique_id, sale_date, {_SALE_DAY_SQL} AS sale_day FROM parcel_sale"
 
 
+def quarantine_unreadable_dates(
+    spark: SparkSession, base_dir: str, target: str | None = None
+) -> tuple[DataFrame, int]:
+    """Write sale records with an unreadable date to a new quarantine table; return it and its size."""
+    target = target or fresh_dir(spark, "sale_date_quarantine")
+    table = write_new_table(cl.unreadable_dates(sales(spark, base_dir)), target)
+    count = table.count()
+    log.info("quarantined %d sale records with an unreadable date to %s", count, target)
+    return table, count
+
+
 def sale_date_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sale records whose date cannot be read, set aside instead of failing the job."""
-    return cl.unreadable_dates(sales(spark, base_dir))
+    """Sale records whose date cannot be read, set aside in a quarantine table instead of failing the job."""
+    return quarantine_unreadable_dates(spark, base_dir)[0]
 
 
 SALE_DATE_QUARANTINE_SQL = f"SELECT * FROM parcel_sale WHERE {_SALE_DAY_SQL} IS NULL"
@@ -305,6 +320,8 @@ def run_cleaning_job(
     the output and kept in the output with a NULL date. The cleaned table is
     written to a new folder, never over the input. Without deduplication the
     output must have exactly the input's row count; the job fails otherwise.
+    The report (row counts, quarantined rows, duplicates removed) is written as a
+    one-row table beside the output and logged.
     """
     target = target or fresh_dir(spark, "clean_sales_dedup" if deduplicate else "clean_sales")
     raw = sales(spark, base_dir)
@@ -322,6 +339,8 @@ def run_cleaning_job(
     }
     if not deduplicate and output_rows != input_rows:
         raise RuntimeError(f"cleaning changed the row count: {input_rows} in, {output_rows} out")
+    spark.createDataFrame([report]).coalesce(1).write.mode("errorifexists").json(f"{target}/report")
+    log.info("cleaning job report: %s", report)
     return cleaned, report
 
 

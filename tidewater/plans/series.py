@@ -456,7 +456,8 @@ FROM case_daily c JOIN vaccine_daily v ON c.location = v.location AND c.date = v
 
 def vaccine_rows_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vaccination rows with no case row of the same location and day (lost by the match)."""
-    keys = cases(spark, base_dir).select("location", "date")
+    # distinct keys: repeated case rows are collapsed map-side before the shuffle
+    keys = cases(spark, base_dir).select("location", "date").distinct()
     return vaccines(spark, base_dir).join(keys, ["location", "date"], "left_anti")
 
 

@@ -13,11 +13,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 SEQUENCE = "_sequence"
+_PART = "_part"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -46,19 +47,25 @@ def write_new_table(df: DataFrame, path: str) -> DataFrame:
 
 
 class SnapshotTable:
-    """A table kept as a sequence of immutable snapshot folders plus a commit log.
+    """A keyed table kept as immutable, partition-scoped versions plus a commit log.
 
-    ``merge(batch, sequence)`` combines the snapshot committed before ``sequence``
-    with ``batch`` through ``combine`` and commits the result as the version for
-    ``sequence``. Because the previous version is chosen by sequence number rather
-    than "whatever is newest", a retried batch (for example a micro-batch replayed
-    after a failure) recomputes exactly the same version: no batch is lost or
-    applied twice.
+    The table is split into partitions by ``partition``, an integer expression
+    over its columns chosen so that one key always lands in one partition (for
+    example the month of ``date`` for a (location, date) key). ``merge(batch,
+    sequence)`` rewrites only the partitions that ``batch`` touches: it combines
+    their version committed before ``sequence`` with the batch rows through
+    ``combine`` and commits the result as their version for ``sequence``. Other
+    partitions keep their folders, so a small late batch costs a small rewrite.
+
+    Because the previous version is chosen by sequence number rather than "the
+    newest", a retried batch (for example a micro-batch replayed after a
+    failure) recomputes exactly the same version: no batch is lost or applied
+    twice. Nothing is ever overwritten or deleted.
 
     Layout::
 
-        root/snapshots/<sequence>-<attempt>/   parquet files of one full version
-        root/_commits/                          JSON rows (sequence, path)
+        root/versions/<sequence>-<attempt>/_part=<p>/   parquet files of partition p
+        root/_commits/                                   JSON rows (sequence, part, path)
     """
 
     def __init__(
@@ -67,11 +74,13 @@ class SnapshotTable:
         root: str,
         combine: Callable[[DataFrame], DataFrame],
         columns: list[str] | None = None,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.combine = combine
         self.columns = columns
+        self.partition = partition
 
     @property
     def commit_log(self) -> str:
@@ -82,53 +91,72 @@ class SnapshotTable:
         """Progress folder for a streaming query that feeds this table."""
         return f"{self.root}/_progress"
 
-    def _commits(self) -> list[tuple[int, str]]:
-        return [(r.sequence, r.path) for r in _read_commit_log(self.spark, self.commit_log)]
-
-    def _latest_before(self, sequence: int | None) -> tuple[int, str] | None:
-        commits = self._commits()
-        if sequence is not None:
-            commits = [c for c in commits if c[0] < sequence]
-        return max(commits) if commits else None
+    def _manifest(self, before: int | None = None) -> dict[int, str]:
+        """Folder of each partition's newest version committed before ``before``."""
+        current: dict[int, tuple[int, str]] = {}
+        for r in _read_commit_log(self.spark, self.commit_log, "sequence long, part long, path string"):
+            if before is None or r.sequence < before:
+                if r.part not in current or (r.sequence, r.path) > current[r.part]:
+                    current[r.part] = (r.sequence, r.path)
+        return {part: path for part, (_, path) in current.items()}
 
     def next_sequence(self) -> int:
-        latest = self._latest_before(None)
-        return 0 if latest is None else latest[0] + 1
+        rows = _read_commit_log(self.spark, self.commit_log, "sequence long, part long, path string")
+        return max((r.sequence for r in rows), default=-1) + 1
 
     def read(self, with_sequence: bool = False) -> DataFrame | None:
-        latest = self._latest_before(None)
-        if latest is None:
+        paths = sorted(self._manifest().values())
+        if not paths:
             return None
-        df = self.spark.read.parquet(latest[1])
+        df = self.spark.read.parquet(*paths)
         return df if with_sequence else df.drop(SEQUENCE)
 
-    def previous(self, sequence: int) -> DataFrame | None:
-        """The version committed before ``sequence`` (with its sequence column), if any."""
-        latest = self._latest_before(sequence)
-        return None if latest is None else self.spark.read.parquet(latest[1])
+    def _part(self) -> Column:
+        return (self.partition if self.partition is not None else F.lit(0)).cast("long")
 
-    def commit(self, df: DataFrame, sequence: int) -> DataFrame:
-        """Write ``df`` as the version for ``sequence`` to a new folder and record it."""
-        if SEQUENCE not in df.columns:
-            df = df.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
+    def merge_with(
+        self,
+        batch: DataFrame,
+        sequence: int,
+        build: Callable[[DataFrame | None, DataFrame], DataFrame],
+    ) -> DataFrame | None:
+        """Rewrite the partitions ``batch`` touches as ``build(previous rows, batch rows)``.
+
+        ``previous rows`` are the touched partitions' rows before ``sequence``
+        (None if there are none); ``batch rows`` carry the sequence column. The
+        touched partition numbers are collected to the driver: there are at
+        most as many as the table has partitions.
+        """
+        tagged = batch.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
+        touched = sorted(r[0] for r in tagged.select(self._part().alias(_PART)).distinct().collect())
+        if not touched:
+            current = self.read()
+            return current if current is not None else batch.where(F.lit(False))
+        manifest = self._manifest(before=sequence)
+        previous_paths = [manifest[p] for p in touched if p in manifest]
+        previous = self.spark.read.parquet(*previous_paths) if previous_paths else None
+        rows = build(previous, tagged)
+        if SEQUENCE not in rows.columns:
+            rows = rows.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
         if self.columns is not None:
-            df = df.select(*self.columns, SEQUENCE)
-        path = f"{self.root}/snapshots/{sequence:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(sequence, path)], "sequence long, path string").coalesce(
-            1
-        ).write.mode("append").json(self.commit_log)
-        return self.spark.read.parquet(path).drop(SEQUENCE)
-
-    def merge(self, batch: DataFrame, sequence: int | None = None) -> DataFrame:
-        """Combine the previous version with ``batch`` and commit it as ``sequence``."""
+            rows = rows.select(*self.columns, SEQUENCE)
+        folder = f"{self.root}/versions/{sequence:012d}-{uuid.uuid4().hex}"
+        rows.withColumn(_PART, self._part()).write.partitionBy(_PART).mode("errorifexists").parquet(folder)
+        commits = [(sequence, p, f"{folder}/{_PART}={p}") for p in touched]
+        self.spark.createDataFrame(commits, "sequence long, part long, path string").coalesce(1).write.mode(
+            "append"
+        ).json(self.commit_log)
+        return self.read()
+
+    def merge(self, batch: DataFrame, sequence: int | None = None) -> DataFrame | None:
+        """Combine the touched partitions' previous rows with ``batch`` and commit them as ``sequence``."""
         if sequence is None:
             sequence = self.next_sequence()
-        tagged = batch.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
-        previous = self.previous(sequence)
-        if previous is not None:
-            tagged = previous.unionByName(tagged)
-        return self.commit(self.combine(tagged), sequence)
+
+        def build(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+            return self.combine(rows if previous is None else previous.unionByName(rows))
+
+        return self.merge_with(batch, sequence, build)
 
 
 class AppendLog:
@@ -164,14 +192,14 @@ class AppendLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def _read_commit_log(spark: SparkSession, path: str) -> list:
+def _read_commit_log(spark: SparkSession, path: str, schema: str = "sequence long, path string") -> list:
     """Rows of a commit log; empty when nothing has been committed yet.
 
     A commit log holds one tiny row per committed version, so collecting it to
     the driver is bounded by the number of commits, not by the data.
     """
     try:
-        return spark.read.schema("sequence long, path string").json(path).collect()
+        return spark.read.schema(schema).json(path).collect()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return []

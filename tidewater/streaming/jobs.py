@@ -34,6 +34,15 @@ from tidewater.sources.tables import (
 )
 
 
+# Hash buckets of parcel_id for tables rewritten per parcel; all records of a parcel share one.
+PARCEL_BUCKETS = 64
+
+
+def parcel_bucket(buckets: int = PARCEL_BUCKETS):
+    """Partition number of a sale record: a hash bucket of its parcel."""
+    return F.pmod(F.xxhash64("parcel_id"), F.lit(buckets))
+
+
 def run_available(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], object],
@@ -92,6 +101,7 @@ def sales_stream_dedup(
         target or fresh_dir(spark, "sales_stream_dedup"),
         lambda df: dup.delete_duplicates(df, dup.WIDE_KEY),
         SALE_COLUMNS,
+        partition=parcel_bucket(),
     )
     return _upsert(spark, stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), table)
 
@@ -115,6 +125,7 @@ def daily_totals_stream(
         target or fresh_dir(spark, "daily_totals_stream"),
         _latest_per_key(["date"]),
         ["date", "daily_cases", "daily_deaths"],
+        partition=publish.month_of("date"),
     )
     sums = (
         rel.leaf_rows(stream_table(spark, base_dir, CASE_DAILY, max_files_per_trigger))
@@ -213,20 +224,23 @@ def sales_stream_clean(
     root = target or fresh_dir(spark, "sales_stream_clean")
     raw_log = AppendLog(spark, f"{root}/raw")
     quarantine = AppendLog(spark, f"{root}/quarantine")
-    table = SnapshotTable(spark, root, lambda df: df, CLEAN_COLUMNS)
+    table = SnapshotTable(spark, root, lambda df: df, CLEAN_COLUMNS, partition=parcel_bucket())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         raw_log.append(batch, batch_id)
         quarantine.append(cl.unreadable_dates(batch), batch_id)
-        touched = batch.where(F.col("parcel_id").isNotNull()).select("parcel_id").distinct()
-        raw = raw_log.read(SCHEMAS[PARCEL_SALE], up_to=batch_id)
-        recleaned = clean_records(raw.join(touched, "parcel_id", "left_semi"))
-        no_parcel = clean_records(batch.where(F.col("parcel_id").isNull()))
-        cleaned = recleaned.unionByName(no_parcel)
-        previous = table.previous(batch_id)
-        if previous is not None:
-            cleaned = previous.drop(SEQUENCE).join(touched, "parcel_id", "left_anti").unionByName(cleaned)
-        table.commit(cleaned, batch_id)
+
+        def build(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+            touched = rows.where(F.col("parcel_id").isNotNull()).select("parcel_id").distinct()
+            raw = raw_log.read(SCHEMAS[PARCEL_SALE], up_to=batch_id)
+            recleaned = clean_records(raw.join(touched, "parcel_id", "left_semi"))
+            no_parcel = clean_records(rows.where(F.col("parcel_id").isNull()).drop(SEQUENCE))
+            cleaned = recleaned.unionByName(no_parcel)
+            if previous is None:
+                return cleaned
+            return previous.drop(SEQUENCE).join(touched, "parcel_id", "left_anti").unionByName(cleaned)
+
+        table.merge_with(batch, batch_id, build)
 
     run_available(stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), apply, table.checkpoint)
     return table.read()
