@@ -59,7 +59,7 @@ def test_keep_greatest_and_least_put_null_lowest(spark):
 
 
 def brute_fill(rows):
-    """Reference filling: the smallest non-NULL address of another id in the same parcel."""
+    """Filling by brute force: the smallest non-NULL address of another id in the same parcel."""
     out = []
     for uid, parcel, addr in rows:
         if addr is None and parcel is not None:

@@ -1,4 +1,4 @@
-"""Every job with a SQL statement of its result is compared with DuckDB on the test tables."""
+"""Every job whose result is also stated in SQL is compared with that statement run on DuckDB."""
 
 from __future__ import annotations
 
@@ -93,7 +93,7 @@ def duck_rows(base_dir: str, sql: str):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_sql_statement(spark, job, sql, scale):
     base_dir = data_dir(scale)
     if not os.path.isdir(base_dir):
         pytest.skip(f"no {scale} tables")
