@@ -189,9 +189,10 @@ def vaccination_coverage_view(spark: SparkSession, base_dir: str, name: str = CO
 VACCINATION_COVERAGE_VIEW_SQL = sp.RUNNING_VACCINATIONS_SQL
 
 
-# Every output of the series analytics job, by name.
+# Outputs of the series analytics job computed straight from the raw tables, by name.
 SERIES_OUTPUTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "series_selection": sp.series_selection,
+    "leaf_case_rows": sp.leaf_case_rows,
     "infection_rate_by_day": sp.infection_rate_by_day,
     "states_death_rate": sp.states_death_rate,
     "location_death_rate": sp.location_death_rate,
@@ -199,41 +200,57 @@ SERIES_OUTPUTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "peak_deaths_by_location": sp.peak_deaths_by_location,
     "peak_deaths_by_continent": sp.peak_deaths_by_continent,
     "peak_deaths_from_text": sp.peak_deaths_from_text,
+    "death_text_invalid": sp.death_text_invalid,
     "cumulative_death_rate_by_date": sp.cumulative_death_rate_by_date,
     "daily_death_rate_by_date": sp.daily_death_rate_by_date,
     "global_death_rate": sp.global_death_rate,
+    "latest_row_per_location": sp.latest_row_per_location,
     "death_rate_reconciliation": sp.death_rate_reconciliation,
+    "death_rate_reconciliation_by_continent": sp.death_rate_reconciliation_by_continent,
     "case_dose_join": sp.case_dose_join,
     "leaf_population_doses": sp.leaf_population_doses,
-    "running_vaccinations": sp.running_vaccinations,
-    "running_vaccination_coverage": sp.running_vaccination_coverage,
-    "daily_vaccination_share": sp.daily_vaccination_share,
-    "final_vaccination_coverage": sp.final_vaccination_coverage,
+}
+
+# Outputs derived from the written running vaccination totals, by name.
+COVERAGE_OUTPUTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "running_vaccination_coverage": lambda running: running.withColumn(
+        "rolling_people_vaccinated_rate", percent("rolling_people_vaccinated", "population")
+    ).orderBy("location", "date"),
+    "daily_vaccination_share": lambda running: ser.daily_share(running).orderBy("location", "date"),
+    "final_vaccination_coverage": lambda running: ser.final_coverage(running).orderBy("continent", "location"),
 }
 
 
 def series_analytics_run(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Run every series analytics output, write each as a table, and list what was written.
 
-    Also publishes the coverage view and stages the typed coverage table. Returns
-    one row per output: its name, row count (read from the written table) and
-    location.
+    The running vaccination totals are computed once and written; the coverage,
+    daily share and final coverage outputs are then derived from that table
+    instead of recomputing the join and window three more times. The typed
+    staging table and the coverage view are published too. Returns one row per
+    output: its name, row count (read back from the written table) and location.
     """
     target = target or fresh_dir(spark, "series_analytics_run")
-    listing = []
-    for name, job in SERIES_OUTPUTS.items():
+    written: list[tuple[str, str]] = []
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{target}/{name}"
-        job(spark, base_dir).write.mode("errorifexists").parquet(path)
-        listing.append((name, path))
-    listing.append(("staged_vaccination_coverage", f"{target}/staged_vaccination_coverage"))
-    staged_vaccination_coverage(spark, base_dir).write.mode("errorifexists").parquet(listing[-1][1])
-    listing.append(("vaccination_coverage_view", f"{target}/vaccination_coverage_view"))
-    vaccination_coverage_view(spark, base_dir).write.mode("errorifexists").parquet(listing[-1][1])
+        df.write.mode("errorifexists").parquet(path)
+        written.append((name, path))
+        return spark.read.parquet(path)
+
+    for name, job in SERIES_OUTPUTS.items():
+        write(name, job(spark, base_dir))
+    running = write("running_vaccinations", sp.running_vaccinations(spark, base_dir))
+    for name, derive in COVERAGE_OUTPUTS.items():
+        write(name, derive(running))
+    write("staged_vaccination_coverage", staged_vaccination_coverage(spark, base_dir))
+    write("vaccination_coverage_view", vaccination_coverage_view(spark, base_dir))
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("output"), "row_count", F.lit(path).alias("path")
         )
-        for name, path in listing
+        for name, path in written
     ]
     result = counts[0]
     for more in counts[1:]:
