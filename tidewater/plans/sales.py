@@ -12,7 +12,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import parse_sale_day
 from tidewater.operators import cleaning as cl
 from tidewater.operators import duplicates as dup
 from tidewater.operators import relational as rel

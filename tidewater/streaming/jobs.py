@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.rates import percent
-from tidewater.functions.text import is_invalid_integer_text, parse_int64
+from tidewater.functions.text import is_invalid_integer_text
 from tidewater.operators import cleaning as cl
 from tidewater.operators import duplicates as dup
 from tidewater.operators import relational as rel
@@ -61,9 +61,8 @@ def run_available(
     return query
 
 
-def _upsert(
-    spark: SparkSession, stream: DataFrame, table: SnapshotTable
-) -> DataFrame:
+def _upsert(stream: DataFrame, table: SnapshotTable) -> DataFrame:
+    """Merge every available micro-batch of ``stream`` into ``table`` and return the table."""
     run_available(stream, table.merge, table.checkpoint)
     return table.read()
 
@@ -73,7 +72,7 @@ def case_stream_current(
 ) -> DataFrame:
     """Keep the current case table up to date from case rows arriving as a stream."""
     table = publish.current_case_table(spark, target or fresh_dir(spark, "case_stream_current"))
-    return _upsert(spark, stream_table(spark, base_dir, CASE_DAILY, max_files_per_trigger), table)
+    return _upsert(stream_table(spark, base_dir, CASE_DAILY, max_files_per_trigger), table)
 
 
 def vaccine_stream_current(
@@ -81,7 +80,7 @@ def vaccine_stream_current(
 ) -> DataFrame:
     """Keep the current vaccination table up to date, one row per location and day."""
     table = publish.current_vaccine_table(spark, target or fresh_dir(spark, "vaccine_stream_current"))
-    return _upsert(spark, stream_table(spark, base_dir, VACCINE_DAILY, max_files_per_trigger), table)
+    return _upsert(stream_table(spark, base_dir, VACCINE_DAILY, max_files_per_trigger), table)
 
 
 def sales_stream_current(
@@ -89,7 +88,7 @@ def sales_stream_current(
 ) -> DataFrame:
     """Apply sale record loads as upserts by record id; an older load never overwrites a newer one."""
     table = publish.current_sales_table(spark, target or fresh_dir(spark, "sales_stream_current"))
-    return _upsert(spark, stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), table)
+    return _upsert(stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), table)
 
 
 def sales_stream_dedup(
@@ -103,7 +102,7 @@ def sales_stream_dedup(
         SALE_COLUMNS,
         partition=parcel_bucket(),
     )
-    return _upsert(spark, stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), table)
+    return _upsert(stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), table)
 
 
 def _latest_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
