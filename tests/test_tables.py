@@ -60,3 +60,17 @@ def test_clean_job_reports_and_quarantines(spark, small_dir):
     assert report["quarantined_rows"] == sale_date_quarantine(spark, small_dir).count()
     deduped, report2 = run_cleaning_job(spark, small_dir, deduplicate=True)
     assert report2["duplicates_removed"] == report2["input_rows"] - deduped.count()
+
+
+def test_append_log_keeps_one_attempt_per_sequence_and_reads_parts(spark, scratch):
+    from tidewater.sources.sinks import AppendLog
+
+    log = AppendLog(spark, scratch, partition=F.col("k") % 3)
+    log.append(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
+    log.append(spark.createDataFrame([(4, "first try")], "k long, v string"), 1)
+    log.append(spark.createDataFrame([(4, "retry")], "k long, v string"), 1)  # replayed sequence
+    log.append(spark.createDataFrame([], "k long, v string"), 2)  # empty micro-batch
+    rows = sorted(tuple(r) for r in log.read("k long, v string").collect())
+    assert rows == [(1, "a"), (2, "b"), (4, "retry")]
+    assert sorted(tuple(r) for r in log.read("k long, v string", up_to=0).collect()) == [(1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in log.read("k long, v string", parts=[1]).collect()) == [(1, "a"), (4, "retry")]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 SEQUENCE = "_sequence"
 _PART = "_part"
+_ATTEMPT = "_attempt"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -163,33 +164,55 @@ class AppendLog:
     """Rows appended per sequence number; a retried sequence replaces its earlier attempt.
 
     Used for side outputs of streaming jobs (quarantined rows, matched pairs,
-    raw arrivals) where every row must appear exactly once per sequence.
+    raw arrivals) where every row must appear exactly once per sequence. All
+    attempts live under one folder as partitions ``_attempt=<sequence>-<id>``;
+    the commit log names the attempt that counts for each sequence, and reads
+    select those attempts with a partition filter. With a ``partition``
+    expression the rows are further split into ``_part`` folders, and
+    ``read(..., parts=...)`` reads only the named ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition = partition
+
+    @property
+    def data(self) -> str:
+        return f"{self.root}/parts"
 
     def append(self, rows: DataFrame, sequence: int) -> None:
-        path = f"{self.root}/parts/{sequence:012d}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(sequence, path)], "sequence long, path string").coalesce(
+        """Record ``rows`` as the content of ``sequence``; an empty batch is recorded without data."""
+        attempt = ""
+        if not rows.isEmpty():
+            attempt = f"{sequence:012d}-{uuid.uuid4().hex}"
+            part = (self.partition if self.partition is not None else F.lit(0)).cast("long")
+            rows.withColumn(_PART, part).write.partitionBy(_PART).mode("errorifexists").parquet(
+                f"{self.data}/{_ATTEMPT}={attempt}"
+            )
+        self.spark.createDataFrame([(sequence, attempt)], "sequence long, path string").coalesce(
             1
         ).write.mode("append").json(f"{self.root}/_commits")
 
-    def paths(self, up_to: int | None = None) -> list[str]:
+    def attempts(self, up_to: int | None = None) -> list[str]:
+        """The attempt that counts for each sequence up to ``up_to``, skipping empty ones."""
         rows = _read_commit_log(self.spark, f"{self.root}/_commits")
         latest: dict[int, str] = {}
         for r in sorted(rows, key=lambda r: (r.sequence, r.path)):
             if up_to is None or r.sequence <= up_to:
                 latest[r.sequence] = r.path
-        return [latest[s] for s in sorted(latest)]
-
-    def read(self, schema, up_to: int | None = None) -> DataFrame:
-        paths = self.paths(up_to)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return [latest[s] for s in sorted(latest) if latest[s]]
+
+    def read(self, schema, up_to: int | None = None, parts: list[int] | None = None) -> DataFrame:
+        """Rows appended up to sequence ``up_to``; only partitions ``parts`` when given."""
+        empty = self.spark.createDataFrame([], schema)
+        attempts = self.attempts(up_to)
+        if not attempts:
+            return empty
+        df = self.spark.read.parquet(self.data).where(F.col(_ATTEMPT).isin(attempts))
+        if parts is not None:
+            df = df.where(F.col(_PART).isin(parts))
+        return df.select(*empty.columns)
 
 
 def _read_commit_log(spark: SparkSession, path: str, schema: str = "sequence long, path string") -> list:

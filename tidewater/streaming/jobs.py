@@ -218,10 +218,12 @@ def sales_stream_clean(
     row, so a micro-batch only re-cleans the parcels it touches: their records
     are re-read from the raw log (so a better donor that arrives later corrects
     an earlier fill), while the cleaned rows of untouched parcels are carried
-    over. Unreadable sale dates are quarantined and kept with a NULL date.
+    over. Raw log and result are both split into parcel hash buckets, so a batch
+    reads and rewrites only the buckets it touches. Unreadable sale dates are
+    quarantined and kept with a NULL date.
     """
     root = target or fresh_dir(spark, "sales_stream_clean")
-    raw_log = AppendLog(spark, f"{root}/raw")
+    raw_log = AppendLog(spark, f"{root}/raw", partition=parcel_bucket())
     quarantine = AppendLog(spark, f"{root}/quarantine")
     table = SnapshotTable(spark, root, lambda df: df, CLEAN_COLUMNS, partition=parcel_bucket())
 
@@ -231,7 +233,9 @@ def sales_stream_clean(
 
         def build(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
             touched = rows.where(F.col("parcel_id").isNotNull()).select("parcel_id").distinct()
-            raw = raw_log.read(SCHEMAS[PARCEL_SALE], up_to=batch_id)
+            # only the parcel buckets this batch touches are read back from the raw log
+            buckets = [r[0] for r in rows.select(parcel_bucket()).distinct().collect()]
+            raw = raw_log.read(SCHEMAS[PARCEL_SALE], up_to=batch_id, parts=buckets)
             recleaned = clean_records(raw.join(touched, "parcel_id", "left_semi"))
             no_parcel = clean_records(rows.where(F.col("parcel_id").isNull()).drop(SEQUENCE))
             cleaned = recleaned.unionByName(no_parcel)
