@@ -10,6 +10,7 @@ same files in one job.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -141,7 +142,7 @@ class SnapshotTable:
             rows = rows.withColumn(SEQUENCE, F.lit(sequence).cast("long"))
         if self.columns is not None:
             rows = rows.select(*self.columns, SEQUENCE)
-        folder = f"{self.root}/versions/{sequence:012d}-{uuid.uuid4().hex}"
+        folder = f"{self.root}/versions/{_attempt_name(sequence)}"
         rows.withColumn(_PART, self._part()).write.partitionBy(_PART).mode("errorifexists").parquet(folder)
         commits = [(sequence, p, f"{folder}/{_PART}={p}") for p in touched]
         self.spark.createDataFrame(commits, "sequence long, part long, path string").coalesce(1).write.mode(
@@ -185,7 +186,7 @@ class AppendLog:
         """Record ``rows`` as the content of ``sequence``; an empty batch is recorded without data."""
         attempt = ""
         if not rows.isEmpty():
-            attempt = f"{sequence:012d}-{uuid.uuid4().hex}"
+            attempt = _attempt_name(sequence)
             part = (self.partition if self.partition is not None else F.lit(0)).cast("long")
             rows.withColumn(_PART, part).write.partitionBy(_PART).mode("errorifexists").parquet(
                 f"{self.data}/{_ATTEMPT}={attempt}"
@@ -215,6 +216,11 @@ class AppendLog:
         return df.select(*empty.columns)
 
 
+def _attempt_name(sequence: int) -> str:
+    """Folder name of one attempt at a sequence; names sort by sequence, then by time of the attempt."""
+    return f"{sequence:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def _read_commit_log(spark: SparkSession, path: str, schema: str = "sequence long, path string") -> list:
     """Rows of a commit log; empty when nothing has been committed yet.
 
