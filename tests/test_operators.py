@@ -151,3 +151,12 @@ def test_duplicate_laws(spark):
     assert sorted(r.unique_id for r in listed.collect()) == [2, 3, 5]
     assert dup.count_duplicates(df, keys).first()[0] == 3
     assert kept.count() + listed.count() == df.count()
+
+
+def test_peak_from_text_strict_mode_raises_on_junk(spark):
+    import pytest
+
+    df = spark.createDataFrame([("A", " 9"), ("A", "N/A")], "location string, total_deaths string")
+    assert ser.peak_from_text(df).first().total_death_count == 9
+    with pytest.raises(Exception):
+        ser.peak_from_text(df, on_error="raise").collect()

@@ -74,3 +74,16 @@ def test_append_log_keeps_one_attempt_per_sequence_and_reads_parts(spark, scratc
     assert rows == [(1, "a"), (2, "b"), (4, "retry")]
     assert sorted(tuple(r) for r in log.read("k long, v string", up_to=0).collect()) == [(1, "a"), (2, "b")]
     assert sorted(tuple(r) for r in log.read("k long, v string", parts=[1]).collect()) == [(1, "a"), (4, "retry")]
+
+
+def test_full_analytics_run_agrees_with_each_job(spark):
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.001")
+    listing = {r.output: (r.row_count, r.path) for r in publish.series_analytics_run(spark, base).collect()}
+    for name in ["running_vaccination_coverage", "daily_vaccination_share", "final_vaccination_coverage",
+                 "death_rate_reconciliation", "peak_deaths_from_text"]:
+        direct = getattr(series, name)(spark, base)
+        written = spark.read.parquet(listing[name][1])
+        assert as_bag(written.collect()) == as_bag(direct.collect())
+        assert listing[name][0] == direct.count()
