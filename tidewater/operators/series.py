@@ -177,20 +177,60 @@ def running_total(
     date: str = "date",
     value: str = "new_vaccinations",
     out: str = "rolling_people_vaccinated",
+    one_row_per_date: bool = False,
 ) -> DataFrame:
     """Add each entity's running sum of ``value`` over dates up to and including the row's.
 
     Rows sharing a date share one total (a RANGE frame); NULLs are skipped and the
-    total stays NULL until a value is seen. The sum is first reduced to one row
-    per (entity, date) with a partial aggregation, the window then runs over those
-    daily rows only (at most one per day, however many rows an entity has), and
-    the totals are joined back. A hot entity therefore never sends all its rows
-    to one task.
+    total stays NULL until a value is seen. A window holds at most one row per
+    day of an entity: when ``df`` may repeat an (entity, date), the sum is first
+    reduced to one row per (entity, date) with a partial aggregation, the window
+    runs over those daily rows, and the totals are joined back. A hot entity
+    therefore never sends all its rows to one task. With ``one_row_per_date`` the
+    caller guarantees that bound already and the window runs on ``df`` directly.
     """
+    w = Window.partitionBy(entity).orderBy(date).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    if one_row_per_date:
+        return df.withColumn(out, F.sum(value).over(w).cast("long"))
     daily = df.groupBy(entity, date).agg(F.sum(value).alias("_day_total"))
+    return with_running_daily_total(df, daily, entity, date, out)
+
+
+def with_running_daily_total(
+    rows: DataFrame, daily: DataFrame, entity: str, date: str, out: str, day_total: str = "_day_total"
+) -> DataFrame:
+    """Join to ``rows`` the running sum over dates of ``daily`` (one row per entity and date)."""
     w = Window.partitionBy(entity).orderBy(date).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = daily.select(entity, date, F.sum("_day_total").over(w).cast("long").alias(out))
-    return df.join(running, [entity, date], "inner").select(*df.columns, out)
+    running = daily.select(entity, date, F.sum(day_total).over(w).cast("long").alias(out))
+    return rows.join(running, [entity, date], "inner").select(*rows.columns, out)
+
+
+def running_total_of_matches(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str] = ("location", "date"),
+    cols: Sequence[str] = ("continent", "location", "date", "population"),
+    value: str = "new_vaccinations",
+    out: str = "rolling_people_vaccinated",
+) -> DataFrame:
+    """Match ``left`` rows to ``right`` rows on ``keys`` and add the running total of ``value``.
+
+    Same result as ``running_total(attach_measures(...))``, planned so that the
+    row-level match is computed once: the day totals come from both sides
+    pre-aggregated per key (matching rows of a key multiply, so a day's total
+    over the matched pairs is the left row count times the right side's sum),
+    and only those small per-key rows are joined, summed over dates and joined
+    back. ``keys`` are (entity, date).
+    """
+    entity, date = keys
+    matched = left.select(*dict.fromkeys([*cols, *keys])).join(right.select(*keys, value), list(keys), "inner")
+    matched = matched.select(*cols, value)
+    left_counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_left_rows"))
+    right_sums = right.groupBy(*keys).agg(F.sum(value).alias("_right_sum"))
+    daily = left_counts.join(right_sums, list(keys), "inner").select(
+        *keys, (F.col("_left_rows") * F.col("_right_sum")).alias("_day_total")
+    )
+    return with_running_daily_total(matched, daily, entity, date, out)
 
 
 def running_coverage(
@@ -201,9 +241,11 @@ def running_coverage(
     base: str = "population",
     running: str = "rolling_people_vaccinated",
     out: str = "rolling_people_vaccinated_rate",
+    one_row_per_date: bool = False,
 ) -> DataFrame:
     """Running total of ``value`` and that total as a percentage of ``base``."""
-    return running_total(df, entity, date, value, running).withColumn(out, percent(running, base))
+    totals = running_total(df, entity, date, value, running, one_row_per_date)
+    return totals.withColumn(out, percent(running, base))
 
 
 def final_coverage(

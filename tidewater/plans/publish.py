@@ -105,14 +105,8 @@ def staged_vaccination_coverage(
     included, so the running total is taken over them too; the location filter is
     applied when reading back.
     """
-    matched = rel.attach_measures(
-        sp.cases(spark, base_dir),
-        sp.vaccines(spark, base_dir),
-        ["location", "date"],
-        ["continent", "location", "date", "population"],
-        ["new_vaccinations"],
-    )
-    staged = ser.running_total(matched).select(
+    matched = ser.running_total_of_matches(sp.cases(spark, base_dir), sp.vaccines(spark, base_dir))
+    staged = matched.select(
         "continent",
         "location",
         F.col("date").cast("timestamp_ntz").alias("date"),
@@ -160,15 +154,23 @@ FROM s WHERE continent IS NOT NULL
 COVERAGE_VIEW = "percent_population_vaccinated"
 
 # The view's definition. It is SQL text, so every read re-resolves the input
-# tables. The running total is taken over one pre-aggregated row per location
-# and day, then joined back to the matched rows.
+# tables. Day totals over matched rows come from per-key pre-aggregates of each
+# side (matching rows multiply: case row count times summed doses), so the
+# row-level match runs once; the running sum then spans one row per location
+# and day and is joined back to the matched rows.
 _COVERAGE_VIEW_SQL = """
-WITH matched AS (
+WITH leaf AS (
+  SELECT continent, location, date, population FROM parquet.`{cases}` WHERE continent IS NOT NULL),
+doses AS (
+  SELECT location, date, new_vaccinations FROM parquet.`{vaccines}`),
+matched AS (
   SELECT c.continent, c.location, c.date, c.population, v.new_vaccinations
-  FROM parquet.`{cases}` c JOIN parquet.`{vaccines}` v ON c.location = v.location AND c.date = v.date
-  WHERE c.continent IS NOT NULL),
+  FROM leaf c JOIN doses v ON c.location = v.location AND c.date = v.date),
 daily AS (
-  SELECT location, date, SUM(new_vaccinations) AS day_total FROM matched GROUP BY location, date),
+  SELECT c.location, c.date, c.case_rows * v.dose_sum AS day_total
+  FROM (SELECT location, date, COUNT(*) AS case_rows FROM leaf GROUP BY location, date) c
+  JOIN (SELECT location, date, SUM(new_vaccinations) AS dose_sum FROM doses GROUP BY location, date) v
+    ON c.location = v.location AND c.date = v.date),
 running AS (
   SELECT location, date,
          CAST(SUM(day_total) OVER (PARTITION BY location ORDER BY date) AS BIGINT) AS rolling_people_vaccinated

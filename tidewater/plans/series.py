@@ -493,7 +493,7 @@ LEAF_POPULATION_DOSES_SQL = _LEAF_DOSES_SQL
 
 def running_vaccinations_unordered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matched location rows with each location's running total of new vaccinations."""
-    return ser.running_total(_leaf_doses(spark, base_dir))
+    return ser.running_total_of_matches(rel.leaf_rows(cases(spark, base_dir)), vaccines(spark, base_dir))
 
 
 def running_vaccinations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -547,6 +547,7 @@ FROM ({RUNNING_VACCINATIONS_SQL}) GROUP BY continent, location, population
 
 
 def _coverage_of(case_rows: DataFrame, vaccine_rows: DataFrame) -> DataFrame:
+    """Running coverage of current versions: both sides have one row per (location, date)."""
     matched = rel.attach_measures(
         rel.leaf_rows(case_rows),
         vaccine_rows,
@@ -554,7 +555,7 @@ def _coverage_of(case_rows: DataFrame, vaccine_rows: DataFrame) -> DataFrame:
         ["location", "date", "continent", "population"],
         ["new_vaccinations"],
     )
-    return ser.running_coverage(matched)
+    return ser.running_coverage(matched, one_row_per_date=True)
 
 
 def current_running_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
