@@ -160,3 +160,48 @@ def test_peak_from_text_strict_mode_raises_on_junk(spark):
     assert ser.peak_from_text(df).first().total_death_count == 9
     with pytest.raises(Exception):
         ser.peak_from_text(df, on_error="raise").collect()
+
+
+def brute_previous(rows):
+    """(k, order, value) rows -> each row with its position and the previous row's value within k."""
+    groups = defaultdict(list)
+    out = []
+    for r in rows:
+        if r[0] is None:
+            out.append(r + (None, None))
+        else:
+            groups[r[0]].append(r)
+    for members in groups.values():
+        members.sort(key=lambda r: r[1])
+        prev = None
+        for n, r in enumerate(members, start=1):
+            out.append(r + (n, prev))
+            prev = r[2]
+    return out
+
+
+def test_previous_row_is_exact_for_a_hot_group_and_null_keys(spark):
+    from tidewater.operators.history import with_previous
+
+    rnd = random.Random(5)
+    order = list(range(3000))
+    rnd.shuffle(order)
+    rows = []
+    for i, o in enumerate(order):
+        if i % 3 == 0:
+            key = "HOT"  # a third of all rows in one group
+        else:
+            key = rnd.choice(["a", "b", "c", None])  # NULL keys belong to no group
+        rows.append((key, o, rnd.randrange(-50, 50)))
+    df = spark.createDataFrame(rows, "k string, o long, v long").repartition(16)
+    got = with_previous(df, ["k"], ["o"], ["v"])
+    assert got.columns == ["k", "o", "v", "position", "previous_v"]
+    assert as_bag(got.collect()) == as_bag(brute_previous(rows))
+
+
+def test_previous_row_of_a_single_row_group_is_null(spark):
+    from tidewater.operators.history import with_previous
+
+    df = spark.createDataFrame([("x", 1, 10), ("y", 1, 20), ("y", 2, 25)], "k string, o int, v int")
+    got = {(r.k, r.o): (r.position, r.previous_v) for r in with_previous(df, ["k"], ["o"], ["v"]).collect()}
+    assert got == {("x", 1): (1, None), ("y", 1): (1, None), ("y", 2): (2, 20)}

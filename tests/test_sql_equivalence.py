@@ -70,6 +70,9 @@ CASES = [
     (sales.clean_sales_dedup, sales.CLEAN_SALES_DEDUP_SQL),
     (series.vaccine_counter_drift_by_location, series.VACCINE_COUNTER_DRIFT_BY_LOCATION_SQL),
     (sales.sales_unfillable_addresses, sales.SALES_UNFILLABLE_ADDRESSES_SQL),
+    (series.continent_running_coverage, series.CONTINENT_RUNNING_COVERAGE_SQL),
+    (sales.parcel_sale_history, sales.PARCEL_SALE_HISTORY_SQL),
+    (sales.sales_clean_quarantine_report, sales.SALES_CLEAN_QUARANTINE_REPORT_SQL),
     (streams.case_stream_current, publish.CASE_SERIES_CURRENT_SQL),
     (streams.vaccine_stream_current, publish.VACCINE_SERIES_CURRENT_SQL),
     (streams.sales_stream_current, sales.SALES_CURRENT_RECORDS_SQL),

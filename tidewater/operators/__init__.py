@@ -17,6 +17,7 @@ from tidewater.operators.duplicates import (
     number_duplicates,
     number_within_groups,
 )
+from tidewater.operators.history import with_previous
 from tidewater.operators.relational import (
     add_columns,
     alter_column_type,
@@ -103,4 +104,5 @@ __all__ = [
     "unreadable_dates",
     "update_columns",
     "value_counts",
+    "with_previous",
 ]

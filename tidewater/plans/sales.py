@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning as cl
 from tidewater.operators import duplicates as dup
+from tidewater.operators import history
 from tidewater.operators import relational as rel
 from tidewater.operators.versions import keep_greatest
 from tidewater.sources.sinks import fresh_dir, write_new_table
@@ -329,16 +330,18 @@ def run_cleaning_job(
     input_rows = raw.count()
     output_rows = cleaned.count()
     report = {
+        "deduplicated": deduplicate,
         "input_rows": input_rows,
         "output_rows": output_rows,
         "quarantined_rows": quarantined.count(),
         "duplicates_removed": input_rows - output_rows,
         "table": f"{target}/table",
         "quarantine": f"{target}/quarantine",
+        "report": f"{target}/report",
     }
     if not deduplicate and output_rows != input_rows:
         raise RuntimeError(f"cleaning changed the row count: {input_rows} in, {output_rows} out")
-    spark.createDataFrame([report]).coalesce(1).write.mode("errorifexists").json(f"{target}/report")
+    spark.createDataFrame([report]).coalesce(1).write.mode("errorifexists").json(report["report"])
     log.info("cleaning job report: %s", report)
     return cleaned, report
 
@@ -384,3 +387,86 @@ CLEAN_SALES_DEDUP_SQL = _CLEAN_SELECT_SQL.format(
   SELECT *, row_number() OVER (PARTITION BY {_WIDE_SQL} ORDER BY unique_id, loaded_at) AS rn
   FROM ({_CLEANED_KEYS_SQL})) WHERE rn = 1"""
 )
+
+
+# --- reports over cleaned records --------------------------------------------------------
+
+CLEANING_RUN_SCHEMA = (
+    "deduplicated boolean, input_rows long, output_rows long, quarantined_rows long, duplicates_removed long"
+)
+
+
+def sales_clean_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A table of cleaning runs: one row per run with its input, output, quarantined and removed-duplicate counts.
+
+    Runs the cleaning job without and with duplicate removal. Each run writes its
+    own one-row report beside its output; the reports are read back from there,
+    so the table shows what the runs recorded.
+    """
+    paths = [run_cleaning_job(spark, base_dir, deduplicate=d)[1]["report"] for d in (False, True)]
+    reports = spark.read.schema(CLEANING_RUN_SCHEMA).json(paths)
+    return reports.select(*[f.split()[0] for f in CLEANING_RUN_SCHEMA.split(", ")])
+
+
+SALES_CLEAN_QUARANTINE_REPORT_SQL = f"""
+WITH n AS (SELECT CAST(COUNT(*) AS BIGINT) AS rows FROM parcel_sale),
+q AS (SELECT CAST(COUNT(*) AS BIGINT) AS rows FROM parcel_sale WHERE {_SALE_DAY_SQL} IS NULL),
+d AS ({SALES_DUPLICATE_COUNT_CLEANED_SQL})
+SELECT false AS deduplicated, n.rows AS input_rows, n.rows AS output_rows, q.rows AS quarantined_rows,
+       CAST(0 AS BIGINT) AS duplicates_removed FROM n, q
+UNION ALL
+SELECT true, n.rows, n.rows - d.number_of_duplicates, q.rows, d.number_of_duplicates FROM n, q, d
+"""
+
+
+def sale_history(cleaned: DataFrame) -> DataFrame:
+    """Per parcel, each sale in date order with the price change and days since the parcel's previous sale.
+
+    Sales whose date could not be read follow the dated ones, ordered by record
+    id; a record without a parcel id has no history (no sale number, no previous
+    sale). The previous sale is found without a per-parcel window, so a parcel
+    holding a large share of all records does not land in one task.
+    """
+    rows = cleaned.select("parcel_id", "unique_id", "sale_date", "sale_price").withColumn(
+        "_undated", F.col("sale_date").isNull()
+    )
+    linked = history.with_previous(
+        rows, ["parcel_id"], ["_undated", "sale_date", "unique_id"], ["sale_date", "sale_price"], "sale_number"
+    )
+    return linked.select(
+        "parcel_id",
+        "unique_id",
+        "sale_date",
+        "sale_price",
+        "sale_number",
+        "previous_sale_date",
+        "previous_sale_price",
+        (F.col("sale_price") - F.col("previous_sale_price")).alias("price_change"),
+        F.datediff("sale_date", "previous_sale_date").alias("days_since_previous_sale"),
+    )
+
+
+def parcel_sale_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale history per parcel on cleaned records.
+
+    Cleaned records are the newest load of each record id, put through the
+    cleaning job with wide-key duplicate removal, so reloads and duplicate
+    entries do not appear as repeat sales at an unchanged price.
+    """
+    return sale_history(clean_records(sales_current_records_frame(sales(spark, base_dir)), deduplicate=True))
+
+
+PARCEL_SALE_HISTORY_SQL = f"""
+WITH current_sale AS ({SALES_CURRENT_RECORDS_SQL}),
+cleaned AS ({CLEAN_SALES_DEDUP_SQL.replace("FROM parcel_sale", "FROM current_sale")}),
+ordered AS (
+  SELECT parcel_id, unique_id, sale_date, sale_price,
+    CASE WHEN parcel_id IS NOT NULL THEN row_number() OVER w END AS sale_number,
+    CASE WHEN parcel_id IS NOT NULL THEN lag(sale_date) OVER w END AS previous_sale_date,
+    CASE WHEN parcel_id IS NOT NULL THEN lag(sale_price) OVER w END AS previous_sale_price
+  FROM cleaned
+  WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_date IS NULL, sale_date, unique_id))
+SELECT *, sale_price - previous_sale_price AS price_change,
+       CAST(datediff('day', previous_sale_date, sale_date) AS INTEGER) AS days_since_previous_sale
+FROM ordered
+"""

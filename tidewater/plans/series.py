@@ -625,3 +625,92 @@ SELECT latest.location, date AS latest_date, total_vaccinations AS latest_total_
        total_vaccinations - summed_new_vaccinations AS drift
 FROM latest JOIN summed ON latest.location = summed.location
 """
+
+
+def continent_running_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per continent and day: running vaccination coverage built from its locations, beside the published summary row.
+
+    Runs on the current versions of both series. The leaf side sums, per
+    (continent, date), the population of the continent's locations present in
+    the case series that day and their new vaccinations (a location without a
+    vaccination row that day adds none). Its running total over dates equals the
+    sum of every location's own running total. The published side is the summary
+    row named after the continent with its own running total. Both sides are
+    reduced to one row per continent and day by partially aggregated group-bys
+    before any window runs, so the windows sort only (continents x days) rows no
+    matter how many locations or rows a continent holds. A full outer join keeps
+    days present on one side only.
+    """
+    current = current_cases(spark, base_dir)
+    doses = current_vaccines(spark, base_dir).select("location", "date", "new_vaccinations")
+    leaf = rel.leaf_rows(current).select("continent", "location", "date", "population")
+    leaf_days = (
+        leaf.join(doses, ["location", "date"], "left")
+        .groupBy("continent", "date")
+        .agg(
+            F.sum("population").cast("long").alias("leaf_population"),
+            F.sum("new_vaccinations").cast("long").alias("leaf_new_vaccinations"),
+        )
+    )
+    leaf_days = ser.running_total(
+        leaf_days, "continent", "date", "leaf_new_vaccinations", "leaf_running_vaccinations", one_row_per_date=True
+    )
+    continents = leaf.select(F.col("continent").alias("location")).distinct()
+    published = (
+        current.where(F.col("continent").isNull())
+        .join(continents, "location", "left_semi")
+        .select("location", "date", "population")
+        .join(doses, ["location", "date"], "left")
+    )
+    published = ser.running_total(
+        published, "location", "date", "new_vaccinations", "published_running_vaccinations", one_row_per_date=True
+    ).select(
+        F.col("location").alias("continent"),
+        "date",
+        F.col("population").alias("published_population"),
+        F.col("new_vaccinations").alias("published_new_vaccinations"),
+        "published_running_vaccinations",
+    )
+    both = leaf_days.join(published, ["continent", "date"], "full_outer")
+    return both.select(
+        "continent",
+        "date",
+        "leaf_population",
+        "leaf_new_vaccinations",
+        "leaf_running_vaccinations",
+        percent("leaf_running_vaccinations", "leaf_population").alias("leaf_coverage_rate"),
+        "published_population",
+        "published_new_vaccinations",
+        "published_running_vaccinations",
+        percent("published_running_vaccinations", "published_population").alias("published_coverage_rate"),
+    )
+
+
+CONTINENT_RUNNING_COVERAGE_SQL = f"""
+WITH cur AS ({_CURRENT_CASES_SQL}),
+doses AS (SELECT location, date, new_vaccinations FROM ({_CURRENT_VACCINES_SQL})),
+leaf AS (
+  SELECT c.continent, c.date, CAST(SUM(c.population) AS BIGINT) AS leaf_population,
+         CAST(SUM(d.new_vaccinations) AS BIGINT) AS leaf_new_vaccinations
+  FROM cur c LEFT JOIN doses d ON c.location = d.location AND c.date = d.date
+  WHERE c.continent IS NOT NULL GROUP BY c.continent, c.date),
+leaf_run AS (
+  SELECT *, CAST(SUM(leaf_new_vaccinations) OVER (PARTITION BY continent ORDER BY date) AS BIGINT)
+      AS leaf_running_vaccinations
+  FROM leaf),
+pub AS (
+  SELECT c.location AS continent, c.date, c.population AS published_population,
+         d.new_vaccinations AS published_new_vaccinations,
+         CAST(SUM(d.new_vaccinations) OVER (PARTITION BY c.location ORDER BY c.date) AS BIGINT)
+             AS published_running_vaccinations
+  FROM cur c LEFT JOIN doses d ON c.location = d.location AND c.date = d.date
+  WHERE c.continent IS NULL AND c.location IN (SELECT continent FROM cur WHERE continent IS NOT NULL))
+SELECT COALESCE(l.continent, p.continent) AS continent, COALESCE(l.date, p.date) AS date,
+       l.leaf_population, l.leaf_new_vaccinations, l.leaf_running_vaccinations,
+       CAST(l.leaf_running_vaccinations AS DOUBLE) * 100.0 / CAST(NULLIF(l.leaf_population, 0) AS DOUBLE)
+           AS leaf_coverage_rate,
+       p.published_population, p.published_new_vaccinations, p.published_running_vaccinations,
+       CAST(p.published_running_vaccinations AS DOUBLE) * 100.0 / CAST(NULLIF(p.published_population, 0) AS DOUBLE)
+           AS published_coverage_rate
+FROM leaf_run l FULL OUTER JOIN pub p ON l.continent = p.continent AND l.date = p.date
+"""
