@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import as_bag
 from tidewater.operators import relational as rel
 from tidewater.sources.sinks import create_view, insert_select, recreate_table
 
@@ -66,3 +67,56 @@ def test_create_view_replaces(spark):
     create_view(spark.createDataFrame([(1,)], "x int"), "replace_me")
     create_view(spark.createDataFrame([(1,), (2,)], "x int"), "replace_me")
     assert spark.table("replace_me").count() == 2
+
+
+def _pair_inputs(spark):
+    # a hot key on both sides, a key on one side only, NULL keys, exact repeats
+    left = [("hot", 1, f"l{i % 7}") for i in range(60)] + [("A", 1, "x"), ("A", 1, "x"), (None, 1, "n"), ("L", 2, "o")]
+    right = [("hot", 1, i % 5) for i in range(45)] + [("A", 1, 10), ("A", 1, 20), (None, 1, 0), ("R", 3, 1)]
+    return (
+        spark.createDataFrame(left, "location string, date int, l string"),
+        spark.createDataFrame(right, "location string, date int, r int"),
+    )
+
+
+@pytest.mark.parametrize("cell_pairs", [1, 7, 100, 10_000_000])
+def test_pair_join_equals_plain_join_when_keys_are_split(spark, cell_pairs):
+    left, right = _pair_inputs(spark)
+    out = rel.pair_join(left, right, ["location", "date"], cell_pairs=cell_pairs)
+    plain = left.join(right, ["location", "date"], "inner")
+    assert out.columns == plain.columns
+    assert as_bag(out.collect()) == as_bag(plain.collect())
+    assert out.count() == 60 * 45 + 4
+
+
+def test_pair_join_splits_only_the_keys_with_most_pairs(spark):
+    left, right = _pair_inputs(spark)
+    out = rel.pair_join(left, right, ["location", "date"], cell_pairs=1, max_split_keys=1)
+    assert as_bag(out.collect()) == as_bag(left.join(right, ["location", "date"]).collect())
+
+
+def test_pair_join_spreads_a_hot_key_over_tasks(spark):
+    left, right = _pair_inputs(spark)
+    hot_left, hot_right = left.where("location = 'hot'"), right.where("location = 'hot'")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def largest_task_share(out):
+            sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+            return max(sizes) / sum(sizes)
+
+        plain = largest_task_share(hot_left.join(hot_right, ["location", "date"]))
+        split = largest_task_share(rel.pair_join(hot_left, hot_right, ["location", "date"], cell_pairs=100))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert plain == 1.0
+    assert split < 0.5
+
+
+def test_pair_join_splits_a_key_heavy_on_one_side(spark):
+    left = spark.createDataFrame([("k", i) for i in range(50)] + [("j", 0)], "k string, l int")
+    right = spark.createDataFrame([("j", 1), ("j", 2), (None, 3)], "k string, r int")
+    out = rel.pair_join(left, right, ["k"], cell_pairs=5)
+    assert as_bag(out.collect()) == [("j", 0, 1), ("j", 0, 2)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import parse_sale_day, recode_flag, split_at_first, split_from_right
+from tidewater.operators.relational import pair_join
 
 
 def standardize_date(df: DataFrame, col: str = "sale_date", out: str | None = None) -> DataFrame:
@@ -31,17 +32,18 @@ def peer_candidates(
 
     A preview of filling: one row per (a, b) pair with equal key and different
     row id, b possibly missing the value too. Its size is quadratic in a key's
-    size by definition; adaptive execution splits a hot key across tasks.
+    size by definition; a hot key is spread over a grid of tasks (see
+    ``pair_join``).
     """
     a = df.where(F.col(col).isNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias("a_key"), F.col(row_id).alias("a_id"), F.col(col).alias("a_value")
+        F.col(key).alias("_key"), F.col(row_id).alias("a_id"), F.col(col).alias("a_value")
     )
-    b = df.select(F.col(key).alias("b_key"), F.col(row_id).alias("b_id"), F.col(col).alias("b_value"))
-    pairs = a.join(b, (F.col("a_key") == F.col("b_key")) & (F.col("a_id") != F.col("b_id")), "inner")
+    b = df.select(F.col(key).alias("_key"), F.col(row_id).alias("b_id"), F.col(col).alias("b_value"))
+    pairs = pair_join(a, b, ["_key"]).where(F.col("a_id") != F.col("b_id"))
     return pairs.select(
-        F.col("a_key").alias(f"a_{key}"),
+        F.col("_key").alias(f"a_{key}"),
         F.col("a_value").alias(f"a_{col}"),
-        F.col("b_key").alias(f"b_{key}"),
+        F.col("_key").alias(f"b_{key}"),
         F.col("b_value").alias(f"b_{col}"),
         F.coalesce("a_value", "b_value").alias("proposed_address"),
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +51,104 @@ def filter_equals(df: DataFrame, col: str, value: str, ignore_case: bool = True)
     return df.where(F.col(col) == F.lit(value))
 
 
+# Target number of matching pairs produced by one cell of a split key.
+CELL_PAIRS = 4_000_000
+# Most keys split at once; the table of split keys is broadcast, so this bounds its size.
+MAX_SPLIT_KEYS = 10_000
+
+_CELL = "_cell"
+_LEFT_SLICES = "_left_slices"
+_RIGHT_SLICES = "_right_slices"
+
+
+def pair_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    cell_pairs: int = CELL_PAIRS,
+    max_split_keys: int = MAX_SPLIT_KEYS,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """``left.join(right, keys, "inner")``: every matching pair, keys once, with hot keys spread.
+
+    A key held m times on the left and n times on the right yields m*n rows; a
+    plain equi-join builds all of them in the one task that owns the key. Here
+    the rows of each key are counted per side first (partially aggregated, one
+    row per key), and a key whose pairs exceed ``cell_pairs`` is cut into a grid
+    of ``gl`` x ``gr`` cells: each left row takes one of ``gl`` slices by a hash
+    and is copied to the ``gr`` cells of its slice, each right row takes one of
+    ``gr`` slices and is copied to the ``gl`` cells of its slice, so every pair
+    meets in exactly one cell. The grid shape keeps cells near square, which
+    keeps the copies few (a row is never copied more often than it has
+    partners). A key heavy on one side only is split as well, so its rows are
+    not all read by one task. Only the ``max_split_keys`` keys with the most
+    work are split, which bounds the broadcast grid table; the rest join as
+    usual, where adaptive execution may still split them.
+
+    The slice of a row is a hash of its input partition and its values, so a
+    retried task puts every row in the same slice again. A caller that already
+    holds the rows per key of both sides passes them as ``counts`` (``keys``,
+    ``_left_rows``, ``_right_rows``) so neither side is counted again.
+    """
+    keys = list(keys)
+    if counts is None:
+        left_counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_left_rows"))
+        right_counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_right_rows"))
+        counts = left_counts.join(right_counts, keys, "full_outer")
+    ln = F.coalesce(F.col("_left_rows"), F.lit(0)).cast("double")
+    rn = F.coalesce(F.col("_right_rows"), F.lit(0)).cast("double")
+    # work of a key: its pairs, or its rows where one side is (nearly) empty
+    work = F.greatest(ln * rn, ln, rn)
+    cells = F.ceil(work / F.lit(float(cell_pairs))).cast("double")
+    gr = F.least(F.greatest(rn, F.lit(1.0)), cells, F.ceil(F.sqrt(cells * rn / F.greatest(ln, F.lit(1.0)))))
+    gr = F.greatest(gr, F.lit(1.0))
+    gl = F.least(F.greatest(ln, F.lit(1.0)), F.ceil(cells / gr))
+    grid = (
+        counts.select(
+            *keys,
+            work.alias("_work"),
+            cells.alias("_cells"),
+            gl.cast("long").alias(_LEFT_SLICES),
+            gr.cast("long").alias(_RIGHT_SLICES),
+        )
+        .where(reduce(operator.and_, [F.col(k).isNotNull() for k in keys], F.col("_cells") > 1))
+        .orderBy(F.desc("_work"))
+        .limit(max_split_keys)
+        .select(*keys, _LEFT_SLICES, _RIGHT_SLICES)
+    )
+
+    def slices(df: DataFrame) -> DataFrame:
+        salted = df.withColumn("_hash", F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]))
+        return (
+            salted.join(F.broadcast(grid), keys, "left")
+            .withColumn(_LEFT_SLICES, F.coalesce(F.col(_LEFT_SLICES), F.lit(1).cast("long")))
+            .withColumn(_RIGHT_SLICES, F.coalesce(F.col(_RIGHT_SLICES), F.lit(1).cast("long")))
+        )
+
+    gl_, gr_ = F.col(_LEFT_SLICES), F.col(_RIGHT_SLICES)
+    # left slice i covers cells i*gr .. i*gr + gr - 1
+    i = F.pmod(F.col("_hash"), gl_)
+    left_cells = slices(left).withColumn(_CELL, F.explode(F.sequence(i * gr_, i * gr_ + gr_ - 1))).drop(
+        "_hash", _LEFT_SLICES, _RIGHT_SLICES
+    )
+    # right slice j covers cells j, j + gr, ..., j + (gl - 1) * gr
+    j = F.pmod(F.col("_hash"), gr_)
+    right_cells = slices(right).withColumn(_CELL, F.explode(F.sequence(j, j + gr_ * (gl_ - 1), gr_))).drop(
+        "_hash", _LEFT_SLICES, _RIGHT_SLICES
+    )
+    return left_cells.join(right_cells, [*keys, _CELL], "inner").drop(_CELL)
+
+
 def join_series(
     left: DataFrame, right: DataFrame, keys: Sequence[str] = ("location", "date")
 ) -> DataFrame:
     """Inner equi-join of two daily series; the keys appear once.
 
     Every matching pair is returned, so a key repeated m times on one side and
-    n times on the other yields m*n rows. Adaptive execution splits a hot key.
+    n times on the other yields m*n rows; a hot key is spread over many tasks
+    (see ``pair_join``).
     """
-    return left.join(right, list(keys), "inner")
+    return pair_join(left, right, keys)
 
 
 def attach_measures(
@@ -68,9 +159,7 @@ def attach_measures(
     measures: Sequence[str],
 ) -> DataFrame:
     """Join ``right``'s measures onto ``left``, pruning both sides before the shuffle."""
-    joined = left.select(*dict.fromkeys([*cols, *keys])).join(
-        right.select(*keys, *measures), list(keys), "inner"
-    )
+    joined = pair_join(left.select(*dict.fromkeys([*cols, *keys])), right.select(*keys, *measures), keys)
     return joined.select(*cols, *measures)
 
 

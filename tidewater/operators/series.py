@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.rates import fractional_share, percent
 from tidewater.functions.text import parse_int64
+from tidewater.operators.relational import pair_join
 from tidewater.operators.versions import keep_greatest
 
 
@@ -192,17 +193,22 @@ def running_total(
     w = Window.partitionBy(entity).orderBy(date).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     if one_row_per_date:
         return df.withColumn(out, F.sum(value).over(w).cast("long"))
-    daily = df.groupBy(entity, date).agg(F.sum(value).alias("_day_total"))
+    daily = df.groupBy(entity, date).agg(F.sum(value).alias("_day_total"), F.count(F.lit(1)).alias("_rows"))
     return with_running_daily_total(df, daily, entity, date, out)
 
 
 def with_running_daily_total(
     rows: DataFrame, daily: DataFrame, entity: str, date: str, out: str, day_total: str = "_day_total"
 ) -> DataFrame:
-    """Join to ``rows`` the running sum over dates of ``daily`` (one row per entity and date)."""
+    """Join to ``rows`` the running sum over dates of ``daily`` (one row per entity and date).
+
+    ``daily`` also holds ``_rows``, how many of ``rows`` share its entity and
+    date, so the join spreads a hot day without counting ``rows`` again.
+    """
     w = Window.partitionBy(entity).orderBy(date).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = daily.select(entity, date, F.sum(day_total).over(w).cast("long").alias(out))
-    return rows.join(running, [entity, date], "inner").select(*rows.columns, out)
+    counts = daily.select(entity, date, F.col("_rows").alias("_left_rows"), F.lit(1).cast("long").alias("_right_rows"))
+    return pair_join(rows, running, [entity, date], counts=counts).select(*rows.columns, out)
 
 
 def running_total_of_matches(
@@ -223,12 +229,16 @@ def running_total_of_matches(
     back. ``keys`` are (entity, date).
     """
     entity, date = keys
-    matched = left.select(*dict.fromkeys([*cols, *keys])).join(right.select(*keys, value), list(keys), "inner")
-    matched = matched.select(*cols, value)
     left_counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_left_rows"))
-    right_sums = right.groupBy(*keys).agg(F.sum(value).alias("_right_sum"))
-    daily = left_counts.join(right_sums, list(keys), "inner").select(
-        *keys, (F.col("_left_rows") * F.col("_right_sum")).alias("_day_total")
+    right_sums = right.groupBy(*keys).agg(F.sum(value).alias("_right_sum"), F.count(F.lit(1)).alias("_right_rows"))
+    per_key = left_counts.join(right_sums, list(keys), "inner")
+    matched = pair_join(
+        left.select(*dict.fromkeys([*cols, *keys])), right.select(*keys, value), keys, counts=per_key
+    ).select(*cols, value)
+    daily = per_key.select(
+        *keys,
+        (F.col("_left_rows") * F.col("_right_sum")).alias("_day_total"),
+        (F.col("_left_rows") * F.col("_right_rows")).alias("_rows"),
     )
     return with_running_daily_total(matched, daily, entity, date, out)
 
