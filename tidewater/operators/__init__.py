@@ -28,6 +28,7 @@ from tidewater.operators.relational import (
     join_series,
     leaf_rows,
     missing_rows,
+    pair_join,
     project_columns,
     scan_table,
     sort_rows,
@@ -80,6 +81,7 @@ __all__ = [
     "leaf_rows",
     "list_duplicates",
     "missing_rows",
+    "pair_join",
     "number_duplicates",
     "number_within_groups",
     "outcome_rate",
