@@ -120,3 +120,16 @@ def test_pair_join_splits_a_key_heavy_on_one_side(spark):
     right = spark.createDataFrame([("j", 1), ("j", 2), (None, 3)], "k string, r int")
     out = rel.pair_join(left, right, ["k"], cell_pairs=5)
     assert as_bag(out.collect()) == [("j", 0, 1), ("j", 0, 2)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pair_join_on_the_daily_series_with_every_key_split(spark, scale):
+    from tests.conftest import data_dir
+
+    cases = spark.read.parquet(f"{data_dir(scale)}/case_daily.parquet")
+    doses = spark.read.parquet(f"{data_dir(scale)}/vaccine_daily.parquet").select(
+        "location", "date", "new_vaccinations", F.col("reported_at").alias("vaccine_reported_at")
+    )
+    keys = ["location", "date"]
+    split = rel.pair_join(cases, doses, keys, cell_pairs=1)
+    assert as_bag(split.collect()) == as_bag(cases.join(doses, keys).collect())

@@ -36,6 +36,8 @@ from tidewater.sources.tables import (
 
 # Hash buckets of parcel_id for tables rewritten per parcel; all records of a parcel share one.
 PARCEL_BUCKETS = 64
+# Hash buckets of location for per-location results; a batch rewrites only the buckets it touches.
+LOCATION_BUCKETS = 64
 
 
 def parcel_bucket(buckets: int = PARCEL_BUCKETS):
@@ -43,6 +45,11 @@ def parcel_bucket(buckets: int = PARCEL_BUCKETS):
     return F.pmod(F.xxhash64("parcel_id"), F.lit(buckets))
 
 
+def location_bucket(buckets: int = LOCATION_BUCKETS):
+    """Partition number of a per-location row: a hash bucket of its location."""
+    return F.pmod(F.xxhash64("location"), F.lit(buckets))
+
+
 def run_available(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], object],
@@ -165,6 +172,7 @@ def death_text_stream_peak(
         root,
         lambda df: df.groupBy("location").agg(F.max("total_death_count").alias("total_death_count")),
         ["location", "total_death_count"],
+        partition=location_bucket(),
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
