@@ -142,3 +142,20 @@ def test_dedup_plus_duplicate_list_is_the_input(spark, rows, partitions):
     listed = dup.list_duplicates(df, keys).drop("row_num")
     assert as_bag(kept.unionByName(listed).collect()) == as_bag(df.collect())
     assert dup.count_duplicates(df, keys).first()[0] == listed.count()
+
+
+keyed_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "c"])), st.integers(0, 3)), max_size=40
+)
+
+
+@SETTINGS
+@given(keyed_rows, keyed_rows, st.integers(1, 30), st.integers(1, 3))
+def test_pair_join_is_the_plain_inner_join(spark, left, right, cell_pairs, max_split_keys):
+    from tidewater.operators.relational import pair_join
+
+    ldf = spark.createDataFrame(left, "k string, l int")
+    rdf = spark.createDataFrame(right, "k string, r int")
+    got = pair_join(ldf, rdf, ["k"], cell_pairs=cell_pairs, max_split_keys=max_split_keys).collect()
+    expected = [(k, lv, rv) for k, lv in left for k2, rv in right if k is not None and k == k2]
+    assert as_bag(got) == as_bag(expected)
