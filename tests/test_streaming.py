@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -88,3 +89,34 @@ def test_death_text_stream_quarantines_unreadable_text(spark, scratch):
     quarantined = streams.death_text_quarantine(spark, scratch)
     expected = series.death_text_invalid(spark, data_dir("odd"))
     assert as_bag(quarantined.select(*expected.columns).collect()) == as_bag(expected.collect())
+
+
+def test_sales_stream_clean_corrects_fills_as_better_donors_arrive(spark, scratch):
+    from tidewater.sources.tables import PARCEL_SALE, SCHEMAS
+
+    def sale(uid, parcel, address):
+        # made-up register rows for the test
+        return (uid, parcel, "LAND", address, "2016-01-01", 1, "REF", "N", None, None, None, None, None, None)
+
+    batches = [
+        [sale(1, "P", None), sale(2, "P", "M ST, TOWN"), sale(9, None, None)],
+        [sale(3, "P", "B ST, TOWN"), sale(4, "Q", None)],
+        [sale(1, "P", "A ST, TOWN"), sale(5, "Q", "Z ST, TOWN"), sale(6, "P", "C ST, TOWN")],
+    ]
+    base = tempfile.mkdtemp(prefix="tidewater-stream-")
+    folder = os.path.join(base, f"{PARCEL_SALE}.parquet")
+    os.makedirs(folder)
+    schema = pq.read_schema(os.path.join(data_dir("odd"), f"{PARCEL_SALE}.parquet"))
+    seen = []
+    for i, rows in enumerate(batches):
+        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+        pq.write_table(table, os.path.join(folder, f"part-{i:03d}.parquet"))
+        got = streams.sales_stream_clean(spark, base, target=scratch, max_files_per_trigger=1)
+        seen.append(sorted((r.unique_id, r.address) for r in got.collect()))
+    # id 1 first takes M ST, then the smaller B ST; its own reload (A ST) never fills it
+    assert seen[0] == [(1, "M ST"), (2, "M ST"), (9, None)]
+    assert seen[1] == [(1, "B ST"), (2, "M ST"), (3, "B ST"), (4, None), (9, None)]
+    assert seen[2] == [(1, "A ST"), (1, "B ST"), (2, "M ST"), (3, "B ST"), (4, "Z ST"), (5, "Z ST"), (6, "C ST"), (9, None)]
+    raw = spark.read.parquet(folder)
+    expected = sales.clean_records(raw)
+    assert as_bag(got.select(*expected.columns).collect()) == as_bag(expected.collect())

@@ -65,23 +65,55 @@ def fill_from_peers(
     the best donor is its own row id. Only the rows to fill are joined; all other
     rows pass straight through.
     """
-    missing = F.col(col).isNull() & F.col(key).isNotNull()
-    targets = df.where(missing)
-    keep = df.where(~missing)
+    donors = donor_summary(best_donors(donor_values(df, key, row_id, col), key, row_id), key, row_id)
+    return fill_from_donors(df, donors, key, row_id, col)
 
-    per_id = (
+
+def donor_values(
+    df: DataFrame, key: str = "parcel_id", row_id: str = "unique_id", col: str = "property_address"
+) -> DataFrame:
+    """Each (key, row id)'s smallest present ``col``, as ``_value``: what it can give to others."""
+    return (
         df.where(F.col(col).isNotNull() & F.col(key).isNotNull())
         .groupBy(key, row_id)
         .agg(F.min(col).alias("_value"))
     )
-    ranked = per_id.withColumn(
+
+
+def best_donors(values: DataFrame, key: str = "parcel_id", row_id: str = "unique_id") -> DataFrame:
+    """The two best (smallest value, then row id) donors per key, from rows of (key, row id, _value).
+
+    The rows may repeat a (key, row id); its smallest value counts. Combining
+    two donor tables and taking the best two again gives the best two of the
+    union, so a stream can keep this small table instead of every record.
+    """
+    per_id = values.groupBy(key, row_id).agg(F.min("_value").alias("_value"))
+    return per_id.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(key).orderBy("_value", row_id))
-    ).where(F.col("_rank") <= 2)
-    donors = ranked.groupBy(key).agg(
+    ).where(F.col("_rank") <= 2).drop("_rank")
+
+
+def donor_summary(best: DataFrame, key: str = "parcel_id", row_id: str = "unique_id") -> DataFrame:
+    """One row per key from its two best donors: best value, its row id, and the runner-up's value."""
+    ranked = best.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy("_value", row_id)))
+    return ranked.groupBy(key).agg(
         F.max(F.when(F.col("_rank") == 1, F.col("_value"))).alias("_best_value"),
         F.max(F.when(F.col("_rank") == 1, F.col(row_id))).alias("_best_id"),
         F.max(F.when(F.col("_rank") == 2, F.col("_value"))).alias("_second_value"),
     )
+
+
+def fill_from_donors(
+    df: DataFrame,
+    donors: DataFrame,
+    key: str = "parcel_id",
+    row_id: str = "unique_id",
+    col: str = "property_address",
+) -> DataFrame:
+    """Fill a NULL ``col`` from a ``donor_summary`` table: the best donor, or the runner-up for its own id."""
+    missing = F.col(col).isNull() & F.col(key).isNotNull()
+    targets = df.where(missing)
+    keep = df.where(~missing)
     filled = targets.join(donors, key, "left").withColumn(
         col,
         F.when(F.col(row_id) == F.col("_best_id"), F.col("_second_value")).otherwise(F.col("_best_value")),

@@ -8,6 +8,7 @@ constant after a job states the same result in portable SQL over a view named
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -294,21 +295,26 @@ SELECT * EXCLUDE (rn) FROM (
 # --- the whole cleaning job ---------------------------------------------------------------
 
 
-def clean_records(raw: DataFrame, deduplicate: bool = False) -> DataFrame:
+def clean_records(
+    raw: DataFrame, deduplicate: bool = False, donors: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The cleaning job as one lazy plan, in the order each step depends on.
 
     Fill the property address from peers, convert the sale date, optionally
     remove wide-key duplicates on those cleaned values, split both addresses,
-    recode the vacancy flag and drop the replaced columns.
+    recode the vacancy flag and drop the replaced columns. ``donors`` (a
+    ``donor_summary`` per parcel) fills from a donor table kept elsewhere
+    instead of from the peers within ``raw``; ``keep`` names extra columns of
+    ``raw`` carried to the output.
     """
-    df = cl.fill_from_peers(raw)
+    df = cl.fill_from_peers(raw) if donors is None else cl.fill_from_donors(raw, donors)
     df = cl.standardize_date(df, "sale_date")
     if deduplicate:
         df = dup.delete_duplicates(df, dup.WIDE_KEY)
     df = cl.split_property_address(df)
     df = cl.split_owner_address(df)
     df = cl.recode_values(df, "sold_as_vacant")
-    return rel.drop_columns(df, REPLACED_COLUMNS).select(*CLEAN_COLUMNS)
+    return rel.drop_columns(df, REPLACED_COLUMNS).select(*CLEAN_COLUMNS, *keep)
 
 
 def run_cleaning_job(

@@ -106,8 +106,12 @@ class SnapshotTable:
         rows = _read_commit_log(self.spark, self.commit_log, "sequence long, part long, path string")
         return max((r.sequence for r in rows), default=-1) + 1
 
-    def read(self, with_sequence: bool = False) -> DataFrame | None:
-        paths = sorted(self._manifest().values())
+    def read(
+        self, with_sequence: bool = False, before: int | None = None, parts: list[int] | None = None
+    ) -> DataFrame | None:
+        """The table as committed before sequence ``before`` (default: now), only partitions ``parts`` if given."""
+        manifest = self._manifest(before)
+        paths = sorted(path for part, path in manifest.items() if parts is None or part in parts)
         if not paths:
             return None
         df = self.spark.read.parquet(*paths)
@@ -195,19 +199,21 @@ class AppendLog:
             1
         ).write.mode("append").json(f"{self.root}/_commits")
 
-    def attempts(self, up_to: int | None = None) -> list[str]:
-        """The attempt that counts for each sequence up to ``up_to``, skipping empty ones."""
+    def attempts(self, up_to: int | None = None, since: int | None = None) -> list[str]:
+        """The attempt that counts for each sequence from ``since`` up to ``up_to``, skipping empty ones."""
         rows = _read_commit_log(self.spark, f"{self.root}/_commits")
         latest: dict[int, str] = {}
         for r in sorted(rows, key=lambda r: (r.sequence, r.path)):
-            if up_to is None or r.sequence <= up_to:
+            if (up_to is None or r.sequence <= up_to) and (since is None or r.sequence >= since):
                 latest[r.sequence] = r.path
         return [latest[s] for s in sorted(latest) if latest[s]]
 
-    def read(self, schema, up_to: int | None = None, parts: list[int] | None = None) -> DataFrame:
-        """Rows appended up to sequence ``up_to``; only partitions ``parts`` when given."""
+    def read(
+        self, schema, up_to: int | None = None, parts: list[int] | None = None, since: int | None = None
+    ) -> DataFrame:
+        """Rows appended from sequence ``since`` up to ``up_to``; only partitions ``parts`` when given."""
         empty = self.spark.createDataFrame([], schema)
-        attempts = self.attempts(up_to)
+        attempts = self.attempts(up_to, since)
         if not attempts:
             return empty
         df = self.spark.read.parquet(self.data).where(F.col(_ATTEMPT).isin(attempts))

@@ -217,41 +217,84 @@ def running_coverage_stream(
     return ser.running_coverage(all_pairs)
 
 
+# Identity of an arrived record: the micro-batch that brought it and its position in that batch.
+_ARRIVAL = ["_batch", "_pos"]
+_VERSION = "_version"
+
+
 def sales_stream_clean(
     spark: SparkSession, base_dir: str, target: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Clean sale records as they stream in, into a table equal to the batch cleaning result.
 
-    Filling only looks at records of the same parcel and every other step is per
-    row, so a micro-batch only re-cleans the parcels it touches: their records
-    are re-read from the raw log (so a better donor that arrives later corrects
-    an earlier fill), while the cleaned rows of untouched parcels are carried
-    over. Raw log and result are both split into parcel hash buckets, so a batch
-    reads and rewrites only the buckets it touches. Unreadable sale dates are
-    quarantined and kept with a NULL date.
+    Every cleaning step but address filling looks at one record alone, and a
+    filled address depends only on the two best donors of the record's parcel.
+    So the job keeps, instead of the records, a donor table of at most two rows
+    per parcel, and a log of the records that lack an address. Per micro-batch:
+
+    * each arrived record gets an identity (batch, position), fixed by a
+      checkpoint so every use within the batch sees the same one;
+    * the batch's addresses are merged into the donor table, rewriting only the
+      parcel buckets they touch, and the parcels whose best donors changed are
+      found by comparing their summaries before and after;
+    * the batch's records, plus the logged address-less records of those
+      changed parcels, are cleaned with the new donors and appended as new
+      versions of their identities.
+
+    The table is the newest version of every identity. A record with an address
+    is written once; a record without one again only when a better donor for it
+    arrives, so a hot parcel costs its address-less records per change, not a
+    rewrite of the parcel. Unreadable sale dates are quarantined and kept with
+    a NULL date.
     """
     root = target or fresh_dir(spark, "sales_stream_clean")
-    raw_log = AppendLog(spark, f"{root}/raw", partition=parcel_bucket())
     quarantine = AppendLog(spark, f"{root}/quarantine")
-    table = SnapshotTable(spark, root, lambda df: df, CLEAN_COLUMNS, partition=parcel_bucket())
+    gaps = AppendLog(spark, f"{root}/gaps", partition=parcel_bucket())
+    versions = AppendLog(spark, f"{root}/versions")
+    donors = SnapshotTable(
+        spark, f"{root}/donors", cl.best_donors, ["parcel_id", "unique_id", "_value"], partition=parcel_bucket()
+    )
+    raw_empty = spark.createDataFrame([], SCHEMAS[PARCEL_SALE])
+    arrival_empty = raw_empty.withColumns({c: F.lit(0).cast("long") for c in _ARRIVAL})
+    version_schema = clean_records(arrival_empty, keep=_ARRIVAL).withColumn(_VERSION, F.lit(0).cast("long")).schema
+    lacks_address = F.col("property_address").isNull() & F.col("parcel_id").isNotNull()
+
+    def buckets_of(df: DataFrame) -> list[int]:
+        # at most PARCEL_BUCKETS values reach the driver
+        return [r[0] for r in df.select(parcel_bucket()).distinct().collect()]
+
+    def summaries(before: int, parts: list[int]) -> DataFrame:
+        table = donors.read(before=before, parts=parts)
+        empty = spark.createDataFrame([], "parcel_id string, unique_id long, _value string")
+        return cl.donor_summary(table if table is not None else empty)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        raw_log.append(batch, batch_id)
+        arrived = batch.withColumns(
+            {"_batch": F.lit(batch_id).cast("long"), "_pos": F.monotonically_increasing_id()}
+        ).checkpoint()
         quarantine.append(cl.unreadable_dates(batch), batch_id)
-
-        def build(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-            touched = rows.where(F.col("parcel_id").isNotNull()).select("parcel_id").distinct()
-            # only the parcel buckets this batch touches are read back from the raw log
-            buckets = [r[0] for r in rows.select(parcel_bucket()).distinct().collect()]
-            raw = raw_log.read(SCHEMAS[PARCEL_SALE], up_to=batch_id, parts=buckets)
-            recleaned = clean_records(raw.join(touched, "parcel_id", "left_semi"))
-            no_parcel = clean_records(rows.where(F.col("parcel_id").isNull()).drop(SEQUENCE))
-            cleaned = recleaned.unionByName(no_parcel)
-            if previous is None:
-                return cleaned
-            return previous.drop(SEQUENCE).join(touched, "parcel_id", "left_anti").unionByName(cleaned)
-
-        table.merge_with(batch, batch_id, build)
-
-    run_available(stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), apply, table.checkpoint)
-    return table.read()
+        gaps.append(arrived.where(lacks_address), batch_id)
+
+        offered = cl.donor_values(arrived)
+        touched = offered.select("parcel_id").distinct()
+        changed_parcels = spark.createDataFrame([], "parcel_id string")
+        touched_buckets = buckets_of(touched)
+        if touched_buckets:
+            before = summaries(batch_id, touched_buckets).join(touched, "parcel_id", "left_semi")
+            donors.merge(offered, batch_id)
+            after = summaries(batch_id + 1, touched_buckets).join(touched, "parcel_id", "left_semi")
+            changed_parcels = after.subtract(before).select("parcel_id")
+        changed_buckets = buckets_of(changed_parcels)
+        refill = arrival_empty
+        if changed_buckets and batch_id > 0:
+            refill = gaps.read(arrival_empty.schema, up_to=batch_id - 1, parts=changed_buckets).join(
+                changed_parcels, "parcel_id", "left_semi"
+            )
+        rows = arrived.unionByName(refill)
+        fill_from = summaries(batch_id + 1, buckets_of(rows.where(lacks_address)))
+        cleaned = clean_records(rows, donors=fill_from, keep=_ARRIVAL)
+        versions.append(cleaned.withColumn(_VERSION, F.lit(batch_id).cast("long")), batch_id)
+
+    run_available(stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), apply, f"{root}/_progress")
+    latest = keep_greatest(versions.read(version_schema), _ARRIVAL, [_VERSION])
+    return latest.select(*CLEAN_COLUMNS)
