@@ -91,7 +91,8 @@ def test_death_text_stream_quarantines_unreadable_text(spark, scratch):
     assert as_bag(quarantined.select(*expected.columns).collect()) == as_bag(expected.collect())
 
 
-def test_sales_stream_clean_corrects_fills_as_better_donors_arrive(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_sales_stream_clean_corrects_fills_as_better_donors_arrive(spark, scratch, compact_every):
     from tidewater.sources.tables import PARCEL_SALE, SCHEMAS
 
     def sale(uid, parcel, address):
@@ -111,7 +112,9 @@ def test_sales_stream_clean_corrects_fills_as_better_donors_arrive(spark, scratc
     for i, rows in enumerate(batches):
         table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
         pq.write_table(table, os.path.join(folder, f"part-{i:03d}.parquet"))
-        got = streams.sales_stream_clean(spark, base, target=scratch, max_files_per_trigger=1)
+        got = streams.sales_stream_clean(
+            spark, base, target=scratch, max_files_per_trigger=1, compact_every=compact_every
+        )
         seen.append(sorted((r.unique_id, r.address) for r in got.collect()))
     # id 1 first takes M ST, then the smaller B ST; its own reload (A ST) never fills it
     assert seen[0] == [(1, "M ST"), (2, "M ST"), (9, None)]

@@ -208,6 +208,11 @@ class AppendLog:
                 latest[r.sequence] = r.path
         return [latest[s] for s in sorted(latest) if latest[s]]
 
+    def last_sequence(self) -> int | None:
+        """The highest sequence committed so far, None before the first."""
+        rows = _read_commit_log(self.spark, f"{self.root}/_commits")
+        return max((r.sequence for r in rows), default=None)
+
     def read(
         self, schema, up_to: int | None = None, parts: list[int] | None = None, since: int | None = None
     ) -> DataFrame:

@@ -220,10 +220,16 @@ def running_coverage_stream(
 # Identity of an arrived record: the micro-batch that brought it and its position in that batch.
 _ARRIVAL = ["_batch", "_pos"]
 _VERSION = "_version"
+# Batches of new versions after which the streamed clean table is rewritten as one compacted table.
+COMPACT_EVERY = 16
 
 
 def sales_stream_clean(
-    spark: SparkSession, base_dir: str, target: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    target: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Clean sale records as they stream in, into a table equal to the batch cleaning result.
 
@@ -241,7 +247,8 @@ def sales_stream_clean(
       changed parcels, are cleaned with the new donors and appended as new
       versions of their identities.
 
-    The table is the newest version of every identity. A record with an address
+    The table is the newest version of every identity, compacted into one table
+    every ``compact_every`` batches. A record with an address
     is written once; a record without one again only when a better donor for it
     arrives, so a hot parcel costs its address-less records per change, not a
     rewrite of the parcel. Unreadable sale dates are quarantined and kept with
@@ -296,5 +303,28 @@ def sales_stream_clean(
         versions.append(cleaned.withColumn(_VERSION, F.lit(batch_id).cast("long")), batch_id)
 
     run_available(stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), apply, f"{root}/_progress")
-    latest = keep_greatest(versions.read(version_schema), _ARRIVAL, [_VERSION])
+    latest = compacted_versions(spark, f"{root}/compacted", versions, version_schema, compact_every)
     return latest.select(*CLEAN_COLUMNS)
+
+
+
+def compacted_versions(
+    spark: SparkSession, root: str, versions: AppendLog, schema, every: int = COMPACT_EVERY
+) -> DataFrame:
+    """The newest version of every record, from the last compacted table plus the versions after it.
+
+    Once ``every`` batches of versions have gathered since the last compaction,
+    the result is written to a new compacted table (never over an old one) and
+    its sequence is logged, so later reads take that table and only the newer
+    versions, instead of every version ever written.
+    """
+    compactions = AppendLog(spark, root)
+    done = compactions.last_sequence()
+    base = compactions.read(schema, since=done) if done is not None else spark.createDataFrame([], schema)
+    newer = versions.read(schema, since=None if done is None else done + 1)
+    latest = keep_greatest(base.unionByName(newer), _ARRIVAL, [_VERSION])
+    last = versions.last_sequence()
+    if last is not None and last - (done if done is not None else -1) >= every:
+        compactions.append(latest, last)
+        return compactions.read(schema, since=last)
+    return latest
