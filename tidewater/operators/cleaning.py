@@ -110,11 +110,19 @@ def fill_from_donors(
     row_id: str = "unique_id",
     col: str = "property_address",
 ) -> DataFrame:
-    """Fill a NULL ``col`` from a ``donor_summary`` table: the best donor, or the runner-up for its own id."""
+    """Fill a NULL ``col`` from a ``donor_summary`` table: the best donor, or the runner-up for its own id.
+
+    The rows to fill are counted per key, and each key gets exactly one donor
+    row (NULL values when it has no donor), so the match is a many-to-one
+    ``pair_join`` that spreads a key holding many rows to fill over many tasks.
+    """
     missing = F.col(col).isNull() & F.col(key).isNotNull()
     targets = df.where(missing)
     keep = df.where(~missing)
-    filled = targets.join(donors, key, "left").withColumn(
+    per_key = targets.groupBy(key).agg(F.count(F.lit(1)).alias("_left_rows"))
+    one_donor = per_key.join(donors, key, "left")
+    counts = per_key.select(key, "_left_rows", F.lit(1).cast("long").alias("_right_rows"))
+    filled = pair_join(targets, one_donor.drop("_left_rows"), [key], counts=counts).withColumn(
         col,
         F.when(F.col(row_id) == F.col("_best_id"), F.col("_second_value")).otherwise(F.col("_best_value")),
     )
