@@ -20,6 +20,8 @@ from tidewater.llm.graph import components, settled
 from tidewater.llm.words import set_key, shingle_set
 
 SKETCH = 64
+# Of documents that may have a near copy, this many values are looked at again.
+FINE = 4
 # Chance that a pair just at the threshold is missed by its sketches.
 MISS = 1e-6
 
@@ -46,6 +48,20 @@ def _signatures(shingle: int, k: int):
     return run
 
 
+def _own_text(shingle: int, k: int):
+    """Of rows that share an id, keeps the text whose set is the node's, with a longer sketch."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(t, shingle) for t in batch.text]
+            batch["n"] = np.array([len(s) for s in sets], dtype=np.int64)
+            batch["sketch"] = [s[:k].view(np.int64) for s in sets]
+            same = [set_key(s) == bytes(key) for s, key in zip(sets, batch.pop("set_key"), strict=True)]
+            yield batch[same]
+
+    return run
+
+
 def _verified(shingle: int, percent: int):
     """Keeps candidate pairs whose whole sets overlap enough."""
 
@@ -114,7 +130,8 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
     has no component and is kept. Repeated rows and ids give a row each.
     Only ``doc_id`` and ``text`` are read; other columns are ignored.
 
-    Groups may be of any size. Equal sets are one node from the start. In
+    Documents that their sketches make suspect are sketched again at ``FINE`` times the
+    length. Groups may be of any size. Equal sets are one node from the start. In
     every list of documents that share a value, all are first compared with one
     leader; what this joins needs no more comparing. Then only members outside
     the list's largest component are compared with those of other components.
@@ -141,14 +158,16 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
-    lists = settled(_postings(nodes, k, percent), "postings")
-    suspects = lists.select("node").distinct().join(nodes, "node").select("node", "first_doc", "set_key")
+    suspects = _postings(nodes, k, percent).select("node").distinct()
     texts = settled(
-        source.join(suspects, F.col("doc_id") == F.col("first_doc")).mapInPandas(
-            _own_text(shingle), "node long, text string"
-        ).dropDuplicates(["node"]),
+        source.join(suspects.join(nodes.drop("sketch", "n"), "node"), F.col("doc_id") == F.col("first_doc"))
+        .select("node", "set_key", "text")
+        .mapInPandas(_own_text(shingle, FINE * k), "node long, text string, n long, sketch array<long>")
+        .dropDuplicates(["node"]),
         "texts",
     )
+    # what no other suspect holds rules most of them out once more of it is seen
+    lists = settled(_postings(texts, FINE * k, percent), "postings")
 
     order = F.xxhash64("node")
     leaders = lists.groupBy("value").agg(F.min(F.struct(order.alias("h"), "node")).alias("lead"))
@@ -217,14 +236,3 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     )
     same = (docs["doc_id"] == F.col("gone_id")) & (F.xxhash64(docs["text"]) == F.col("gone_text"))
     return docs.join(gone, same, "left_anti")
-
-
-def _own_text(shingle: int):
-    """Of rows that share an id, keeps the text whose set is the node's."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            same = [set_key(shingle_set(t, shingle)) == bytes(k) for t, k in zip(batch.text, batch.set_key, strict=True)]
-            yield batch.loc[same, ["node", "text"]]
-
-    return run
