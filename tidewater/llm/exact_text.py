@@ -14,10 +14,10 @@ from tidewater.llm.graph import settled
 from tidewater.sources.sinks import fresh_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PLACE = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+PLACE = "struct(_metadata.file_name as file, _metadata.row_index as row)"
 
 # Order among equal texts: the least id, a missing one last, then the place.
-FIRST = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+FIRST = "struct(doc_id is null as unnamed, doc_id, place)"
 KEEPER = "struct<unnamed: boolean, doc_id: long, place: struct<file: string, row: long>>"
 
 
@@ -36,11 +36,14 @@ def remember(spark: SparkSession, contents: str, state: str, log: str, files_per
     own = spark.newSession()
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # files as large as what they hold, instead of megabytes set aside for each part of the state
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     reader = own.readStream.schema("doc_id long, key string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    arrivals = reader.parquet(contents).withColumn("place", PLACE)
-    seen = arrivals.groupBy("key").agg(F.count("*").alias("size"), F.min(FIRST).alias("keeper"))
+    arrivals = reader.parquet(contents).withColumn("place", F.expr(PLACE))
+    seen = arrivals.groupBy("key").agg(F.count("*").alias("size"), F.min(F.expr(FIRST)).alias("keeper"))
     query = (
         seen.writeStream.outputMode("update")
         .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{log}/batch={number}"))
@@ -67,21 +70,22 @@ def _judged(docs: DataFrame, key_digits: int) -> DataFrame:
         .groupBy("key")
         .agg(F.max("size").alias("size"), F.max_by("keeper", "size").alias("keeper"))
     )
-    contents = spark.read.parquet(f"{root}/contents").withColumn("place", PLACE)
+    contents = spark.read.parquet(f"{root}/contents").withColumn("place", F.expr(PLACE))
 
     # full bytes on every hit: each later text against the one kept
     shared = contents.join(groups.where("size > 1").select("key", "keeper"), "key").select(
         "key", plain_spaces(F.col("doc.text")).alias("plain"), (F.col("place") == F.col("keeper.place")).alias("first")
     )
     keepers = shared.where("first").select("key", F.col("plain").alias("kept_text"))
+    # written before it is grouped, so that the join may split the copies of one text over many tasks
     clashes = settled(
-        shared.where("not first").join(keepers, "key").where("plain != kept_text").select("key").distinct(), "clashes"
-    )
+        shared.where("not first").join(keepers, "key").where("plain != kept_text").select("key"), "clashes"
+    ).distinct()
     found = contents.join(groups, "key")
     if clashes.isEmpty():
         return found
     mixed = contents.join(clashes, "key").withColumn("plain", plain_spaces(F.col("doc.text")))
-    apart = mixed.groupBy("plain").agg(F.count("*").alias("size"), F.min(FIRST).alias("keeper"))
+    apart = mixed.groupBy("plain").agg(F.count("*").alias("size"), F.min(F.expr(FIRST)).alias("keeper"))
     return found.join(clashes, "key", "left_anti").unionByName(mixed.join(apart, "plain").drop("plain"))
 
 
