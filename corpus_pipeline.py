@@ -40,7 +40,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as their source's weight asks, shuffled over and within shards."""
-    mixed, _ = mix(docs, source_weight, shards=MIX_SHARDS)
+    mixed = mix(docs, source_weight, shards=MIX_SHARDS)
     return mixed.repartition(MIX_SHARDS, "mix_shard").sortWithinPartitions("mix_shard", "mix_order").select(*docs.columns)
 
 

@@ -64,41 +64,36 @@ def _plan(rows: DataFrame, weights: Callable[[int], float], most: int) -> list[d
     return plan
 
 
-def mix(
+def mix_plan(
     docs: DataFrame,
     weights: Callable[[int], float],
     shards: int = 64,
     most: int = MOST,
     seed: int = 11,
-) -> tuple[DataFrame, DataFrame]:
-    """The mixed documents, and per source what was aimed at.
+) -> DataFrame:
+    """``(doc, size, source_size, target, order, homes)`` for every row of ``docs``, held in ``doc``.
 
     ``weights(i)`` weighs the ``i``-th source by code point, an unknown source coming last.
-    A document's size is its number of words. Together the sources get as many
-    words as ``docs`` has; a source gives at most ``most`` times its size. The first
-    result has the columns of ``docs``, a row for each time a document is taken, with
-    ``mix_shard`` and, as its place there, ``mix_order``; sort by both to write the shuffled
-    shards. After full passes over a source, its documents follow in a random order until
-    the next would exceed the target; up to ``FILLS`` others fill the gap. The second has
-    ``(source, source_size, target)``. Reruns over the same rows give the same mix.
-    Columns of ``docs`` with the names of the new ones are replaced.
+    ``size`` is a document's number of words, ``source_size`` that of its source and
+    ``target`` what the mix should take from the source: together the sources give as many
+    words as ``docs`` has, and none more than ``most`` times its own. ``homes`` has the shard of
+    each time the document is taken. After full passes over a source, its
+    documents follow in the random ``order`` until the next would exceed the target; up to
+    ``FILLS`` others fill the gap. Reruns over the same rows give the same mix.
     """
     spark = docs.sparkSession
-    columns = [c for c in docs.columns if c not in ("mix_shard", "mix_order")]
-    order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = settled(docs.select("source", word_count(F.col("text")).alias("size"), order.alias("u")), "sizes")
+    # a random order by content, as a signed number; its upper half names the block
+    at = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rows = settled(docs.select("source", word_count(F.col("text")).alias("size"), at.alias("at")), "sizes")
     plan = _plan(rows, weights, most)
     blocks = max(1, min(BLOCKS, DEALT // (most + 1) // max(1, len(plan))))
-    block = lambda u: F.floor(F.shiftrightunsigned(u, 32) * blocks / float(1 << 32)).cast("int")
-    in_order = lambda u: u.bitwiseXOR(F.lit(-(1 << 63)))
+    block = F.floor((F.shiftright("at", 32) + F.lit(1 << 31)) * blocks / float(1 << 32)).cast("int")
 
-    schema = "i int, source string, source_size long, target double, full int, rest double"
     known = spark.createDataFrame(
-        [(p["i"], p["source"], p["size"], p["target"], p["full"], p["rest"]) for p in plan], schema
+        [(p["i"], p["source"], p["rest"]) for p in plan], "i int, known_source string, rest double"
     )
-    # the random order as a signed number; its upper half names the block
-    placed = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).select(
-        "i", "size", "rest", block(F.col("u")).alias("block"), in_order(F.col("u")).alias("at")
+    placed = rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("known_source"))).select(
+        "i", "size", "rest", block.alias("block"), "at"
     )
     earlier = Window.partitionBy("i").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     border = (
@@ -138,29 +133,38 @@ def mix(
     for p, counts in zip(plan, split_quotas(quotas, shards, rng) if plan else [], strict=True):
         homes = rng.permutation(np.repeat(np.arange(shards), counts))
         dealt += [(p["i"], b, homes[b::blocks].tolist()) for b in range(min(blocks, len(homes)))]
-    deals = spark.createDataFrame(dealt, "i int, block int, homes array<int>")
+    deals = spark.createDataFrame(dealt, "i int, block int, deal array<int>")
     rule = spark.createDataFrame(
-        [(p["i"], p["source"], p["full"], p["cut"], p["extra"]) for p in plan],
-        "i int, source string, full int, cut long, extra array<long>",
-    ).withColumnRenamed("source", "known_source")
-
-    at = F.col("at")
-    once_more = F.coalesce(at <= F.col("cut"), F.lit(False)) | F.array_contains("extra", at)
-    mixed = (
-        docs.select(*columns, in_order(order).alias("at"), block(order).alias("block"))
-        .join(F.broadcast(rule), F.col("source").eqNullSafe(F.col("known_source")))
-        .withColumn("times", F.col("full") + once_more.cast("int"))
-        .where("times > 0")
+        [(p["i"], p["source"], p["size"], p["target"], p["full"], p["cut"], p["extra"]) for p in plan],
+        "i int, known_source string, source_size long, target double, full int, cut long, extra array<long>",
+    )
+    once_more = F.coalesce(F.col("at") <= F.col("cut"), F.lit(False)) | F.array_contains("extra", F.col("at"))
+    # a document that fills a gap may lie beyond the blocks dealt
+    home = lambda turn: F.coalesce(F.get("deal", turn), F.pmod("at", F.lit(shards)).cast("int"))
+    return (
+        docs.select(F.struct(*docs.columns).alias("doc"), word_count(F.col("text")).alias("size"), at.alias("at"))
+        .join(F.broadcast(rule), F.col("doc.source").eqNullSafe(F.col("known_source")))
+        .withColumn("block", block)
+        .withColumn("times", F.least(F.col("full") + once_more.cast("int"), F.lit(most)))
         .join(F.broadcast(deals), ["i", "block"], "left")
-        .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
-        .select(
-            *columns,
-            # a document that fills a gap may lie beyond the blocks dealt
-            F.coalesce(F.get("homes", F.col("pass")), F.pmod(at, F.lit(shards)).cast("int")).alias("mix_shard"),
-            F.xxhash64("at", "pass").alias("mix_order"),
-        )
+        .withColumn("turns", F.slice(F.array(*map(F.lit, range(most))), F.lit(1), F.col("times")))
+        .select("doc", "size", "source_size", "target", F.col("at").alias("order"), F.transform("turns", home).alias("homes"))
+    )
+
+
+def mix(docs: DataFrame, weights: Callable[[int], float], shards: int = 64, most: int = MOST, seed: int = 11) -> DataFrame:
+    """The mix that ``mix_plan`` describes: the columns of ``docs``, a row for each time a document is taken.
+
+    Rows have their shard in ``mix_shard`` and their place there in ``mix_order``; sort by both
+    to write the shuffled shards. Columns of ``docs`` with these names are replaced. An
+    empty table stays empty.
+    """
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("mix_shard", "mix_order")]
+    return (
+        mix_plan(docs, weights, shards, most, seed)
+        .select("doc", "order", F.posexplode("homes").alias("turn", "mix_shard"))
+        .select(*columns, "mix_shard", F.xxhash64("order", "turn").alias("mix_order"))
     )
-    return mixed, known.select("source", "source_size", "target")
 
 
 def word_count(text: Column) -> Column:

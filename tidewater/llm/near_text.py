@@ -234,5 +234,5 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     gone = near_copies(docs, shingle, percent).where("not kept").select(
         F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_text")
     )
-    same = (docs["doc_id"] == F.col("gone_id")) & (F.xxhash64(docs["text"]) == F.col("gone_text"))
+    same = (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_text"])
     return docs.join(gone, same, "left_anti")

@@ -137,6 +137,29 @@ def _neighbours(words: int, reach: int):
     return all_columns
 
 
+def _neighbour_matches(suffixes: DataFrame, order: list[str], words: int, reach: int) -> DataFrame:
+    """``(node, start, stop, other)``: matches between suffixes that lie next to each other in ``order``."""
+    compared = settled(
+        suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+        .select(F.spark_partition_id().alias("part"), *_SUFFIX)
+        .mapInPandas(
+            _neighbours(words, reach),
+            "seam int, part int, key long, right binary, left binary, node long, at long, start long, stop long, other long",
+        ),
+        "matches",
+    )
+    found = compared.where("seam = -1 and start is not null").select("node", "start", "stop", "other")
+    # few rows for each seam, however many suffixes there are
+    seams = (
+        compared.where("start is null and seam >= 0").select("seam", *_SUFFIX)
+        .groupBy("seam")
+        .applyInPandas(
+            lambda rows: _matches(rows.sort_values(order), words, reach), "node long, start long, stop long, other long"
+        )
+    )
+    return found.unionByName(seams)
+
+
 def repeated_passages(docs: DataFrame, words: int = 50, reach: int = REACH) -> DataFrame:
     """``(doc_id, start_word, n_words, first_doc_id)``: every stretch that another document has too.
 
@@ -146,8 +169,10 @@ def repeated_passages(docs: DataFrame, words: int = 50, reach: int = REACH) -> D
     are the ones to cut. Equal texts repeat as a whole. Documents without such a
     passage, texts that are missing or shorter, and rows without ``doc_id`` give no rows.
 
-    Every run of ``words`` words keeps at least one suffix. Equal texts are compared
-    once. Only suffixes that begin like one of another text are sorted. A suffix
+    Every run of ``words`` words keeps at least one suffix, which is compared with
+    ``reach`` others on either side, by what follows it and by what comes before. Of a passage
+    that very many share, words at its ends that few of them share may be left out. Equal
+    texts are compared once. Only suffixes that begin like one of another text are sorted. A suffix
     very many texts share is spread over partitions by the words around it.
     """
     source = docs.select("doc_id", "text").where("doc_id is not null")
@@ -174,26 +199,11 @@ def repeated_passages(docs: DataFrame, words: int = 50, reach: int = REACH) -> D
         .dropDuplicates(["node", "at"])
     )
     suffixes = settled(suffixes, "suffixes")
-    order = ["key", "right", "left", "node", "at"]
-    compared = settled(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        .select(F.spark_partition_id().alias("part"), *order)
-        .mapInPandas(
-            _neighbours(words, reach),
-            "seam int, part int, key long, right binary, left binary, node long, at long, start long, stop long, other long",
-        ),
-        "matches",
-    )
-    found = compared.where("seam = -1 and start is not null").select("node", "start", "stop", "other")
-    # few rows for each seam, however many suffixes there are
-    seams = (
-        compared.where("start is null and seam >= 0").select("seam", *order)
-        .groupBy("seam")
-        .applyInPandas(
-            lambda rows: _matches(rows.sort_values(order), words, reach), "node long, start long, stop long, other long"
-        )
+    # neighbours by what follows, then by what comes before: either may be what only two texts share
+    found = _neighbour_matches(suffixes, ["key", "right", "left", "node", "at"], words, reach).unionByName(
+        _neighbour_matches(suffixes, ["key", "left", "right", "node", "at"], words, reach)
     )
-    spans = found.unionByName(seams).join(nodes.select(F.col("node").alias("other"), F.col("first_doc").alias("other_doc")), "other")
+    spans = found.join(nodes.select(F.col("node").alias("other"), F.col("first_doc").alias("other_doc")), "other")
     by_start = Window.partitionBy("node").orderBy("start", "stop")
     islands = (
         spans.groupBy("node", "start", "stop").agg(F.min("other_doc").alias("other_doc"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.exact_text import exact_copies
-from tidewater.llm.mixing import mix, word_count
+from tidewater.llm.mixing import mix_plan
 from tidewater.llm.near_text import near_copies
 from tidewater.llm.near_vectors import near_vectors
 from tidewater.llm.page_text import page_texts
@@ -88,14 +88,9 @@ def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
-    docs = _table(spark, base_dir, "documents").select(
-        "doc_id", "source", "text", F.monotonically_increasing_id().alias("row")
-    )
-    mixed, aims = mix(docs, source_weight)
-    times = mixed.groupBy("row").agg(F.count("*").alias("times"))
-    sized = docs.select("doc_id", "source", "row", word_count(F.col("text")).alias("size")).join(times, "row", "left")
-    return sized.join(F.broadcast(aims.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"), "source"
+    plan = mix_plan(_table(spark, base_dir, "documents").select("doc_id", "source", "text"), source_weight)
+    return plan.select(
+        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.size("homes")).alias("taken"), "doc.source"
     )
 
 

@@ -56,7 +56,7 @@ class Segmenter:
         return arcs
 
     def search(self, part: str) -> list[Choice]:
-        """The ``best`` segmentations of ``part``, best first; equal scores by ids."""
+        """The ``best`` segmentations of ``part``, best first."""
         arcs = self._arcs(part)
         ahead = [0.0] + [-np.inf] * len(part)
         for end in range(1, len(part) + 1):
@@ -69,14 +69,22 @@ class Segmenter:
                 ids, end = piece + ids, start
             return [(ahead[-1], ids)]
         found: list[Choice] = []
-        agenda = [(-ahead[-1], (), len(part), 0.0)]
+        # pieces taken so far are chained from the newest, the first in the text, to the oldest
+        agenda, count = [(-ahead[-1], len(part), 0, 0.0, None)], 0
         while agenda and len(found) < self.best:
-            total, ids, end, behind = heapq.heappop(agenda)
+            total, end, _, behind, chain = heapq.heappop(agenda)
             if not end:
-                found.append((-total, ids))
+                ids = []
+                while chain:
+                    piece, chain = chain
+                    ids += piece
+                found.append((-total, tuple(ids)))
                 continue
             for start, piece, score in arcs[end]:
-                heapq.heappush(agenda, (-(ahead[start] + score + behind), piece + ids, start, behind + score))
+                count += 1
+                # equal sums must compare as equal, or very many orders of the same pieces are tried
+                reached = round(ahead[start] + score + behind, 6)
+                heapq.heappush(agenda, (-reached, start, count, behind + score, (piece, chain)))
         return found
 
     def __call__(self, text: str | None) -> list[Choice]:

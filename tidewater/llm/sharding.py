@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.graph import settled
 from tidewater.operators.duplicates import number_within_groups
 
 # Candidate keys per open cut and pass.
@@ -75,10 +76,12 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column, group: Column, to
     rows = docs.select(F.struct(*kept).alias("doc"), F.xxhash64(group).alias("key"), size.cast("long").alias("size"))
     own = F.xxhash64("key", "doc")
     rows = rows.withColumn("own", own)
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    # what is counted again and again is written once, without the documents
+    sizes = settled(rows.select("key", "own", "size"), "sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     room = total / shards
     large = (
-        rows.groupBy("key").agg(F.sum("size").alias("n")).where(F.col("n") > max(1, tolerance * room)).orderBy(F.desc("n"), "key").collect()
+        sizes.groupBy("key").agg(F.sum("size").alias("n")).where(F.col("n") > max(1, tolerance * room)).orderBy(F.desc("n"), "key").collect()
     )
     taken, placed = [0] * shards, []
     for r in large:
@@ -87,13 +90,13 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column, group: Column, to
         placed.append((r.key, least if fits else -1))
         taken[least] += r.n * fits
     known = docs.sparkSession.createDataFrame(placed, "key long, home int")
-    rows = rows.join(F.broadcast(known), "key", "left").withColumn(
+    placing = lambda table: table.join(F.broadcast(known), "key", "left").withColumn(
         "key", F.when(F.col("home") == -1, F.col("own")).otherwise(F.col("key"))
     )
     loose = F.col("home").isNull() | (F.col("home") == -1)
     wanted = np.cumsum([room - t for t in taken])[:-1]
-    cuts = find_cuts(rows.where(loose).select("key", "size"), [round(w) for w in wanted], int(tolerance * room))
+    cuts = find_cuts(placing(sizes).where(loose).select("key", "size"), [round(w) for w in wanted], int(tolerance * room))
     by_key = sum((F.when(F.col("key") >= c, 1).otherwise(0) for c in cuts), F.lit(0))
-    sharded = rows.withColumn("shard", F.when(loose, by_key).otherwise(F.col("home")).cast("int"))
+    sharded = placing(rows).withColumn("shard", F.when(loose, by_key).otherwise(F.col("home")).cast("int"))
     numbered = number_within_groups(sharded.select("shard", "key", "own", "doc"), ["shard"], ["key", "own"], "slot")
     return numbered.select("doc.*", "shard", (F.col("slot") - 1).alias("slot"))

@@ -72,6 +72,7 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -95,12 +96,17 @@ class WordEncoder:
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.known) > WORDS_HELD:
             self._forget()
-        split = [(t or "").encode("utf-8", "replace").translate(_LOWER).split() for t in texts]
+        split = [self._words((t or "").encode("utf-8", "replace")) for t in texts]
         places = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
         if new := list(islice(self.known, len(self.size), None)):
             self._learn([w.decode() for w in new])
         return [self._ids(at) for at in places]
 
+    def _words(self, text: bytes) -> list[bytes]:
+        lower = text.translate(_LOWER)
+        # the library tells special tokens by case
+        return (text if any(s in lower for s in self.special) else lower).split()
+
     def _ids(self, at: np.ndarray) -> np.ndarray:
         size = self.size[at]
         ends = np.cumsum(size)
