@@ -65,22 +65,18 @@ def _judged(docs: DataFrame, key_digits: int) -> DataFrame:
     ).withColumn("key", F.substring("text_sha256", 1, key_digits)).write.parquet(f"{root}/contents")
     remember(spark, f"{root}/contents", f"{root}/state", f"{root}/log")
 
-    groups = (
+    # written, so that the join with it may split the copies of one text over many tasks
+    groups = settled(
         spark.read.schema(f"key string, size long, keeper {KEEPER}").parquet(f"{root}/log")
         .groupBy("key")
-        .agg(F.max("size").alias("size"), F.max_by("keeper", "size").alias("keeper"))
+        .agg(F.max("size").alias("size"), F.max_by("keeper", "size").alias("keeper")),
+        "groups",
     )
     contents = spark.read.parquet(f"{root}/contents").withColumn("place", F.expr(PLACE))
 
-    # full bytes on every hit: each later text against the one kept
-    shared = contents.join(groups.where("size > 1").select("key", "keeper"), "key").select(
-        "key", plain_spaces(F.col("doc.text")).alias("plain"), (F.col("place") == F.col("keeper.place")).alias("first")
-    )
-    keepers = shared.where("first").select("key", F.col("plain").alias("kept_text"))
-    # written before it is grouped, so that the join may split the copies of one text over many tasks
-    clashes = settled(
-        shared.where("not first").join(keepers, "key").where("plain != kept_text").select("key"), "clashes"
-    ).distinct()
+    # Full bytes on every hit: texts of a key are compared where they meet, first within the tasks that read them.
+    plain = contents.select("key", plain_spaces(F.col("doc.text")).alias("plain")).distinct()
+    clashes = settled(plain.groupBy("key").count().where("count > 1").select("key"), "clashes")
     found = contents.join(groups, "key")
     if clashes.isEmpty():
         return found
