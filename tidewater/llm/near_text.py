@@ -81,19 +81,24 @@ def _verified(shingle: int, percent: int):
 
 
 def _postings(nodes: DataFrame, k: int, percent: int) -> DataFrame:
-    """``(value, node, n)``: the sketch values by which a document is looked up.
+    """``(value, node, n, weight, left, brief)``: the sketch values by which a document is looked up.
 
     Two similar documents share at least ``m`` of their ``s`` sketch values, so
     in any common order their first ``s - m + 1`` values meet. Rare values come
     first in that order: a line or passage that very many documents hold
     then brings only those together that consist of little else.
-    Values held by one document count but are not kept.
+    Values held by one document count but are not kept. ``weight`` says how much of
+    a document others have too: of a text and its changed copies, the text has most.
+
+    The first value that a document shares with a partner leaves at most ``left`` values to
+    share, itself included. If the partner has as many shingles or more, that value comes
+    earlier still; ``brief`` marks those early enough.
     """
     least = least_shared(k, percent / 100)
     whole = int(k * percent / 100)
     size = F.least("n", F.lit(k))
     # up to `whole` shingles, both partners' sketches are their whole sets
-    needed = F.when(F.col("n") <= whole, F.ceil(F.col("n") * percent / 100)).otherwise(F.lit(least))
+    needed = F.least(F.ceil(F.col("n") * percent / 100), F.when(F.col("n") > whole, F.lit(least)))
     values = nodes.select("node", "n", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     ranked = (
@@ -101,9 +106,18 @@ def _postings(nodes: DataFrame, k: int, percent: int) -> DataFrame:
         .groupBy("node", "n")
         .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("found"))
     )
-    room = (size - needed + 1) - (size - F.size("found"))
-    return ranked.where(room > 0).select("node", "n", F.explode(F.slice("found", F.lit(1), room.cast("int"))).alias("f")).select(
-        F.col("f.value").alias("value"), "node", "n"
+    alone = size - F.size("found")
+    room = size - needed + 1 - alone
+    weight = F.aggregate("found", F.lit(0.0), lambda total, f: total + f["df"]) / size
+    left = F.when(F.col("n") <= whole, F.col("n") - F.col("alone") - F.col("pos")).otherwise(F.col("n"))
+    return (
+        ranked.where(room > 0)
+        .select(
+            "node", "n", weight.alias("weight"), alone.alias("alone"),
+            F.posexplode(F.slice("found", F.lit(1), room.cast("int"))).alias("pos", "f"),
+        )
+        .select(F.col("f.value").alias("value"), "node", "n", "weight", left.alias("left"))
+        .withColumn("brief", (100 + percent) * F.col("left") >= 2 * percent * F.col("n"))
     )
 
 
@@ -169,8 +183,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
     # what no other suspect holds rules most of them out once more of it is seen
     lists = settled(_postings(texts, FINE * k, percent), "postings")
 
-    order = F.xxhash64("node")
-    leaders = lists.groupBy("value").agg(F.min(F.struct(order.alias("h"), "node")).alias("lead"))
+    leaders = lists.groupBy("value").agg(F.max(F.struct("weight", F.xxhash64("node").alias("h"), "node")).alias("lead"))
     stars = (
         lists.join(leaders, "value")
         .select(F.col("node").alias("a"), F.col("lead.node").alias("b"))
@@ -182,7 +195,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
 
     roots = components(links)
     member = settled(
-        lists.join(roots, "node", "left").select("value", "node", "n", F.coalesce("component", "node").alias("root")),
+        lists.drop("weight").join(roots, "node", "left").withColumn("root", F.coalesce("component", "node")).drop("component"),
         "members",
     )
     home = (
@@ -193,19 +206,17 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
         .where("roots > 1")
         .select("value", F.col("top.root").alias("home"))
     )
-    open_lists = member.join(home, "value")
-    outside = open_lists.where("root != home").select(
-        "value", F.col("node").alias("a"), F.col("n").alias("na"), F.col("root").alias("ra")
-    )
-    inside = open_lists.select(
-        "value", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"),
-        (F.col("root") == F.col("home")).alias("home_b"),
-    )
+    open_lists = settled(member.join(home, "value").withColumn("outside", F.col("root") != F.col("home")), "open")
+    # the partner with fewer shingles finds the other; two members of the largest component need not meet
+    one = open_lists.where("brief").drop("brief", "home")
+    other = open_lists.select("value", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "left", "root", "outside")])
+    close = (F.col("root") != F.col("root_b")) & (100 * F.col("n") >= percent * F.col("n_b"))
+    close &= (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("node") < F.col("node_b")))
+    close &= (100 + percent) * F.least("left", "left_b") >= percent * (F.col("n") + F.col("n_b"))
     rest = (
-        outside.join(inside, "value")
-        .where("ra != rb and (home_b or a < b)")
-        .where((100 * F.least("na", "nb")) >= (percent * F.greatest("na", "nb")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        one.where("outside").join(other, "value").where(close)
+        .unionByName(one.where("not outside").join(other.where("outside_b"), "value").where(close))
+        .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         .distinct()
     )
     more = _links(rest, nodes, texts, shingle, k, percent)
