@@ -13,7 +13,7 @@ from math import ceil, comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.graph import components, settled
@@ -109,7 +109,7 @@ def _postings(nodes: DataFrame, k: int, percent: int) -> DataFrame:
     alone = size - F.size("found")
     room = size - needed + 1 - alone
     weight = F.aggregate("found", F.lit(0.0), lambda total, f: total + f["df"]) / size
-    left = F.when(F.col("n") <= whole, F.col("n") - F.col("alone") - F.col("pos")).otherwise(F.col("n"))
+    left = F.least("n", F.lit(k)) - F.col("alone") - F.col("pos")
     return (
         ranked.where(room > 0)
         .select(
@@ -117,10 +117,22 @@ def _postings(nodes: DataFrame, k: int, percent: int) -> DataFrame:
             F.posexplode(F.slice("found", F.lit(1), room.cast("int"))).alias("pos", "f"),
         )
         .select(F.col("f.value").alias("value"), "node", "n", "weight", left.alias("left"))
-        .withColumn("brief", (100 + percent) * F.col("left") >= 2 * percent * F.col("n"))
+        .withColumn("brief", (F.col("n") > whole) | ((100 + percent) * F.col("left") >= 2 * percent * F.col("n")))
     )
 
 
+def _shared_at_least(n: Column, larger: Column, k: int, percent: int) -> Column:
+    """Fewest sketch values that similar sets of these sizes have in common, ``n`` being the smaller size.
+
+    Up to ``k`` shingles the sketches are the sets. Beyond, each of the larger set's ``k`` values is
+    in the other with a chance that grows as the sizes come closer.
+    """
+    share = percent / (100 + percent)
+    by_ratio = [F.lit(least_shared(k, min(1.0, share * (1 + r / 100)))) for r in range(101)]
+    ratio = F.floor(100 * n / larger).cast("int")
+    return F.when(larger <= k, F.ceil(share * (n + larger) - 1e-6)).otherwise(F.element_at(F.array(*by_ratio), ratio + 1))
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, k: int, percent: int) -> DataFrame:
     """Candidate pairs that are similar: estimated on the sketch of the union, then counted on whole texts."""
     side = lambda s: nodes.select(F.col("node").alias(s), F.col("sketch").alias(f"s{s}"))
@@ -212,7 +224,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
     other = open_lists.select("value", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "left", "root", "outside")])
     close = (F.col("root") != F.col("root_b")) & (100 * F.col("n") >= percent * F.col("n_b"))
     close &= (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("node") < F.col("node_b")))
-    close &= (100 + percent) * F.least("left", "left_b") >= percent * (F.col("n") + F.col("n_b"))
+    close &= F.least("left", "left_b") >= _shared_at_least(F.col("n"), F.col("n_b"), FINE * k, percent)
     rest = (
         one.where("outside").join(other, "value").where(close)
         .unionByName(one.where("not outside").join(other.where("outside_b"), "value").where(close))
