@@ -1,110 +1 @@
 """DataFrame -> DataFrame operators. Column names are parameters with the usual defaults."""
-
-from tidewater.operators.cleaning import (
-    fill_from_peers,
-    peer_candidates,
-    recode_values,
-    split_owner_address,
-    split_property_address,
-    standardize_date,
-    unreadable_dates,
-    value_counts,
-)
-from tidewater.operators.duplicates import (
-    count_duplicates,
-    delete_duplicates,
-    list_duplicates,
-    number_duplicates,
-    number_within_groups,
-)
-from tidewater.operators.history import with_previous
-from tidewater.operators.relational import (
-    add_columns,
-    alter_column_type,
-    attach_measures,
-    drop_columns,
-    filter_equals,
-    filter_like,
-    join_series,
-    leaf_rows,
-    missing_rows,
-    pair_join,
-    project_columns,
-    scan_table,
-    sort_rows,
-    update_columns,
-)
-from tidewater.operators.series import (
-    cumulative_by_date,
-    current_versions,
-    daily_by_date,
-    daily_share,
-    final_coverage,
-    grand_totals,
-    latest_per_entity,
-    latest_totals,
-    outcome_rate,
-    peak_by_entity,
-    peak_by_parent,
-    peak_from_text,
-    peak_rate,
-    per_capita_rate,
-    reconcile_totals,
-    reported_by,
-    running_coverage,
-    running_total,
-    sums_with_rate,
-)
-from tidewater.operators.versions import keep_greatest, keep_least
-
-__all__ = [
-    "add_columns",
-    "alter_column_type",
-    "attach_measures",
-    "count_duplicates",
-    "cumulative_by_date",
-    "current_versions",
-    "daily_by_date",
-    "daily_share",
-    "delete_duplicates",
-    "drop_columns",
-    "fill_from_peers",
-    "filter_equals",
-    "filter_like",
-    "final_coverage",
-    "grand_totals",
-    "join_series",
-    "keep_greatest",
-    "keep_least",
-    "latest_per_entity",
-    "latest_totals",
-    "leaf_rows",
-    "list_duplicates",
-    "missing_rows",
-    "pair_join",
-    "number_duplicates",
-    "number_within_groups",
-    "outcome_rate",
-    "peak_by_entity",
-    "peak_by_parent",
-    "peak_from_text",
-    "peak_rate",
-    "peer_candidates",
-    "per_capita_rate",
-    "project_columns",
-    "recode_values",
-    "reconcile_totals",
-    "reported_by",
-    "running_coverage",
-    "running_total",
-    "scan_table",
-    "sort_rows",
-    "split_owner_address",
-    "split_property_address",
-    "standardize_date",
-    "sums_with_rate",
-    "unreadable_dates",
-    "update_columns",
-    "value_counts",
-    "with_previous",
-]

@@ -36,9 +36,12 @@ def missing_rows(df: DataFrame, col: str) -> DataFrame:
 def filter_like(df: DataFrame, col: str, fragment: str, ignore_case: bool = True) -> DataFrame:
     """Rows whose ``col`` contains ``fragment``, by default in any letter case.
 
-    With ``ignore_case=False`` the predicate is a plain substring match that
-    Parquet can evaluate during the scan.
+    A ``fragment`` with ``%`` (any text) or ``_`` (any character) is a pattern for the
+    whole value. With ``ignore_case=False`` a plain substring match can be evaluated
+    by Parquet during the scan.
     """
+    if "%" in fragment or "_" in fragment:
+        return df.where(F.col(col).ilike(fragment) if ignore_case else F.col(col).like(fragment))
     if ignore_case:
         return df.where(F.lower(F.col(col)).contains(fragment.lower()))
     return df.where(F.col(col).contains(fragment))
@@ -53,7 +56,7 @@ def filter_equals(df: DataFrame, col: str, value: str, ignore_case: bool = True)
 
 # Target number of matching pairs produced by one cell of a split key.
 CELL_PAIRS = 4_000_000
-# Most keys split at once; the table of split keys is broadcast, so this bounds its size.
+# No more keys than this are split, as cells grow with the total; it bounds the broadcast table of split keys.
 MAX_SPLIT_KEYS = 10_000
 
 _CELL = "_cell"
@@ -81,12 +84,13 @@ def pair_join(
     meets in exactly one cell. The grid shape keeps cells near square, which
     keeps the copies few (a row is never copied more often than it has
     partners). A key heavy on one side only is split as well, so its rows are
-    not all read by one task. Only the ``max_split_keys`` keys with the most
-    work are split, which bounds the broadcast grid table; the rest join as
-    usual, where adaptive execution may still split them.
+    not all read by one task. A cell takes at least the ``max_split_keys``-th part of
+    all work, so no more keys than that can exceed it: the broadcast grid table stays
+    small and still holds every key above the budget.
 
-    The slice of a row is a hash of its input partition and its values, so a
-    retried task puts every row in the same slice again. A caller that already
+    The slice of a row follows from its place in its input partition, so equal rows
+    take different slices. A side with many rows per key should come from a scan, whose
+    order a retried task finds again; one with a row per key has a single slice. A caller that already
     holds the rows per key of both sides passes them as ``counts`` (``keys``,
     ``_left_rows``, ``_right_rows``) so neither side is counted again.
     """
@@ -99,26 +103,25 @@ def pair_join(
     rn = F.coalesce(F.col("_right_rows"), F.lit(0)).cast("double")
     # work of a key: its pairs, or its rows where one side is (nearly) empty
     work = F.greatest(ln * rn, ln, rn)
-    cells = F.ceil(work / F.lit(float(cell_pairs))).cast("double")
+    counts = counts.withColumn("_work", work)
+    budget = F.greatest(F.lit(float(cell_pairs)), counts.agg(F.sum("_work") / max_split_keys).scalar())
+    cells = F.ceil(F.col("_work") / budget).cast("double")
     gr = F.least(F.greatest(rn, F.lit(1.0)), cells, F.ceil(F.sqrt(cells * rn / F.greatest(ln, F.lit(1.0)))))
     gr = F.greatest(gr, F.lit(1.0))
     gl = F.least(F.greatest(ln, F.lit(1.0)), F.ceil(cells / gr))
     grid = (
         counts.select(
             *keys,
-            work.alias("_work"),
             cells.alias("_cells"),
             gl.cast("long").alias(_LEFT_SLICES),
             gr.cast("long").alias(_RIGHT_SLICES),
         )
         .where(reduce(operator.and_, [F.col(k).isNotNull() for k in keys], F.col("_cells") > 1))
-        .orderBy(F.desc("_work"))
-        .limit(max_split_keys)
         .select(*keys, _LEFT_SLICES, _RIGHT_SLICES)
     )
 
     def slices(df: DataFrame) -> DataFrame:
-        salted = df.withColumn("_hash", F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]))
+        salted = df.withColumn("_hash", F.xxhash64(F.monotonically_increasing_id()))
         return (
             salted.join(F.broadcast(grid), keys, "left")
             .withColumn(_LEFT_SLICES, F.coalesce(F.col(_LEFT_SLICES), F.lit(1).cast("long")))
@@ -139,6 +142,11 @@ def pair_join(
     return left_cells.join(right_cells, [*keys, _CELL], "inner").drop(_CELL)
 
 
+def sort_spread(df: DataFrame, *cols: str | Column) -> DataFrame:
+    """``df`` in the order of ``cols``; rows that tie, however many, are spread over tasks."""
+    return df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*cols, "_tie").drop("_tie")
+
+
 def join_series(
     left: DataFrame, right: DataFrame, keys: Sequence[str] = ("location", "date")
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def current_case_table(spark: SparkSession, root: str) -> SnapshotTable:
         spark,
         root,
         lambda df: ser.current_versions(df, ["location", "date"], ["reported_at"]),
-        sp.CASE_COLUMNS,
+        sp.CASE_VERSION_COLUMNS,
         partition=month_of("date"),
     )
 
@@ -116,7 +116,7 @@ def staged_vaccination_coverage(
     )
     recreate_table(spark, table, STAGE_COLUMNS_DDL, location or fresh_dir(spark, table))
     insert_select(staged, table)
-    return staged_coverage(spark, table).orderBy("location", "date")
+    return rel.sort_spread(staged_coverage(spark, table), "location", "date")
 
 
 def staged_coverage(
@@ -207,6 +207,7 @@ SERIES_OUTPUTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_death_rate_by_date": sp.daily_death_rate_by_date,
     "global_death_rate": sp.global_death_rate,
     "latest_row_per_location": sp.latest_row_per_location,
+    "latest_death_rate": sp.latest_death_rate,
     "death_rate_reconciliation": sp.death_rate_reconciliation,
     "death_rate_reconciliation_by_continent": sp.death_rate_reconciliation_by_continent,
     "case_dose_join": sp.case_dose_join,
@@ -261,7 +262,7 @@ def series_analytics_run(spark: SparkSession, base_dir: str, target: str | None
 
 
 CASE_SERIES_CURRENT_SQL = """
-SELECT location, continent, date, population, total_cases, new_cases, total_deaths, new_deaths, reported_at FROM (
+SELECT location, date, continent, population, total_cases, new_cases, total_deaths, new_deaths, reported_at FROM (
   SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) AS rn FROM case_daily)
 WHERE rn = 1
 """

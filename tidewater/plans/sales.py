@@ -63,7 +63,7 @@ SALES_MISSING_ADDRESS_SQL = "SELECT * FROM parcel_sale WHERE property_address IS
 
 def sales_by_parcel(spark: SparkSession, base_dir: str) -> DataFrame:
     """All sale records ordered by parcel, so repeat sales and duplicates sit together."""
-    return sales(spark, base_dir).orderBy(F.col("parcel_id").asc_nulls_first())
+    return sales(spark, base_dir).orderBy(F.col("parcel_id").asc_nulls_first(), "unique_id", "loaded_at")
 
 
 SALES_BY_PARCEL_SQL = "SELECT * FROM parcel_sale"
@@ -231,7 +231,7 @@ SELECT sold_as_vacant, COUNT(sold_as_vacant) AS value_count FROM parcel_sale GRO
 def vacancy_flag_recode(spark: SparkSession, base_dir: str) -> DataFrame:
     """The vacancy flag beside its recoded value (Y -> Yes, N -> No, others unchanged)."""
     df = sales(spark, base_dir).select("unique_id", "sold_as_vacant")
-    return cl.recode_values(df, out="sold_as_vacant_recoded").orderBy("sold_as_vacant")
+    return rel.sort_spread(cl.recode_values(df, out="sold_as_vacant_recoded"), "sold_as_vacant")
 
 
 _RECODE_SQL = """CASE WHEN lower(rtrim(sold_as_vacant, ' ')) = 'y' THEN 'Yes'

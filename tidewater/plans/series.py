@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.rates import percent
@@ -29,6 +29,8 @@ CASE_COLUMNS = [
     "new_deaths",
     "reported_at",
 ]
+# A version of the series leads with its key.
+CASE_VERSION_COLUMNS = ["location", "date", *[c for c in CASE_COLUMNS if c not in ("location", "date")]]
 VACCINE_COLUMNS = ["location", "date", "new_vaccinations", "total_vaccinations", "reported_at"]
 # Past moment at which "as of" views of the series are taken by default (UTC).
 DEFAULT_CUTOFF = datetime(2021, 6, 30, 0, 0, 0, tzinfo=timezone.utc)
@@ -332,11 +334,11 @@ WHERE rn = 1
 
 def case_series_as_of(spark: SparkSession, base_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The case series as known at ``cutoff``: newest version reported by then, per key."""
-    return ser.current_versions(ser.reported_by(cases(spark, base_dir), cutoff)).select(*CASE_COLUMNS)
+    return ser.current_versions(ser.reported_by(cases(spark, base_dir), cutoff)).select(*CASE_VERSION_COLUMNS)
 
 
 CASE_SERIES_AS_OF_SQL = """
-SELECT location, continent, date, population, total_cases, new_cases, total_deaths, new_deaths, reported_at FROM (
+SELECT location, date, continent, population, total_cases, new_cases, total_deaths, new_deaths, reported_at FROM (
   SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) AS rn
   FROM case_daily WHERE reported_at <= TIMESTAMPTZ '2021-06-30 00:00:00+00')
 WHERE rn = 1
@@ -480,7 +482,7 @@ def _leaf_doses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def leaf_population_doses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population and the day's new vaccinations for each matched location row."""
-    return _leaf_doses(spark, base_dir).orderBy("location", "date")
+    return rel.sort_spread(_leaf_doses(spark, base_dir), "location", "date")
 
 
 _LEAF_DOSES_SQL = """
@@ -498,7 +500,7 @@ def running_vaccinations_unordered(spark: SparkSession, base_dir: str) -> DataFr
 
 def running_vaccinations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matched location rows with the running vaccination total, by location and date."""
-    return running_vaccinations_unordered(spark, base_dir).orderBy("location", "date")
+    return rel.sort_spread(running_vaccinations_unordered(spark, base_dir), "location", "date")
 
 
 RUNNING_VACCINATIONS_SQL = f"""
@@ -525,7 +527,7 @@ FROM ({RUNNING_VACCINATIONS_SQL})
 
 def daily_vaccination_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each coverage row with that day's own vaccinations as a percentage of population."""
-    return ser.daily_share(running_vaccinations_unordered(spark, base_dir)).orderBy("location", "date")
+    return rel.sort_spread(ser.daily_share(running_vaccinations_unordered(spark, base_dir)), "location", "date")
 
 
 DAILY_VACCINATION_SHARE_SQL = f"""
@@ -631,10 +633,11 @@ def continent_running_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per continent and day: running vaccination coverage built from its locations, beside the published summary row.
 
     Runs on the current versions of both series. The leaf side sums, per
-    (continent, date), the population of the continent's locations present in
-    the case series that day and their new vaccinations (a location without a
-    vaccination row that day adds none). Its running total over dates equals the
-    sum of every location's own running total. The published side is the summary
+    (continent, date), the last known population of the continent's locations
+    that the case series has shown so far and the day's new vaccinations (a
+    location without a vaccination row that day adds none, but its people still
+    count). Its running total over dates equals the sum of every location's own
+    running total. The published side is the summary
     row named after the continent with its own running total. Both sides are
     reduced to one row per continent and day by partially aggregated group-bys
     before any window runs, so the windows sort only (continents x days) rows no
@@ -644,17 +647,20 @@ def continent_running_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     current = current_cases(spark, base_dir)
     doses = current_vaccines(spark, base_dir).select("location", "date", "new_vaccinations")
     leaf = rel.leaf_rows(current).select("continent", "location", "date", "population")
+    by_date = Window.partitionBy("location").orderBy("date")
+    known = F.last("population", ignorenulls=True).over(by_date)
     leaf_days = (
-        leaf.join(doses, ["location", "date"], "left")
+        leaf.withColumn("known", known)
+        .withColumn("joined", F.col("known") - F.coalesce(F.lag("known").over(by_date), F.lit(0)))
+        .join(doses, ["location", "date"], "left")
         .groupBy("continent", "date")
         .agg(
-            F.sum("population").cast("long").alias("leaf_population"),
+            F.sum("joined").cast("long").alias("joined"),
             F.sum("new_vaccinations").cast("long").alias("leaf_new_vaccinations"),
         )
     )
-    leaf_days = ser.running_total(
-        leaf_days, "continent", "date", "leaf_new_vaccinations", "leaf_running_vaccinations", one_row_per_date=True
-    )
+    for change, total in (("joined", "leaf_population"), ("leaf_new_vaccinations", "leaf_running_vaccinations")):
+        leaf_days = ser.running_total(leaf_days, "continent", "date", change, total, one_row_per_date=True)
     continents = leaf.select(F.col("continent").alias("location")).distinct()
     published = (
         current.where(F.col("continent").isNull())
@@ -690,14 +696,18 @@ CONTINENT_RUNNING_COVERAGE_SQL = f"""
 WITH cur AS ({_CURRENT_CASES_SQL}),
 doses AS (SELECT location, date, new_vaccinations FROM ({_CURRENT_VACCINES_SQL})),
 leaf AS (
-  SELECT c.continent, c.date, CAST(SUM(c.population) AS BIGINT) AS leaf_population,
-         CAST(SUM(d.new_vaccinations) AS BIGINT) AS leaf_new_vaccinations
+  SELECT c.continent, c.date, CAST(SUM(d.new_vaccinations) AS BIGINT) AS leaf_new_vaccinations
   FROM cur c LEFT JOIN doses d ON c.location = d.location AND c.date = d.date
   WHERE c.continent IS NOT NULL GROUP BY c.continent, c.date),
+newest AS (
+  SELECT l.continent, l.date, c.population, row_number() OVER (
+      PARTITION BY l.continent, l.date, c.location ORDER BY c.date DESC) AS rn
+  FROM leaf l JOIN cur c ON c.continent = l.continent AND c.date <= l.date AND c.population IS NOT NULL),
+people AS (SELECT continent, date, CAST(SUM(population) AS BIGINT) AS leaf_population FROM newest WHERE rn = 1 GROUP BY ALL),
 leaf_run AS (
-  SELECT *, CAST(SUM(leaf_new_vaccinations) OVER (PARTITION BY continent ORDER BY date) AS BIGINT)
+  SELECT l.*, p.leaf_population, CAST(SUM(leaf_new_vaccinations) OVER (PARTITION BY l.continent ORDER BY l.date) AS BIGINT)
       AS leaf_running_vaccinations
-  FROM leaf),
+  FROM leaf l LEFT JOIN people p ON l.continent = p.continent AND l.date = p.date),
 pub AS (
   SELECT c.location AS continent, c.date, c.population AS published_population,
          d.new_vaccinations AS published_new_vaccinations,
