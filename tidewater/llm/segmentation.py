@@ -11,6 +11,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,8 @@ class Segmenter:
         ids = [i for i in range(count) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i))]
         self.names = self.model.id_to_piece(list(range(count)))
         self.bytes = {int(self.names[i][3:5], 16): i for i in ids if self.model.is_byte(i)}
-        self.byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.spelling = [byte_of.get(i) or name.encode() for i, name in enumerate(self.names)]
         self.pieces = {self.names[i]: (i, self.model.get_score(i)) for i in ids if not self.model.is_byte(i)}
         self.longest = max(map(len, self.pieces), default=1)
         # scores of about minus a billion mark pieces that are only there to be spelled with
@@ -45,10 +47,12 @@ class Segmenter:
     def _arcs(self, part: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
         """For every position, the pieces that end there: ``(start, ids, score)``."""
         arcs: list[list] = [[] for _ in range(len(part) + 1)]
+        known = self.pieces
         for end in range(1, len(part) + 1):
             for start in range(max(0, end - self.longest), end):
-                if found := self.pieces.get(part[start:end]):
-                    arcs[end].append((start, (found[0],), found[1]))
+                if (piece := part[start:end]) in known:
+                    number, score = known[piece]
+                    arcs[end].append((start, (number,), score))
             sign = part[end - 1]
             if sign not in self.pieces:
                 spelled = tuple(self.bytes.get(b, self.model.unk_id()) for b in sign.encode("utf-8", "replace"))
@@ -100,13 +104,15 @@ class Segmenter:
                 if len(part) < 100:
                     held[part] = found
             choices.append(found)
-        first = [i for c in choices for i in c[0][1]]
-        total = sum(c[0][0] for c in choices)
+        lists = [c[0][1] for c in choices]
+        first = list(chain.from_iterable(lists))
+        total = sum([c[0][0] for c in choices])
         out = [(total, tuple(first))]
         if self.best == 1 or not choices:
             return out
         # the next best texts differ from the best in the parts where a change costs least
         cheap = heapq.nsmallest(self.best - 1, ((c[0][0] - c[1][0], i) for i, c in enumerate(choices) if len(c) > 1))
+        begins = list(accumulate(map(len, lists), initial=0))
         agenda, seen = [(0.0, (0,) * len(cheap))], set()
         while agenda and len(out) < self.best:
             cost, pick = heapq.heappop(agenda)
@@ -114,8 +120,10 @@ class Segmenter:
                 continue
             seen.add(pick)
             if any(pick):
-                changed = {i: p for (_, i), p in zip(cheap, pick, strict=True)}
-                out.append((total - cost, tuple(x for i, c in enumerate(choices) for x in c[changed.get(i, 0)][1])))
+                other = first.copy()
+                for i, p in sorted(((i, p) for (_, i), p in zip(cheap, pick, strict=True) if p), reverse=True):
+                    other[begins[i] : begins[i + 1]] = choices[i][p][1]
+                out.append((total - cost, tuple(other)))
             for k, (_, i) in enumerate(cheap):
                 if pick[k] + 1 < len(choices[i]):
                     step = choices[i][pick[k]][0] - choices[i][pick[k] + 1][0]
@@ -124,8 +132,7 @@ class Segmenter:
 
     def decode(self, ids: Iterator[int]) -> str:
         """Text of any segmentation: pieces in a row, spelled bytes as UTF-8, without the blank put in front."""
-        names, spelled = self.names, self.byte_of
-        text = b"".join(spelled[i] if i in spelled else names[i].encode() for i in ids).decode("utf-8", "replace")
+        text = b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")
         text = text.replace(BLANK, " ")
         return text[1:] if text[:1] == " " else text
 
