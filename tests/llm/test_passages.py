@@ -49,6 +49,21 @@ def test_a_passage_that_very_many_share(spark):
     assert len(rows) == len(texts) and all(set(range(30, 90)) <= found[i] <= right[i] for i in texts)
 
 
+def test_all_who_share_a_passage_name_the_same_first_document(spark):
+    shared = prose(5, 60)
+    texts = {i: f"{prose(100 + i, 30)} {shared} {prose(600 + i, 30)}" for i in range(300)}
+    rows = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows} == set(texts) and {r.first_doc_id for r in rows} == {0}
+
+
+def test_a_passage_many_times_in_one_text_and_once_in_another(spark):
+    shared = prose(5, 60)
+    texts = {1: " ".join(f"{prose(100 + i, 30)} {shared}" for i in range(100)), 2: f"{prose(7, 30)} {shared} {prose(8, 30)}"}
+    rows = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    found = {i: {w for r in rows if r.doc_id == i for w in range(r.start_word, r.start_word + r.n_words)} for i in texts}
+    assert found == repeated_words(texts, 50)
+
+
 def test_pairs_that_share_more_than_a_common_line(spark):
     line = prose(5, 14)
     texts = {i: f"{prose(100 + i, 45)} {line} {prose(900 + i, 45)}" for i in range(300)}

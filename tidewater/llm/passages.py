@@ -1,8 +1,8 @@
-"""Passages that repeat across documents, by a sparse suffix array.
+"""Passages that repeat across documents, by the runs of words that they are made of.
 
-A suffix is kept only where a hash of its first words is the least among its neighbours, so
-equal passages keep the same suffixes wherever they stand. The suffixes kept are
-sorted; each is compared with those next to it and the match is extended to both sides.
+A run is a fixed number of words. Each is known by its anchor, the words in it whose hash is
+the least, so equal runs have equal anchors wherever they stand. Only runs whose anchor other
+texts have too are looked at; those that really are in several texts make up the passages.
 """
 
 from __future__ import annotations
@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.graph import settled
-from tidewater.llm.words import gram_hashes, set_key, word_hashes
+from tidewater.llm.words import gram_hashes, joined_hashes, set_key, word_hashes
 
-# Words that choose and key a suffix.
+# Words that make an anchor.
 GRAM = 10
-# Suffixes on either side that each is compared with.
-REACH = 8
+# Runs handed over at a time.
+BATCH = 1 << 18
 
 
 def anchors(grams: np.ndarray, window: int) -> np.ndarray:
-    """Positions that are the least of some ``window`` neighbouring grams, the leftmost if equal."""
+    """For every ``window`` neighbouring grams, the position of the least, the leftmost if equal."""
     if len(grams) < window:
         return np.empty(0, np.int64)
     # least value and place by doubling the width looked at
@@ -34,15 +34,15 @@ def anchors(grams: np.ndarray, window: int) -> np.ndarray:
         a, b = least[:-step], least[step:]
         place = np.where(b < a, place[step:], place[:-step])
         least, width = np.minimum(a, b), width + step
-    return np.unique(place)
+    return place
 
 
-def _suffixes(words: int):
+def _marks(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             text = [word_hashes(t) for t in batch.pop("text")]
             grams = [gram_hashes(w, GRAM) for w in text]
-            at = [anchors(g, words - GRAM + 1) for g in grams]
+            at = [np.unique(anchors(g, words - GRAM + 1)) for g in grams]
             yield batch.assign(
                 n_words=[len(w) for w in text],
                 text_key=[set_key(w) for w in text],
@@ -52,132 +52,47 @@ def _suffixes(words: int):
     return run
 
 
-def _contexts(words: int):
-    """Suffixes whose key other texts have too, with the words around them."""
+def _runs(words: int):
+    """Runs of words whose anchor other texts have too."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for node, key, text, shared in zip(batch.node, batch.text_key, batch.text, batch.shared, strict=True):
-                hashes = word_hashes(text)
-                if set_key(hashes) != bytes(key):
+            parts, held = [], 0
+            for r in batch.itertuples():
+                hashes = word_hashes(r.text)
+                if set_key(hashes) != bytes(r.text_key):
                     continue  # another row of the same id
                 grams = gram_hashes(hashes, GRAM)
-                at = anchors(grams, words - GRAM + 1)
-                at = at[np.isin(grams[at].view(np.int64), shared)]
-                # outside the text lie words that nothing equals
-                edge = np.arange(words, dtype=np.uint32) * np.uint32(2654435761) + np.uint32(node * 40503 & 0xFFFFFFFF)
-                padded = np.concatenate((edge, (hashes >> np.uint64(32)).astype(np.uint32), edge[::-1] ^ np.uint32(0x5BD1E995)))
-                around = np.lib.stride_tricks.sliding_window_view(padded, 2 * words)[at] if len(at) else []
-                parts.append(
-                    pd.DataFrame(
-                        {
-                            "key": grams[at].view(np.int64),
-                            # big-endian bytes sort like the words they hold
-                            "right": [r[words:].astype(">u4").tobytes() for r in around],
-                            "left": [r[:words][::-1].astype(">u4").tobytes() for r in around],
-                            "node": node,
-                            "at": at,
-                        }
-                    )
-                )
+                keys = grams[anchors(grams, words - GRAM + 1)].view(np.int64)
+                at = np.flatnonzero(np.isin(keys, r.shared))
+                run = joined_hashes(grams, GRAM, words)[at].view(np.int64)
+                parts.append(pd.DataFrame({"key": keys[at], "run": run, "node": r.node, "first_doc": r.first_doc, "at": at}))
+                held += len(at)
+                if held >= BATCH:
+                    yield pd.concat(parts)
+                    parts, held = [], 0
             if parts:
                 yield pd.concat(parts)
 
     return run
 
 
-def _matches(rows: pd.DataFrame, words: int, reach: int) -> pd.DataFrame:
-    """Of sorted suffixes, the longest extension of each over its neighbours, if it has ``words`` words."""
-    right, left = (
-        np.frombuffer(b"".join(rows[c]), dtype=np.uint32).reshape(len(rows), words) for c in ("right", "left")
-    )
-    key, node, at = (rows[c].to_numpy() for c in ("key", "node", "at"))
-    found = []
-
-    def run_length(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        differs = x != y
-        return np.where(differs.any(axis=1), differs.argmax(axis=1), words)
-
-    for step in range(1, min(reach, len(rows) - 1) + 1):
-        i = np.flatnonzero((key[step:] == key[:-step]) & (node[step:] != node[:-step]))
-        j = i + step
-        after, before = run_length(right[i], right[j]), run_length(left[i], left[j])
-        long = after + before >= words
-        i, j, after, before = i[long], j[long], after[long], before[long]
-        for a, b in ((i, j), (j, i)):
-            found.append(pd.DataFrame({"node": node[a], "start": at[a] - before, "stop": at[a] + after, "other": node[b]}))
-    return pd.concat(found) if found else pd.DataFrame({"node": [], "start": [], "stop": [], "other": []}, dtype="int64")
-
-
-_SUFFIX = ["key", "right", "left", "node", "at"]
-
-
-def _neighbours(words: int, reach: int):
-    """Matches within a sorted partition, and its first and last suffixes for the seams between partitions."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, first = None, True
-        for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            found = _matches(rows, words, reach)
-            yield found.assign(part=-1, seam=-1).drop_duplicates()
-            if first:
-                yield batch[:reach].assign(seam=batch.part[:reach] - 1)
-            held, first = rows[-reach:], False
-        if held is not None:
-            yield held.assign(seam=held.part)
-
-    def all_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for out in run(batches):
-            yield out.reindex(columns=["seam", "part", *_SUFFIX, "start", "stop", "other"]).astype(
-                {c: "Int64" for c in ("key", "node", "at", "start", "stop", "other", "seam", "part")}
-            )
-
-    return all_columns
-
-
-def _neighbour_matches(suffixes: DataFrame, order: list[str], words: int, reach: int) -> DataFrame:
-    """``(node, start, stop, other)``: matches between suffixes that lie next to each other in ``order``."""
-    compared = settled(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        .select(F.spark_partition_id().alias("part"), *_SUFFIX)
-        .mapInPandas(
-            _neighbours(words, reach),
-            "seam int, part int, key long, right binary, left binary, node long, at long, start long, stop long, other long",
-        ),
-        "matches",
-    )
-    found = compared.where("seam = -1 and start is not null").select("node", "start", "stop", "other")
-    # few rows for each seam, however many suffixes there are
-    seams = (
-        compared.where("start is null and seam >= 0").select("seam", *_SUFFIX)
-        .groupBy("seam")
-        .applyInPandas(
-            lambda rows: _matches(rows.sort_values(order), words, reach), "node long, start long, stop long, other long"
-        )
-    )
-    return found.unionByName(seams)
-
-
-def repeated_passages(docs: DataFrame, words: int = 50, reach: int = REACH) -> DataFrame:
+def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     """``(doc_id, start_word, n_words, first_doc_id)``: every stretch that another document has too.
 
     A passage has at least ``words`` words; case of A-Z and kind of white space do not count.
     Stretches that overlap in a document are one row; ``first_doc_id`` is the least
-    id among the documents that were found to share it, so rows where it differs from ``doc_id``
+    id among the documents that share any of it, so rows where it differs from ``doc_id``
     are the ones to cut. Equal texts repeat as a whole. Documents without such a
     passage, texts that are missing or shorter, and rows without ``doc_id`` give no rows.
 
-    Every run of ``words`` words keeps at least one suffix, which is compared with
-    ``reach`` others on either side, by what follows it and by what comes before. Of a passage
-    that very many share, words at its ends that few of them share may be left out. Equal
-    texts are compared once. Only suffixes that begin like one of another text are sorted. A suffix
-    very many texts share is spread over partitions by the words around it.
+    Every run of ``words`` words is compared with all others that have its anchor, in any
+    number of texts, by sums and joins on its hash; no pairs of texts are formed. Equal texts
+    are compared once.
     """
     source = docs.select("doc_id", "text").where("doc_id is not null")
     marks = settled(
-        source.mapInPandas(_suffixes(words), "doc_id long, n_words long, text_key binary, keys array<long>"), "marks"
+        source.mapInPandas(_marks(words), "doc_id long, n_words long, text_key binary, keys array<long>"), "marks"
     ).where(F.col("n_words") >= words)
     nodes = settled(
         marks.groupBy("text_key").agg(
@@ -192,29 +107,29 @@ def repeated_passages(docs: DataFrame, words: int = 50, reach: int = REACH) -> D
         keys.join(common, "key").groupBy("node").agg(F.collect_list("key").alias("shared"))
         .join(nodes.select("node", "first_doc", "text_key"), "node")
     )
-    suffixes = (
+    runs = settled(
         source.join(shared, F.col("doc_id") == F.col("first_doc"))
-        .select("node", "text_key", "text", "shared")
-        .mapInPandas(_contexts(words), "key long, right binary, left binary, node long, at long")
-        .dropDuplicates(["node", "at"])
+        .select("node", "first_doc", "text_key", "text", "shared")
+        .mapInPandas(_runs(words), "key long, run long, node long, first_doc long, at long"),
+        "runs",
     )
-    suffixes = settled(suffixes, "suffixes")
-    # neighbours by what follows, then by what comes before: either may be what only two texts share
-    found = _neighbour_matches(suffixes, ["key", "right", "left", "node", "at"], words, reach).unionByName(
-        _neighbour_matches(suffixes, ["key", "left", "right", "node", "at"], words, reach)
+    repeated = (
+        runs.groupBy("key", "run")
+        .agg(F.min("first_doc").alias("other_doc"), F.min("node").alias("a"), F.max("node").alias("b"))
+        .where("a < b")
+        .select("key", "run", "other_doc")
     )
-    spans = found.join(nodes.select(F.col("node").alias("other"), F.col("first_doc").alias("other_doc")), "other")
-    by_start = Window.partitionBy("node").orderBy("start", "stop")
+    by_start = Window.partitionBy("node").orderBy("at")
     islands = (
-        spans.groupBy("node", "start", "stop").agg(F.min("other_doc").alias("other_doc"))
-        .withColumn("reached", F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("island", F.sum((F.coalesce(F.col("start") > F.col("reached"), F.lit(True))).cast("int")).over(by_start))
+        runs.join(repeated, ["key", "run"]).select("node", "at", "other_doc")
+        .withColumn("apart", F.coalesce(F.col("at") > F.lag("at").over(by_start) + words, F.lit(True)).cast("int"))
+        .withColumn("island", F.sum("apart").over(by_start))
         .groupBy("node", "island")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("other_doc").alias("other_doc"))
+        .agg(F.min("at").alias("start"), (F.max("at") + words).alias("stop"), F.min("other_doc").alias("other_doc"))
     )
     named = nodes.select("node", "text_key", "first_doc", "copies", "n_words")
     parts = islands.join(named.where("copies = 1"), "node").select(
-        "text_key", "start", (F.col("stop") - F.col("start")).alias("n"), F.least("other_doc", "first_doc").alias("first_doc_id")
+        "text_key", "start", (F.col("stop") - F.col("start")).alias("n"), F.col("other_doc").alias("first_doc_id")
     )
     earliest = islands.groupBy("node").agg(F.min("other_doc").alias("other_doc"))
     wholes = named.where("copies > 1").join(earliest, "node", "left").select(

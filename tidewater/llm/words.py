@@ -81,6 +81,14 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
+def joined_hashes(grams: np.ndarray, size: int, n: int) -> np.ndarray:
+    """One uint64 for every run of ``n`` words, from those of its runs of ``size`` words."""
+    while size < n and len(grams):
+        step = min(size, n - size)
+        grams, size = _mix(_mix(grams[:-step] + _GOLD) + grams[step:]), size + step
+    return grams
+
+
 def shingle_set(text: str | None, n: int) -> np.ndarray:
     """Sorted distinct ``n``-word shingles; a shorter text is one shingle, an empty one has none.
 
