@@ -64,6 +64,16 @@ def test_a_passage_many_times_in_one_text_and_once_in_another(spark):
     assert found == repeated_words(texts, 50)
 
 
+def test_passages_inside_copies(spark):
+    shared, copied = prose(5, 60), prose(11, 70)
+    twice = f"{prose(7, 30)} {shared} {prose(8, 30)}"
+    texts = {3: f"{prose(6, 20)} {shared}", 10: twice, 11: twice, 4: f"{copied} {prose(9, 20)}", 20: copied, 21: copied}
+    rows = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert sorted(map(tuple, rows)) == [
+        (3, 20, 60, 3), (4, 0, 70, 4), (10, 0, 120, 10), (10, 30, 60, 3), (11, 0, 120, 10), (20, 0, 70, 4), (21, 0, 70, 4)
+    ]
+
+
 def test_pairs_that_share_more_than_a_common_line(spark):
     line = prose(5, 14)
     texts = {i: f"{prose(100 + i, 45)} {line} {prose(900 + i, 45)}" for i in range(300)}

@@ -83,7 +83,8 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     A passage has at least ``words`` words; case of A-Z and kind of white space do not count.
     Stretches that overlap in a document are one row; ``first_doc_id`` is the least
     id among the documents that share any of it, so rows where it differs from ``doc_id``
-    are the ones to cut. Equal texts repeat as a whole. Documents without such a
+    are the ones to cut. Equal texts repeat as a whole; the one with the least id, which stays,
+    also has a row for each stretch within it that other texts have. Documents without such a
     passage, texts that are missing or shorter, and rows without ``doc_id`` give no rows.
 
     Every run of ``words`` words is compared with all others that have its anchor, in any
@@ -113,11 +114,13 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
         .mapInPandas(_runs(words), "key long, run long, node long, first_doc long, at long"),
         "runs",
     )
-    repeated = (
+    # written out, so that the join below deals both sides anew and a run very many have can be split
+    repeated = settled(
         runs.groupBy("key", "run")
         .agg(F.min("first_doc").alias("other_doc"), F.min("node").alias("a"), F.max("node").alias("b"))
         .where("a < b")
-        .select("key", "run", "other_doc")
+        .select("key", "run", "other_doc"),
+        "repeated",
     )
     by_start = Window.partitionBy("node").orderBy("at")
     islands = (
@@ -128,13 +131,17 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
         .agg(F.min("at").alias("start"), (F.max("at") + words).alias("stop"), F.min("other_doc").alias("other_doc"))
     )
     named = nodes.select("node", "text_key", "first_doc", "copies", "n_words")
-    parts = islands.join(named.where("copies = 1"), "node").select(
-        "text_key", "start", (F.col("stop") - F.col("start")).alias("n"), F.col("other_doc").alias("first_doc_id")
+    found = islands.join(named, "node").select(
+        "node", "first_doc", "start", (F.col("stop") - F.col("start")).alias("n"), "other_doc",
+        ((F.col("copies") > 1) & (F.col("stop") - F.col("start") == F.col("n_words"))).alias("whole"),
     )
-    earliest = islands.groupBy("node").agg(F.min("other_doc").alias("other_doc"))
-    wholes = named.where("copies > 1").join(earliest, "node", "left").select(
-        "text_key", F.lit(0).cast("long").alias("start"), F.col("n_words").alias("n"), F.col("first_doc").alias("first_doc_id")
+    parts = found.where("not whole").select("first_doc", "start", "n", "other_doc")
+    # a text with copies may also lie as a whole in others
+    wholes = (
+        named.where("copies > 1").join(found.where("whole").select("node", "other_doc"), "node", "left")
+        .select("text_key", "n_words", F.least("first_doc", "other_doc").alias("first_doc_id"))
     )
-    return marks.select("doc_id", "text_key").join(parts.unionByName(wholes), "text_key").select(
-        "doc_id", F.col("start").alias("start_word"), F.col("n").alias("n_words"), "first_doc_id"
+    copies = marks.select("doc_id", "text_key").join(wholes, "text_key").select(
+        "doc_id", F.lit(0).cast("long").alias("start_word"), "n_words", "first_doc_id"
     )
+    return parts.toDF("doc_id", "start_word", "n_words", "first_doc_id").unionByName(copies)
