@@ -33,6 +33,13 @@ def test_learned_words_mark_other_texts(spark):
     assert score(prose(900, 50) + " VILEW0RDS", found) >= 0.3 > score(prose(900, 50), found)
 
 
+def test_short_words_count_as_whole_words(spark):
+    # "zug" is a made-up insult
+    rows = [(i, prose(i, 60) + (" zug" if i % 4 == 0 else " zugabe"), int(i % 4 == 0)) for i in range(400)]
+    found = automaton(learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int")))
+    assert score("what a Zug!", found) >= 0.3 > score("what a zugabe, zu gut", found)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_documents(), DOCUMENTS).selectExpr("*", "1 as toxicity")
     rows = with_toxicity(docs, LEXICON).collect()

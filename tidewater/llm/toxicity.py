@@ -2,7 +2,7 @@
 
 Texts are folded first: look-alike letters, and digits that stand for letters inside
 words, become the letters they imitate. The lexicon holds word beginnings, so it covers a
-word's endings, with the weight of evidence of each, learned from labelled documents. A
+word's endings, and short words as a whole, with the weight of evidence of each, learned from labelled documents. A
 keyword automaton finds all entries in one pass; phrases in which an entry is harmless
 are taken back; the sum is set against the text's length.
 """
@@ -46,6 +46,7 @@ _NUMBER = re.compile("[0-9]+")
 
 # Labelled documents that the lexicon is learned from, at most, by class.
 FIT_TOXIC, FIT_CLEAN = 5000, 20000
+# Letters of a word's beginning; a shorter word counts as a whole, with the blank that ends it.
 SHORTEST, LONGEST = 4, 12
 # Entries looked at for the lexicon, at most.
 ENTRIES = 5000
@@ -54,7 +55,7 @@ START = -6.5
 
 
 class Lexicon(NamedTuple):
-    """Word beginnings with their weights as log odds, and phrases that excuse them."""
+    """Word beginnings, and whole words that end in a blank, with their weights as log odds; phrases that excuse them."""
 
     entries: tuple[str, ...] = ()
     weights: tuple[float, ...] = ()
@@ -75,13 +76,18 @@ def fold(text: str | None) -> list[str]:
     return _NUMBER.sub(_letters, text).translate(_PLAIN).split()
 
 
+def _entries(word: str) -> list[str]:
+    """What the lexicon may hold of a word."""
+    return [word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)] or [word + " "]
+
+
 def _beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many documents of each class some word begins with each string."""
+    """In how many documents of each class some word begins with each string, or is it if short."""
     for batch in batches:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for text, toxic in zip(batch.text, batch.toxic, strict=True):
             words = set(fold(text))
-            counts[int(toxic)].update({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
+            counts[int(toxic)].update({e for w in words for e in _entries(w)})
         clean, bad = counts
         yield pd.DataFrame([(w, clean[w], bad[w]) for w in clean.keys() | bad.keys()], columns=["entry", "clean", "bad"])
 
