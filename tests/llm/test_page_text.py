@@ -33,6 +33,14 @@ def test_article_blocks_in_order(spark):
     assert len(wrappers) == 2 and all("p)?+" in r.wrapper or "p)+" in r.wrapper for r in wrappers)
 
 
+def test_templates_of_one_host(spark):
+    shells = ("article", "main", "div class=content", "section class=story")
+    words = "Some words of the text that belongs to page"
+    rows = [(i, "http://one.example/", page(i, f"<p>{words} {i}</p>", shells[i % 4 if i < 20 else 0])) for i in range(40)]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {i: f"{words} {i}" for i in range(40)}
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None), (2, "http://a.example/", ""), (3, "not a url", "<p>Plain <b>text"), (None, "http://a.example/x", "<article>ä&#228;\U0001f600</article>"),
