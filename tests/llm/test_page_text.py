@@ -41,6 +41,16 @@ def test_templates_of_one_host(spark):
     assert found == {i: f"{words} {i}" for i in range(40)}
 
 
+def test_names_that_only_mention_other_parts(spark):
+    inner = '<h2 id="related-work">Related work</h2><p>First.</p><h2 id="search">Search</h2><p>Second.</p>'
+    rows = [
+        (1, "http://a.example/", f'<body class="has-sidebar"><div class="layout with-header"><article>{inner}</article></div></body>'),
+        (2, "http://b.example/", f'<body class="sidebar"><form><div class="header"><article>{inner}</article></div></form></body>'),
+    ]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == dict.fromkeys((1, 2), "Related work First. Search Second.")
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None), (2, "http://a.example/", ""), (3, "not a url", "<p>Plain <b>text"), (None, "http://a.example/x", "<article>ä&#228;\U0001f600</article>"),

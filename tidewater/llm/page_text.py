@@ -68,8 +68,7 @@ class Element(NamedTuple):
 
 def _element(tag: str, attributes: str) -> Element:
     names = dict.fromkeys(w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split())
-    words = re.findall("[a-z]+", " ".join(names))
-    noise = "tag" if tag in NOISE_TAGS else "name" if not NOISE_WORDS.isdisjoint(words) else ""
+    noise = "" if tag in KEPT_TAGS else "tag" if tag in NOISE_TAGS else "name" if not NOISE_WORDS.isdisjoint(names) else ""
     if tag not in TEXT_TAGS | KEPT_TAGS and not MAIN_NAMES.isdisjoint(names):
         return Element("main", "main", noise)
     kept = [] if tag in TEXT_TAGS | KEPT_TAGS else [n.replace("/", "") for n in names]
