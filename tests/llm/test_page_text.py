@@ -51,6 +51,13 @@ def test_names_that_only_mention_other_parts(spark):
     assert found == dict.fromkeys((1, 2), "Related work First. Search Second.")
 
 
+def test_names_of_single_pages_do_not_lengthen_wrappers(spark):
+    names = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(300)]
+    rows = [("one.example", f'<article class="tag-{n}"><h2 id="{n}">{n}</h2><p>Text</p></article>') for n in names]
+    wrappers = infer_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()
+    assert [(r.pages, r.wrapper) for r in wrappers] == [(300, "(article/h2) (article/p)")]
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None), (2, "http://a.example/", ""), (3, "not a url", "<p>Plain <b>text"), (None, "http://a.example/x", "<article>ä&#228;\U0001f600</article>"),

@@ -27,6 +27,7 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
     re.S | re.I,
 )
+_DIGIT = re.compile("[0-9]")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that only mark up text inside a block.
@@ -56,6 +57,8 @@ MAIN_NAMES = frozenset("main main-content maincontent".split())
 MOST = 0.6
 # Parts that the pages of a host are joined in.
 SLICES = 256
+# A wrapper leaves out slots that fewer than one in so many of its pages have.
+RARE = 1000
 
 
 class Element(NamedTuple):
@@ -71,7 +74,8 @@ def _element(tag: str, attributes: str) -> Element:
     noise = "" if tag in KEPT_TAGS else "tag" if tag in NOISE_TAGS else "name" if not NOISE_WORDS.isdisjoint(names) else ""
     if tag not in TEXT_TAGS | KEPT_TAGS and not MAIN_NAMES.isdisjoint(names):
         return Element("main", "main", noise)
-    kept = [] if tag in TEXT_TAGS | KEPT_TAGS else [n.replace("/", "") for n in names]
+    # names with digits belong to one page, as do those of text and of the whole page
+    kept = [] if tag in TEXT_TAGS | KEPT_TAGS else [n.replace("/", "") for n in names if n.isascii() and not _DIGIT.search(n)]
     return Element(tag, ".".join([tag, *kept]), noise)
 
 
@@ -198,7 +202,7 @@ def align(wrapper: list[dict], other: list[dict]) -> list[dict]:
 
 
 def _common(wrapper: list[dict], pages: int) -> list[dict]:
-    return wrapper
+    return [s for s in wrapper if s["pages"] * RARE >= pages]
 
 
 _SLOTS = "slots array<struct<path: string, repeated: boolean, optional: boolean, pages: long>>"
