@@ -15,8 +15,10 @@ from tidewater.llm.page_text import page_texts
 from tidewater.llm.passages import repeated_passages
 from tidewater.llm.segmentation import encode_pieces
 from tidewater.llm.sharding import shard_by_bytes
+from tidewater.llm.token_counts import count_tokens
 from tidewater.llm.token_files import token_index, write_token_files
 from tidewater.llm.toxicity import learn, with_toxicity
+from tidewater.llm.vector_clusters import cluster_vectors
 from tidewater.sources.sinks import fresh_dir
 from tidewater.sources.tables import table_path
 
@@ -111,3 +113,13 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return shard_by_bytes(docs, SHARDS, F.col("size"), F.col("text_key")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of byte-level BPE tokens of every document, and whether it exceeds 1024."""
+    return count_tokens(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors of 64 components in 40 clusters, after five rounds."""
+    return cluster_vectors(_table(spark, base_dir, "embeddings"))
