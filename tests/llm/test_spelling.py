@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tidewater.llm.spelling import near_words, one_edit, spelling_variants
@@ -71,5 +72,7 @@ def test_a_replaced_letter_of_the_same_group_and_of_another(spark):
 
 
 def test_one_edit():
-    assert one_edit("abc", "ab") and one_edit("abc", "axc") and one_edit("bc", "abc") and one_edit("aa", "aaa")
-    assert not one_edit("abc", "abc") and not one_edit("abc", "acb") and not one_edit("abc", "a") and not one_edit("ab", "bxa")
+    letters = lambda *words: np.array([list(map(ord, w)) for w in words])
+    assert one_edit(letters("abc", "abc", "aaa"), letters("ab", "bc", "aa")).all()
+    assert not one_edit(letters("abc", "abb"), letters("ba", "ba")).any()
+    assert one_edit(letters("abc", "abc", "abc"), letters("abd", "abc", "acb")).tolist() == [True, False, False]

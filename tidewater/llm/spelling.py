@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,10 @@ from tidewater.llm.graph import settled
 LETTERS = "A-Za-zÀ-ÿ"
 # Distinct words that a task counts before it passes them on.
 WORDS_HELD = 1 << 20
+# Characters of a text that is read word by word.
+LONG = 1 << 20
+# Letters of pairs that are compared at a time.
+PAIR_LETTERS = 1 << 22
 # Groups that letters are dealt to: words meet only if their counts per group differ as one edit allows.
 GROUPS = 5
 # Words on one side of a block at most, on average.
@@ -40,7 +44,8 @@ def count_words(docs: DataFrame, shortest: int = 6, least: int = 5) -> DataFrame
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch.text.dropna():
-                found.update(m[0] for m in pattern.finditer(text))
+                # all words of a long text at once would take much memory
+                found.update(pattern.findall(text) if len(text) < LONG else (m[0] for m in pattern.finditer(text)))
                 if len(found) > WORDS_HELD:
                     yield _counted(found)
                     found.clear()
@@ -55,7 +60,7 @@ def _counted(found: Counter[str]) -> pd.DataFrame:
     return pd.DataFrame({"word": [w.translate(_LOWER) for w in found], "n": list(found.values())})
 
 
-def letter_counts(words: list[str]) -> np.ndarray:
+def letter_counts(words: Sequence[str]) -> np.ndarray:
     """How often each letter, one per column, stands in each word: a-z, then the letters from U+00C0 on."""
     codes = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16).astype(np.int64)
     column = np.where(codes < 0xC0, codes - ord("a"), codes - 0xC0 + 26)
@@ -63,14 +68,13 @@ def letter_counts(words: list[str]) -> np.ndarray:
     return np.bincount(home * 90 + column, minlength=90 * len(words)).reshape(-1, 90)
 
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced letter turns ``a`` into ``b``."""
-    if len(a) > len(b):
-        a, b = b, a
-    if a == b or len(b) - len(a) > 1:
-        return False
-    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[at + (len(a) == len(b)) :] == b[at + 1 :]
+def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether one edit turns each row of letters of ``a`` into that of ``b``, which has as many letters or one less."""
+    if a.shape[1] == b.shape[1]:
+        return (a != b).sum(axis=1) == 1
+    before = np.logical_and.accumulate(a[:, :-1] == b, axis=1).sum(axis=1)
+    behind = np.logical_and.accumulate((a[:, 1:] == b)[:, ::-1], axis=1).sum(axis=1)
+    return before + behind >= b.shape[1]
 
 
 def _visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,36 +88,50 @@ def _visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     one = np.eye(GROUPS, dtype=np.int64)
     steps = np.array([0 * one[0], *one, *(one[i] - one[j] for j in range(GROUPS) for i in range(j))])
     for batch in batches:
-        homes = letter_counts(batch.word.tolist()) @ groups
+        homes = letter_counts(batch.word) @ groups
         around = homes[:, None] + steps
         word, step = np.nonzero((around >= 0).all(axis=2))
-        names = [".".join(map(str, c)) for c in around[word, step].tolist()]
+        names = around[word, step].astype("<i4").view(f"V{4 * GROUPS}").ravel().tolist()
         yield pd.DataFrame({"block": names, "guest": step > 0, "word": batch.word.to_numpy()[word], "n": batch.n.to_numpy()[word]})
 
 
-def _near(homes: pd.DataFrame, others: pd.DataFrame) -> Iterator[tuple[str, int, str, int]]:
-    """Pairs of words one edit apart, one of ``homes`` and one of ``others``."""
-    ours, theirs = homes.word.tolist(), others.word.tolist()
+def _near(ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``ours`` and ``theirs`` of words one edit apart; all of either have one length, ours the greater."""
     # products of longer words would not be exact in single precision
     kind = np.float32 if len(ours[0]) < 2000 else np.float64
     a, b = letter_counts(ours).astype(kind), letter_counts(theirs).astype(kind)
     distance = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
-    n, m, guest = homes.n.tolist(), others.n.tolist(), others.guest.tolist()
-    for i, j in zip(*map(np.ndarray.tolist, np.nonzero(distance <= 2)), strict=True):
-        # two words at home in the block stand on both sides
-        if (guest[j] or ours[i] < theirs[j]) and one_edit(ours[i], theirs[j]):
-            yield ours[i], n[i], theirs[j], m[j]
+    i, j = np.nonzero(distance <= 2)
+    a, b = (np.frombuffer("".join(w).encode("utf-16-le"), np.uint16).reshape(len(w), -1) for w in (ours, theirs))
+    step = max(1, PAIR_LETTERS // len(ours[0]))
+    for lo in range(0, len(i), step):
+        p, q = i[lo : lo + step], j[lo : lo + step]
+        good = one_edit(a[p], b[q])
+        yield p[good], q[good]
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    found = []
-    for _, cell in rows.groupby(["block", "i", "j"], sort=False):
-        homes, others = cell[cell.home], cell[~cell.home]
-        if len(homes) and len(others):
-            found += _near(homes, others)
-    pairs = pd.DataFrame(found, columns=["word", "n", "near", "near_n"])
-    turned = pairs.rename(columns={"word": "near", "n": "near_n", "near": "word", "near_n": "n"})
-    return pd.concat([pairs, turned])[["word", "near", "near_n"]]
+    """Near words of some blocks, each pair in both directions."""
+    word, n, home, guest = (rows[c].to_numpy() for c in ("word", "n", "home", "guest"))
+    word = word.astype(object)
+    size = np.array([len(w) for w in word])
+    cell = rows.groupby(["block", "i", "j"], sort=False).ngroup().to_numpy()
+    order = np.lexsort((size, ~home, cell))
+    marks = np.stack([cell, home, size])[:, order]
+    pieces = np.split(order, np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1)
+    left, right, ours = [order[:0]], [order[:0]], order[:0]
+    for piece in pieces:
+        if home[piece[0]]:
+            ours = piece
+        elif len(ours) and cell[ours[0]] == cell[piece[0]]:
+            for p, q in _near(word[ours], word[piece]):
+                p, q = ours[p], piece[q]
+                # two words at home in the block stand on both sides
+                once = guest[q] | (word[p] < word[q]).astype(bool)
+                left.append(p[once])
+                right.append(q[once])
+    a, b = np.concatenate(left + right), np.concatenate(right + left)
+    return pd.DataFrame({"word": word[a], "near": word[b], "near_n": n[b]})
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -122,7 +140,7 @@ def near_words(words: DataFrame) -> DataFrame:
     Words are distinct and in lower case. A block with many words is cut into a grid of
     pieces on different tasks.
     """
-    visits = settled(words.mapInPandas(_visits, "block string, guest boolean, word string, n long"), "letter-blocks")
+    visits = settled(words.mapInPandas(_visits, "block binary, guest boolean, word string, n long"), "letter-blocks")
     widths = (
         visits.groupBy("block")
         .agg(F.count_if(~F.col("guest")).alias("homes"), F.count("*").alias("all"))
