@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.helpers import as_bag
-from tidewater.plans import publish, sales, series
+from tidewater.plans import publish, revisions, sales, sales_reports, series, series_reports
 from tidewater.streaming import jobs as streams
 
 RAW_TABLES = ["case_daily", "death_count_text", "vaccine_daily", "parcel_sale"]
@@ -73,6 +73,16 @@ CASES = [
     (series.continent_running_coverage, series.CONTINENT_RUNNING_COVERAGE_SQL),
     (sales.parcel_sale_history, sales.PARCEL_SALE_HISTORY_SQL),
     (sales.sales_clean_quarantine_report, sales.SALES_CLEAN_QUARANTINE_REPORT_SQL),
+    (series_reports.location_chart_series, series_reports.LOCATION_CHART_SERIES_SQL),
+    (series_reports.death_rate_by_coverage, series_reports.DEATH_RATE_BY_COVERAGE_SQL),
+    (series_reports.continent_month_report, series_reports.CONTINENT_MONTH_REPORT_SQL),
+    (series_reports.coverage_milestones, series_reports.COVERAGE_MILESTONES_SQL),
+    (series_reports.series_problem_days, series_reports.SERIES_PROBLEM_DAYS_SQL),
+    (series_reports.location_group_rates, series_reports.LOCATION_GROUP_RATES_SQL),
+    (revisions.case_revision_history, revisions.CASE_REVISION_HISTORY_SQL),
+    (sales_reports.sale_prices_by_city_quarter, sales_reports.SALE_PRICES_BY_CITY_QUARTER_SQL),
+    (sales_reports.parcel_register, sales_reports.PARCEL_REGISTER_SQL),
+    (sales_reports.sales_conflicting_entries, sales_reports.SALES_CONFLICTING_ENTRIES_SQL),
     (streams.case_stream_current, publish.CASE_SERIES_CURRENT_SQL),
     (streams.vaccine_stream_current, publish.VACCINE_SERIES_CURRENT_SQL),
     (streams.sales_stream_current, sales.SALES_CURRENT_RECORDS_SQL),

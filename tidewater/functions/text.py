@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -118,6 +120,33 @@ def equals_loosely(c: ColumnOrName, value: str) -> Column:
     return F.lower(F.rtrim(_col(c))) == F.lit(value.rstrip(" ").lower())
 
 
+# One element of a name pattern: a set of characters, a wildcard, or any other character.
+_PATTERN_PART = re.compile(r"\[(\^?)([^\]]+)\]|(%)|(_)|(.)", re.DOTALL)
+
+
+def matches_pattern(c: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole of ``c`` matches ``pattern``, ignoring letter case.
+
+    ``%`` stands for any text, even none, ``_`` for one character, ``[abc]`` or ``[a-c]`` for
+    one of these, ``[^abc]`` for one other character; everything else stands for itself.
+    """
+    regex = ""
+    for m in _PATTERN_PART.finditer(pattern.lower()):
+        negated, members, any_text, any_one, sign = m.groups()
+        if members:
+            # a dash between two characters makes a range; all else in a set stands for itself
+            inside = "".join(x if x == "-" and 0 < i < len(members) - 1 else _quoted(x) for i, x in enumerate(members))
+            regex += f"[{negated}{inside}]"
+        else:
+            regex += ".*" if any_text else "." if any_one else _quoted(sign)
+    return F.lower(_col(c)).rlike(f"(?s)\\A{regex}\\z")
+
+
+def _quoted(sign: str) -> str:
+    """``sign`` as itself in a regular expression, inside a set or outside."""
+    return sign if sign.isalnum() or not sign.isascii() else f"\\x{ord(sign):02x}"
+
+
 def recode_flag(c: ColumnOrName, mapping: dict[str, str] | None = None) -> Column:
     """Map short flags to full words, compared loosely; anything else passes through."""
     mapping = mapping if mapping is not None else {"Y": "Yes", "N": "No"}

@@ -26,9 +26,12 @@ def with_previous(
     carry: Sequence[str],
     position: str = "position",
     prefix: str = "previous_",
+    following: Sequence[str] = (),
 ) -> DataFrame:
     """Add each row's ``position`` (1..n) within its group of ``keys`` and the ``carry`` columns of the row before it.
 
+    Columns named in ``following`` are added from the row after it, as ``next_`` columns.
+
     ``order`` names the columns that order a group, ascending with NULLs first;
     it should make the order total, or tied rows take consecutive positions in an
     arbitrary order. The first row of a group has NULL ``prefix + c`` columns. A
@@ -44,7 +47,11 @@ def with_previous(
     before = numbered.where(has_group).select(
         *keys, (F.col(position) + 1).alias(position), *[F.col(c).alias(prefix + c) for c in carry]
     )
-    # plain equality: rows without a group never find a previous row
-    return numbered.join(before, [*keys, position], "left").select(
-        *df.columns, position, *[prefix + c for c in carry]
-    )
+    # plain equality: rows without a group never find a neighbour
+    linked = numbered.join(before, [*keys, position], "left")
+    if following:
+        after = numbered.where(has_group).select(
+            *keys, (F.col(position) - 1).alias(position), *[F.col(c).alias(f"next_{c}") for c in following]
+        )
+        linked = linked.join(after, [*keys, position], "left")
+    return linked.select(*df.columns, position, *[prefix + c for c in carry], *[f"next_{c}" for c in following])

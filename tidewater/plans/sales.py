@@ -152,7 +152,7 @@ def sale_date_standardized(spark: SparkSession, base_dir: str) -> DataFrame:
 _MONTHS_SQL = (
     "['january','february','march','april','may','june','july','august','september','october','november','december']"
 )
-_SALE_DAY_SQL = f"""(CASE
+SALE_DAY_SQL = f"""(CASE
   WHEN regexp_full_match(trim(sale_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?)?')
     THEN TRY_CAST(substr(trim(sale_date), 1, 10) AS DATE)
   WHEN regexp_full_match(trim(sale_date), '[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}')
@@ -163,7 +163,7 @@ _SALE_DAY_SQL = f"""(CASE
       CAST(regexp_extract(trim(sale_date), ' ([0-9]{{1,2}}),', 1) AS INTEGER)) AS DATE)
 END)"""
 
-SALE_DATE_STANDARDIZED_SQL = f"SELECT unique_id, sale_date, {_SALE_DAY_SQL} AS sale_day FROM parcel_sale"
+SALE_DATE_STANDARDIZED_SQL = f"SELECT unique_id, sale_date, {SALE_DAY_SQL} AS sale_day FROM parcel_sale"
 
 
 def quarantine_unreadable_dates(
@@ -182,7 +182,7 @@ def sale_date_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine_unreadable_dates(spark, base_dir)[0]
 
 
-SALE_DATE_QUARANTINE_SQL = f"SELECT * FROM parcel_sale WHERE {_SALE_DAY_SQL} IS NULL"
+SALE_DATE_QUARANTINE_SQL = f"SELECT * FROM parcel_sale WHERE {SALE_DAY_SQL} IS NULL"
 
 
 # --- splitting and recoding -------------------------------------------------------------
@@ -368,11 +368,11 @@ def sales_duplicate_count_cleaned(spark: SparkSession, base_dir: str) -> DataFra
     return dup.count_duplicates(df, dup.WIDE_KEY)
 
 
-_CLEANED_KEYS_SQL = f"""
-SELECT * REPLACE ({_SALE_DAY_SQL} AS sale_date) FROM ({_FILLED_SQL})
+CLEANED_KEYS_SQL = f"""
+SELECT * REPLACE ({SALE_DAY_SQL} AS sale_date) FROM ({_FILLED_SQL})
 """
 SALES_DUPLICATE_COUNT_CLEANED_SQL = f"""
-SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {_WIDE_SQL} FROM ({_CLEANED_KEYS_SQL}))) AS BIGINT)
+SELECT CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {_WIDE_SQL} FROM ({CLEANED_KEYS_SQL}))) AS BIGINT)
   AS number_of_duplicates
 FROM parcel_sale
 """
@@ -387,11 +387,11 @@ SELECT unique_id, parcel_id, land_use, sale_date, sale_price, legal_reference, {
   CASE WHEN len({_OWNER_PARTS_SQL}) <= 4 THEN NULLIF({_OWNER_PARTS_SQL}[-1], '') END AS owner_split_state
 FROM ({{source}})
 """
-CLEAN_SALES_SQL = _CLEAN_SELECT_SQL.format(source=_CLEANED_KEYS_SQL)
+CLEAN_SALES_SQL = _CLEAN_SELECT_SQL.format(source=CLEANED_KEYS_SQL)
 CLEAN_SALES_DEDUP_SQL = _CLEAN_SELECT_SQL.format(
     source=f"""SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY {_WIDE_SQL} ORDER BY unique_id, loaded_at) AS rn
-  FROM ({_CLEANED_KEYS_SQL})) WHERE rn = 1"""
+  FROM ({CLEANED_KEYS_SQL})) WHERE rn = 1"""
 )
 
 
@@ -416,7 +416,7 @@ def sales_clean_quarantine_report(spark: SparkSession, base_dir: str) -> DataFra
 
 SALES_CLEAN_QUARANTINE_REPORT_SQL = f"""
 WITH n AS (SELECT CAST(COUNT(*) AS BIGINT) AS rows FROM parcel_sale),
-q AS (SELECT CAST(COUNT(*) AS BIGINT) AS rows FROM parcel_sale WHERE {_SALE_DAY_SQL} IS NULL),
+q AS (SELECT CAST(COUNT(*) AS BIGINT) AS rows FROM parcel_sale WHERE {SALE_DAY_SQL} IS NULL),
 d AS ({SALES_DUPLICATE_COUNT_CLEANED_SQL})
 SELECT false AS deduplicated, n.rows AS input_rows, n.rows AS output_rows, q.rows AS quarantined_rows,
        CAST(0 AS BIGINT) AS duplicates_removed FROM n, q

@@ -318,13 +318,13 @@ def current_vaccines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ser.current_versions(vaccines(spark, base_dir), order=VACCINE_VERSION_ORDER)
 
 
-_CURRENT_CASES_SQL = """
+CURRENT_CASES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) AS rn FROM case_daily)
 WHERE rn = 1
 """
 
-_CURRENT_VACCINES_SQL = """
+CURRENT_VACCINES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC,
       new_vaccinations DESC NULLS LAST, total_vaccinations DESC NULLS LAST) AS rn FROM vaccine_daily)
@@ -365,7 +365,7 @@ def summary_row_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SUMMARY_ROW_CHECK_SQL = f"""
-WITH cur AS ({_CURRENT_CASES_SQL}),
+WITH cur AS ({CURRENT_CASES_SQL}),
 leaf AS (SELECT continent AS location, date, CAST(SUM(total_cases) AS BIGINT) AS leaf_cases,
                 CAST(SUM(total_deaths) AS BIGINT) AS leaf_deaths
          FROM cur WHERE continent IS NOT NULL GROUP BY continent, date)
@@ -391,7 +391,7 @@ def counter_drift_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 COUNTER_DRIFT_BY_LOCATION_SQL = f"""
-WITH leaf AS (SELECT * FROM ({_CURRENT_CASES_SQL}) WHERE continent IS NOT NULL),
+WITH leaf AS (SELECT * FROM ({CURRENT_CASES_SQL}) WHERE continent IS NOT NULL),
 latest AS (SELECT location, date, total_cases FROM (
   SELECT *, row_number() OVER (PARTITION BY location ORDER BY date DESC) AS rn FROM leaf) WHERE rn = 1),
 summed AS (SELECT location, CAST(SUM(new_cases) AS BIGINT) AS summed_new_cases FROM leaf GROUP BY location)
@@ -426,7 +426,7 @@ def location_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LOCATION_SUMMARY_SQL = f"""
-WITH leaf AS (SELECT * FROM ({_CURRENT_CASES_SQL}) WHERE continent IS NOT NULL),
+WITH leaf AS (SELECT * FROM ({CURRENT_CASES_SQL}) WHERE continent IS NOT NULL),
 latest AS (SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY location ORDER BY date DESC) AS rn FROM leaf) WHERE rn = 1),
 peaks AS (SELECT location, MAX(total_cases) AS peak_total_cases, MAX(total_deaths) AS peak_total_deaths,
@@ -549,13 +549,11 @@ FROM ({RUNNING_VACCINATIONS_SQL}) GROUP BY continent, location, population
 
 
 def _coverage_of(case_rows: DataFrame, vaccine_rows: DataFrame) -> DataFrame:
-    """Running coverage of current versions: both sides have one row per (location, date)."""
-    matched = rel.attach_measures(
-        rel.leaf_rows(case_rows),
-        vaccine_rows,
-        ["location", "date"],
-        ["location", "date", "continent", "population"],
-        ["new_vaccinations"],
+    """Running coverage of current versions; a plain join, as both sides have one row per location and date."""
+    matched = (
+        rel.leaf_rows(case_rows)
+        .select("location", "date", "continent", "population")
+        .join(vaccine_rows.select("location", "date", "new_vaccinations"), ["location", "date"])
     )
     return ser.running_coverage(matched, one_row_per_date=True)
 
@@ -582,7 +580,7 @@ FROM ({inner})
 """
 
 
-CURRENT_RUNNING_COVERAGE_SQL = _coverage_sql(_CURRENT_CASES_SQL, _CURRENT_VACCINES_SQL)
+CURRENT_RUNNING_COVERAGE_SQL = _coverage_sql(CURRENT_CASES_SQL, CURRENT_VACCINES_SQL)
 
 
 def running_coverage_as_of(spark: SparkSession, base_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -594,8 +592,8 @@ def running_coverage_as_of(spark: SparkSession, base_dir: str, cutoff: datetime
 
 _CUTOFF_SQL = "TIMESTAMPTZ '2021-06-30 00:00:00+00'"
 RUNNING_COVERAGE_AS_OF_SQL = _coverage_sql(
-    _CURRENT_CASES_SQL.replace("FROM case_daily)", f"FROM case_daily WHERE reported_at <= {_CUTOFF_SQL})"),
-    _CURRENT_VACCINES_SQL.replace("FROM vaccine_daily)", f"FROM vaccine_daily WHERE reported_at <= {_CUTOFF_SQL})"),
+    CURRENT_CASES_SQL.replace("FROM case_daily)", f"FROM case_daily WHERE reported_at <= {_CUTOFF_SQL})"),
+    CURRENT_VACCINES_SQL.replace("FROM vaccine_daily)", f"FROM vaccine_daily WHERE reported_at <= {_CUTOFF_SQL})"),
 )
 
 
@@ -619,7 +617,7 @@ def vaccine_counter_drift_by_location(spark: SparkSession, base_dir: str) -> Dat
 
 
 VACCINE_COUNTER_DRIFT_BY_LOCATION_SQL = f"""
-WITH cur AS ({_CURRENT_VACCINES_SQL}),
+WITH cur AS ({CURRENT_VACCINES_SQL}),
 latest AS (SELECT location, date, total_vaccinations FROM (
   SELECT *, row_number() OVER (PARTITION BY location ORDER BY date DESC) AS rn FROM cur) WHERE rn = 1),
 summed AS (SELECT location, CAST(SUM(new_vaccinations) AS BIGINT) AS summed_new_vaccinations FROM cur GROUP BY location)
@@ -693,8 +691,8 @@ def continent_running_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CONTINENT_RUNNING_COVERAGE_SQL = f"""
-WITH cur AS ({_CURRENT_CASES_SQL}),
-doses AS (SELECT location, date, new_vaccinations FROM ({_CURRENT_VACCINES_SQL})),
+WITH cur AS ({CURRENT_CASES_SQL}),
+doses AS (SELECT location, date, new_vaccinations FROM ({CURRENT_VACCINES_SQL})),
 leaf AS (
   SELECT c.continent, c.date, CAST(SUM(d.new_vaccinations) AS BIGINT) AS leaf_new_vaccinations
   FROM cur c LEFT JOIN doses d ON c.location = d.location AND c.date = d.date

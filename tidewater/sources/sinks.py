@@ -274,10 +274,42 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_sql_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
-    """Publish ``select_sql`` as a session view, replacing an older one of that name.
+    """Publish ``select_sql`` as a view in the catalog, replacing an older one of that name.
 
     The view is stored as SQL text, so each read re-resolves its input tables and
-    reflects files added to them since it was created.
+    reflects files added to them since it was created. Other sessions can read it, later
+    ones too if the catalog is a metastore that lasts.
     """
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {select_sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
     return spark.table(name)
+
+
+def _publications(spark: SparkSession, name: str, root: str | None) -> str:
+    return f"{(root or scratch_root(spark) + '/tidewater/published').rstrip('/')}/{name}"
+
+
+def publish_rows(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Publish the rows of ``df`` under ``name`` for other and later sessions, replacing those published before.
+
+    The rows are written to a new folder below ``root``; then a view in the catalog is
+    pointed at it in one step. Readers see all old rows or all new ones, and rows
+    published before stay on disk for queries that still read them.
+    """
+    spark, home = df.sparkSession, _publications(df.sparkSession, name, root)
+    sequence = time.time_ns()
+    folder = f"{home}/rows/{_attempt_name(sequence)}"
+    df.write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(sequence, folder)], "sequence long, path string").coalesce(1).write.mode("append").json(f"{home}/_commits")
+    return _show_published(spark, name, folder)
+
+
+def published_rows(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """Rows last published under ``name``; makes the name known again where the catalog ended with its session."""
+    commits = _read_commit_log(spark, f"{_publications(spark, name, root)}/_commits")
+    if not commits:
+        raise LookupError(f"nothing is published as {name}")
+    return _show_published(spark, name, max(commits).path)
+
+
+def _show_published(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    return publish_sql_view(spark, name, f"SELECT * FROM parquet.`{folder}`")
