@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.relational import number_rows
 from tidewater.operators.versions import keep_least
 
 # Narrow business key of a sale record.
@@ -20,6 +21,7 @@ WIDE_KEY = NARROW_KEY + ("owner_name", "owner_address", "acreage", "tax_district
 # Within a key group, records are ranked by id, then by load time.
 RECORD_ORDER = ("unique_id", "loaded_at")
 
+_KEY_HASH = "_key_hash"
 _TIE = "_tie"
 _SLICE = "_slice"
 _LOCAL = "_local"
@@ -45,7 +47,7 @@ def number_within_groups(
        and not by the data, which is broadcast back to the rows.
     """
     keys, order = list(keys), list(order)
-    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    tagged = number_rows(df, _TIE)
     sliced = tagged.repartitionByRange(*keys, *order, _TIE).withColumn(_SLICE, F.spark_partition_id())
     local = sliced.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_SLICE, *keys).orderBy(*order, _TIE))
@@ -83,8 +85,15 @@ def number_duplicates(
 def list_duplicates(
     df: DataFrame, keys: Sequence[str] = WIDE_KEY, order: Sequence[str] = RECORD_ORDER
 ) -> DataFrame:
-    """Every record after the first within its key group, with its ``row_num``."""
-    return number_within_groups(df, keys, order).where(F.col("row_num") > 1)
+    """Every record after the first within its key group, with its ``row_num``.
+
+    Only records whose key occurs again are numbered, which are few; they are found by a
+    hash of the key, so a chance match only adds a record to be numbered.
+    """
+    hashed = df.withColumn(_KEY_HASH, F.xxhash64(*keys))
+    repeated = hashed.groupBy(_KEY_HASH).count().where("count > 1")
+    candidates = hashed.join(repeated, _KEY_HASH, "left_semi").drop(_KEY_HASH)
+    return number_within_groups(candidates, keys, order).where(F.col("row_num") > 1)
 
 
 def count_duplicates(df: DataFrame, keys: Sequence[str] = WIDE_KEY) -> DataFrame:

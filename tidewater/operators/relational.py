@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,16 +54,59 @@ def filter_equals(df: DataFrame, col: str, value: str, ignore_case: bool = True)
     return df.where(F.col(col) == F.lit(value))
 
 
-# Target number of matching pairs produced by one cell of a split key.
+# Pairs that one cell of a split key builds, about.
 CELL_PAIRS = 4_000_000
-# No more keys than this are split, as cells grow with the total; it bounds the broadcast table of split keys.
+# Keys that are split at most, and cells of one key; both bound the table of split keys and the copies of a row.
 MAX_SPLIT_KEYS = 10_000
 
 _CELL = "_cell"
+_ROW = "_row"
 _LEFT_SLICES = "_left_slices"
 _RIGHT_SLICES = "_right_slices"
 
 
+def number_rows(df: DataFrame, out: str) -> DataFrame:
+    """Add distinct numbers that survive the loss of an executor.
+
+    Rows come out of a shuffle in any order, so a repeated task would number them
+    differently. Each partition is therefore put in order of its rows' contents first:
+    only equal rows can then change places, which changes nothing.
+    """
+    return df.sortWithinPartitions(F.xxhash64(*df.columns)).withColumn(out, F.monotonically_increasing_id())
+
+
+def keys_to_split(
+    counts: DataFrame, keys: Sequence[str], cell_pairs: int = CELL_PAIRS, max_split_keys: int = MAX_SPLIT_KEYS
+) -> DataFrame | None:
+    """Keys with more pairs, or rows of one side, than a task should build, and the grid each is cut into.
+
+    ``counts`` holds ``_left_rows`` and ``_right_rows`` per key. It is evaluated once, here:
+    most data have no such key, and None then says that a plain join will do. Only the
+    ``max_split_keys`` largest keys are split, so the table is small; any other key has
+    less than that part of all work.
+    """
+    ln = F.coalesce(F.col("_left_rows"), F.lit(0)).cast("double")
+    rn = F.coalesce(F.col("_right_rows"), F.lit(0)).cast("double")
+    known = reduce(operator.and_, [F.col(k).isNotNull() for k in keys])
+    large = (
+        counts.select(*keys, ln.alias("ln"), rn.alias("rn"), F.greatest(ln * rn, ln, rn).alias("work"))
+        .where(known & (F.col("work") > cell_pairs))
+        .orderBy(F.desc("work"))
+        .limit(max_split_keys)
+    )
+    rows = large.collect()
+    if not rows:
+        return None
+    ln, rn = F.greatest("ln", F.lit(1.0)), F.greatest("rn", F.lit(1.0))
+    cells = F.least(F.ceil(F.col("work") / cell_pairs), F.lit(MAX_SPLIT_KEYS)).cast("double")
+    # cells as near square as the sides allow keep the copies of rows few
+    gr = F.greatest(F.least(rn, cells, F.ceil(F.sqrt(cells * rn / ln))), F.lit(1.0))
+    gl = F.least(ln, F.ceil(cells / gr))
+    return counts.sparkSession.createDataFrame(rows, large.schema).select(
+        *keys, gl.cast("long").alias(_LEFT_SLICES), gr.cast("long").alias(_RIGHT_SLICES)
+    )
+
+
 def pair_join(
     left: DataFrame,
     right: DataFrame,
@@ -74,77 +117,47 @@ def pair_join(
 ) -> DataFrame:
     """``left.join(right, keys, "inner")``: every matching pair, keys once, with hot keys spread.
 
-    A key held m times on the left and n times on the right yields m*n rows; a
-    plain equi-join builds all of them in the one task that owns the key. Here
-    the rows of each key are counted per side first (partially aggregated, one
-    row per key), and a key whose pairs exceed ``cell_pairs`` is cut into a grid
-    of ``gl`` x ``gr`` cells: each left row takes one of ``gl`` slices by a hash
-    and is copied to the ``gr`` cells of its slice, each right row takes one of
-    ``gr`` slices and is copied to the ``gl`` cells of its slice, so every pair
-    meets in exactly one cell. The grid shape keeps cells near square, which
-    keeps the copies few (a row is never copied more often than it has
-    partners). A key heavy on one side only is split as well, so its rows are
-    not all read by one task. A cell takes at least the ``max_split_keys``-th part of
-    all work, so no more keys than that can exceed it: the broadcast grid table stays
-    small and still holds every key above the budget.
-
-    The slice of a row follows from its place in its input partition, so equal rows
-    take different slices. A side with many rows per key should come from a scan, whose
-    order a retried task finds again; one with a row per key has a single slice. A caller that already
-    holds the rows per key of both sides passes them as ``counts`` (``keys``,
-    ``_left_rows``, ``_right_rows``) so neither side is counted again.
+    A key held m times on the left and n times on the right yields m*n rows; a plain
+    equi-join builds all of them in the one task that owns the key. Here the rows of each
+    key are counted per side first, in a job of its own (partially aggregated, one row per
+    key). A key whose pairs exceed ``cell_pairs``, or that is as heavy on one side alone,
+    is cut into a grid: each row takes a slice of its side and is copied to the cells of
+    that slice, so every pair meets in exactly one cell (see ``keys_to_split``). Without
+    such a key this is the plain join.
+
+    A caller that already holds the rows per key of both sides passes them as ``counts``
+    (``keys``, ``_left_rows``, ``_right_rows``) so neither side is counted again.
     """
     keys = list(keys)
     if counts is None:
         left_counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_left_rows"))
         right_counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_right_rows"))
         counts = left_counts.join(right_counts, keys, "full_outer")
-    ln = F.coalesce(F.col("_left_rows"), F.lit(0)).cast("double")
-    rn = F.coalesce(F.col("_right_rows"), F.lit(0)).cast("double")
-    # work of a key: its pairs, or its rows where one side is (nearly) empty
-    work = F.greatest(ln * rn, ln, rn)
-    counts = counts.withColumn("_work", work)
-    budget = F.greatest(F.lit(float(cell_pairs)), counts.agg(F.sum("_work") / max_split_keys).scalar())
-    cells = F.ceil(F.col("_work") / budget).cast("double")
-    gr = F.least(F.greatest(rn, F.lit(1.0)), cells, F.ceil(F.sqrt(cells * rn / F.greatest(ln, F.lit(1.0)))))
-    gr = F.greatest(gr, F.lit(1.0))
-    gl = F.least(F.greatest(ln, F.lit(1.0)), F.ceil(cells / gr))
-    grid = (
-        counts.select(
-            *keys,
-            cells.alias("_cells"),
-            gl.cast("long").alias(_LEFT_SLICES),
-            gr.cast("long").alias(_RIGHT_SLICES),
-        )
-        .where(reduce(operator.and_, [F.col(k).isNotNull() for k in keys], F.col("_cells") > 1))
-        .select(*keys, _LEFT_SLICES, _RIGHT_SLICES)
-    )
+    return grid_join(left, right, keys, keys_to_split(counts, keys, cell_pairs, max_split_keys))
 
-    def slices(df: DataFrame) -> DataFrame:
-        salted = df.withColumn("_hash", F.xxhash64(F.monotonically_increasing_id()))
-        return (
-            salted.join(F.broadcast(grid), keys, "left")
-            .withColumn(_LEFT_SLICES, F.coalesce(F.col(_LEFT_SLICES), F.lit(1).cast("long")))
-            .withColumn(_RIGHT_SLICES, F.coalesce(F.col(_RIGHT_SLICES), F.lit(1).cast("long")))
-        )
-
-    gl_, gr_ = F.col(_LEFT_SLICES), F.col(_RIGHT_SLICES)
-    # left slice i covers cells i*gr .. i*gr + gr - 1
-    i = F.pmod(F.col("_hash"), gl_)
-    left_cells = slices(left).withColumn(_CELL, F.explode(F.sequence(i * gr_, i * gr_ + gr_ - 1))).drop(
-        "_hash", _LEFT_SLICES, _RIGHT_SLICES
-    )
-    # right slice j covers cells j, j + gr, ..., j + (gl - 1) * gr
-    j = F.pmod(F.col("_hash"), gr_)
-    right_cells = slices(right).withColumn(_CELL, F.explode(F.sequence(j, j + gr_ * (gl_ - 1), gr_))).drop(
-        "_hash", _LEFT_SLICES, _RIGHT_SLICES
-    )
-    return left_cells.join(right_cells, [*keys, _CELL], "inner").drop(_CELL)
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], grid: DataFrame | None) -> DataFrame:
+    """``pair_join`` for keys to split that are known already; None stands for none."""
+    keys = list(keys)
+    if grid is None:
+        return left.join(right, keys)
+
+    def cells(df: DataFrame, own: str, first: Callable[[Column, Column, Column], tuple[Column, Column, Column]]) -> DataFrame:
+        sliced = number_rows(df, _ROW).join(F.broadcast(grid), keys, "left")
+        one = F.lit(1).cast("long")
+        gl, gr = F.coalesce(F.col(_LEFT_SLICES), one), F.coalesce(F.col(_RIGHT_SLICES), one)
+        slice_ = F.pmod(F.xxhash64(_ROW), gl if own == _LEFT_SLICES else gr)
+        return sliced.withColumn(_CELL, F.explode(F.sequence(*first(slice_, gl, gr)))).drop(_ROW, _LEFT_SLICES, _RIGHT_SLICES)
+
+    # left slice i covers cells i*gr .. i*gr + gr - 1; right slice j covers cells j, j + gr, ..., j + (gl - 1) * gr
+    left_cells = cells(left, _LEFT_SLICES, lambda i, gl, gr: (i * gr, i * gr + gr - 1, F.lit(1).cast("long")))
+    right_cells = cells(right, _RIGHT_SLICES, lambda j, gl, gr: (j, j + gr * (gl - 1), gr))
+    return left_cells.join(right_cells, [*keys, _CELL]).drop(_CELL)
 
 
 def sort_spread(df: DataFrame, *cols: str | Column) -> DataFrame:
     """``df`` in the order of ``cols``; rows that tie, however many, are spread over tasks."""
-    return df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*cols, "_tie").drop("_tie")
+    return number_rows(df, "_tie").orderBy(*cols, "_tie").drop("_tie")
 
 
 def join_series(

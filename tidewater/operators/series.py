@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.rates import fractional_share, percent
 from tidewater.functions.text import parse_int64
-from tidewater.operators.relational import pair_join
+from tidewater.operators.relational import grid_join, keys_to_split, pair_join
 from tidewater.operators.versions import keep_greatest
 
 
@@ -224,23 +224,21 @@ def running_total_of_matches(
     Same result as ``running_total(attach_measures(...))``, planned so that the
     row-level match is computed once: the day totals come from both sides
     pre-aggregated per key (matching rows of a key multiply, so a day's total
-    over the matched pairs is the left row count times the right side's sum),
-    and only those small per-key rows are joined, summed over dates and joined
-    back. ``keys`` are (entity, date).
+    over the matched pairs is the left row count times the right side's sum).
+    Only those small per-key rows are summed over dates. The totals join the
+    right side before the match, which has fewer rows than its result.
+    ``keys`` are (entity, date).
     """
     entity, date = keys
     left_counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_left_rows"))
     right_sums = right.groupBy(*keys).agg(F.sum(value).alias("_right_sum"), F.count(F.lit(1)).alias("_right_rows"))
     per_key = left_counts.join(right_sums, list(keys), "inner")
-    matched = pair_join(
-        left.select(*dict.fromkeys([*cols, *keys])), right.select(*keys, value), keys, counts=per_key
-    ).select(*cols, value)
-    daily = per_key.select(
-        *keys,
-        (F.col("_left_rows") * F.col("_right_sum")).alias("_day_total"),
-        (F.col("_left_rows") * F.col("_right_rows")).alias("_rows"),
-    )
-    return with_running_daily_total(matched, daily, entity, date, out)
+    w = Window.partitionBy(entity).orderBy(date).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = per_key.select(*keys, (F.col("_left_rows") * F.col("_right_sum")).alias("_day_total"))
+    running = daily.select(*keys, F.sum("_day_total").over(w).cast("long").alias(out))
+    hot = keys_to_split(per_key, keys)
+    totalled = grid_join(right.select(*keys, value), running, keys, hot)
+    return grid_join(left.select(*dict.fromkeys([*cols, *keys])), totalled, keys, hot).select(*cols, value, out)
 
 
 def running_coverage(

@@ -216,10 +216,12 @@ SERIES_OUTPUTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 # Outputs derived from the written running vaccination totals, by name.
 COVERAGE_OUTPUTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "running_vaccination_coverage": lambda running: running.withColumn(
-        "rolling_people_vaccinated_rate", percent("rolling_people_vaccinated", "population")
-    ).orderBy("location", "date"),
-    "daily_vaccination_share": lambda running: ser.daily_share(running).orderBy("location", "date"),
+    "running_vaccination_coverage": lambda running: rel.sort_spread(
+        running.withColumn("rolling_people_vaccinated_rate", percent("rolling_people_vaccinated", "population")),
+        "location",
+        "date",
+    ),
+    "daily_vaccination_share": lambda running: rel.sort_spread(ser.daily_share(running), "location", "date"),
     "final_vaccination_coverage": lambda running: ser.final_coverage(running).orderBy("continent", "location"),
 }
 

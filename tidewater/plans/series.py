@@ -513,9 +513,8 @@ FROM ({_LEAF_DOSES_SQL})
 def running_vaccination_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running vaccinations and that total as a percentage of population, per matched day."""
     df = running_vaccinations_unordered(spark, base_dir)
-    return df.withColumn(
-        "rolling_people_vaccinated_rate", percent("rolling_people_vaccinated", "population")
-    ).orderBy("location", "date")
+    rated = df.withColumn("rolling_people_vaccinated_rate", percent("rolling_people_vaccinated", "population"))
+    return rel.sort_spread(rated, "location", "date")
 
 
 RUNNING_VACCINATION_COVERAGE_SQL = f"""
