@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tidewater.llm.words import shingle_set
+from tidewater.operators.versions import keep_least
 
 # Letters of other scripts, and signs, that pass for Latin letters.
 LOOK_ALIKES = {
@@ -93,7 +94,7 @@ def _beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _copy_marks(texts: pd.Series) -> pd.Series:
-    """Least shingles in three orders; near copies share most of them."""
+    """Least shingles in three orders; near copies mostly share all of them."""
     sets = [shingle_set(t, 3) for t in texts]
     return pd.Series(
         [[int((s * np.uint64(i)).min() >> np.uint64(1)) if len(s) else 0 for i in (3, 5, 7)] for s in sets], dtype=object
@@ -106,23 +107,24 @@ def learn(
     fit_toxic: int = FIT_TOXIC,
     fit_clean: int = FIT_CLEAN,
 ) -> Lexicon:
-    """Lexicon from ``labelled(doc_id, text, toxic)``; rows without text or label teach nothing.
+    """Lexicon from ``labelled(doc_id, text, toxic)``; rows without id, text or label teach nothing.
 
-    At most ``fit_toxic`` and ``fit_clean`` documents are used, those whose ids have
-    the least hashes, so the fit costs the same at any size; near copies among
-    them count once. An entry must be too one-sided for chance, given how many
+    At most ``fit_toxic`` and ``fit_clean`` ids are used, those with the least hashes, so
+    the fit costs the same at any size. Of near copies among them, which agree in all
+    marks, the least id counts. An entry must be too one-sided for chance, given how many
     strings are looked at. Without examples of both classes the lexicon is empty.
     """
     known = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    order = F.xxhash64("doc_id"), F.col("doc_id"), F.xxhash64("text")
-    sample = (
-        known.where("toxic = 1").orderBy(*order).limit(fit_toxic)
-        .unionByName(known.where("toxic = 0").orderBy(*order).limit(fit_clean))
-        .withColumn("m", pandas_udf(_copy_marks, "array<long>")("text"))
+    ids = known.where("doc_id is not null").select("doc_id", "toxic").distinct()
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    # chosen by id alone, which lets Spark drop all other texts before they are joined with labels
+    chosen = ids.where("toxic = 1").orderBy(*order).limit(fit_toxic).unionByName(
+        ids.where("toxic = 0").orderBy(*order).limit(fit_clean)
     )
-    for i in range(3):
-        sample = sample.withColumn("k", F.col("m")[i]).dropDuplicates(["toxic", "k"])
-    sample = sample.select("text", "toxic").persist()
+    marked = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").withColumn(
+        "marks", pandas_udf(_copy_marks, "array<long>")("text")
+    )
+    sample = keep_least(marked, ["toxic", "marks"], ["doc_id", "text"]).select("text", "toxic").persist()
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean, bad = size.get(0, 0), size.get(1, 0)
     if not clean or not bad:
