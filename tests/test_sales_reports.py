@@ -154,3 +154,36 @@ def test_conflicting_entries_are_those_that_duplicate_removal_keeps_several_of(s
     several = delete_duplicates(cleaned).groupBy(*key).count().where("count > 1").select(*key)
     listed = reports.sales_conflicting_entries(spark, small_dir).select(*key)
     assert as_bag(listed.collect()) == as_bag(several.collect()) != []
+
+
+def test_prices_far_from_comparable_sales(spark, scratch):
+    sale = lambda price, **more: {"property_address": "1 MAIN ST, York", "sale_price": price} | more
+    write_sales(
+        spark,
+        scratch,
+        [
+            sale(100), sale(100, parcel_id="q"), sale(110), sale(500), sale(499), sale(20), sale(21), sale(0),
+            sale(9999, sale_date="2016-01-01"),  # nothing to compare with
+            sale(10, land_use="SHOP"), sale(2, land_use="SHOP", sale_date="unknown"),
+            sale(500, legal_reference="4"),  # entered again
+        ],
+    )
+    found = reports.sale_price_outliers(spark, scratch).select("unique_id", "city", "sale_price", "usual_price", "number_of_comparables")
+    assert as_bag(found.collect()) == as_bag([(4, "YORK", 500, 100.0, 7), (6, "YORK", 20, 100.0, 7)])
+
+
+def test_owners_linked_over_several_parcels(spark, scratch):
+    owned = lambda parcel, owner, acres=None, land=None: {
+        "parcel_id": parcel, "owner_name": owner, "acreage": acres, "land_value": land
+    }
+    write_sales(
+        spark,
+        scratch,
+        [
+            owned("1", "Ann & Bob", 1.0, 10), owned("2", "bob&CY ", 2.0), owned("3", " & dee&cy", 0.5, 5),
+            owned("4", "Eve"), owned("5", "EVE & eve", None, 3), owned("6", " & "), owned("7", None, 9.0), owned("8", "Flo"),
+        ],
+    )
+    assert as_bag(reports.owner_groups(spark, scratch).collect()) == as_bag(
+        [("ANN", 4, 3, 3.5, 15), ("EVE", 1, 2, None, 3), ("FLO", 1, 1, None, None)]
+    )

@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.helpers import as_bag
-from tidewater.plans import publish, revisions, sales, sales_reports, series, series_reports
+from tidewater.plans import publish, revisions, sales, sales_reports, series, series_insights, series_reports
 from tidewater.streaming import jobs as streams
 
 RAW_TABLES = ["case_daily", "death_count_text", "vaccine_daily", "parcel_sale"]
@@ -83,6 +83,10 @@ CASES = [
     (sales_reports.sale_prices_by_city_quarter, sales_reports.SALE_PRICES_BY_CITY_QUARTER_SQL),
     (sales_reports.parcel_register, sales_reports.PARCEL_REGISTER_SQL),
     (sales_reports.sales_conflicting_entries, sales_reports.SALES_CONFLICTING_ENTRIES_SQL),
+    (sales_reports.sale_price_outliers, sales_reports.SALE_PRICE_OUTLIERS_SQL),
+    (series_insights.vaccination_gaps_filled, series_insights.VACCINATION_GAPS_FILLED_SQL),
+    (series_insights.reporting_completeness, series_insights.REPORTING_COMPLETENESS_SQL),
+    (series_insights.infection_waves, series_insights.INFECTION_WAVES_SQL),
     (streams.case_stream_current, publish.CASE_SERIES_CURRENT_SQL),
     (streams.vaccine_stream_current, publish.VACCINE_SERIES_CURRENT_SQL),
     (streams.sales_stream_current, sales.SALES_CURRENT_RECORDS_SQL),

@@ -5,6 +5,9 @@ A ``*_SQL`` constant after a job states its result in SQL over a view ``parcel_s
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,8 +16,10 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import parse_sale_day, split_at_first, strip_white_space
 from tidewater.operators import cleaning as cl
 from tidewater.operators.duplicates import NARROW_KEY, WIDE_KEY
+from tidewater.operators.components import components
 from tidewater.operators.history import with_previous
 from tidewater.plans import sales as sp
+from tidewater.sources.sinks import fresh_dir, write_new_table
 
 _CURRENT_SQL = sp.SALES_CURRENT_RECORDS_SQL
 
@@ -129,6 +134,51 @@ def repeat_sale_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return sums.groupBy().applyInPandas(fit_price_levels, "quarter date, number_of_pairs long, price_index double")
 
 
+def sale_price_outliers(spark: SparkSession, base_dir: str, factor: float = 5) -> DataFrame:
+    """Sales priced at least ``factor`` times above or below the median of comparable sales, for review.
+
+    Comparable are sales of one land use, city and year. Medians come from counts per price.
+    Only prices found to be far off are matched with the sales again, by price too, so a large
+    city is spread over tasks both times.
+    """
+    cleaned = sp.clean_records(current_sales(spark, base_dir), deduplicate=True).where("sale_price > 0")
+    sales = write_new_table(
+        cleaned.select(
+            "unique_id", "parcel_id", "land_use", city_name(F.col("city")).alias("city"), "sale_date", "sale_price",
+            F.year("sale_date").alias("year"),
+        ),
+        fresh_dir(spark, "priced-sales"),
+    )
+    group = ["land_use", "city", "year"]
+    prices = sales.groupBy(*group, "sale_price").agg(F.count("*").alias("sales"))
+    usual = prices.groupBy(*group).agg(
+        F.percentile("sale_price", F.lit(0.5), F.col("sales")).alias("usual_price"), F.sum("sales").alias("number_of_comparables")
+    )
+    same = lambda a, b, cols: reduce(and_, (a[c].eqNullSafe(b[c]) for c in cols))
+    far = (
+        prices.alias("p").join(usual.alias("u"), same(prices, usual, group))
+        .where((F.col("sale_price") >= factor * F.col("usual_price")) | (F.col("sale_price") * factor <= F.col("usual_price")))
+        .select("p.land_use", "p.city", "p.year", "sale_price", "usual_price", "number_of_comparables")
+    )
+    return sales.alias("s").join(far, same(sales, far, [*group, "sale_price"])).select(
+        "unique_id", "parcel_id", "s.land_use", "s.city", "sale_date", "s.sale_price", "usual_price", "number_of_comparables"
+    )
+
+
+SALE_PRICE_OUTLIERS_SQL = f"""
+WITH current_sale AS ({_CURRENT_SQL}),
+cleaned AS ({sp.CLEAN_SALES_DEDUP_SQL.replace("FROM parcel_sale", "FROM current_sale")}),
+sales AS (
+  SELECT unique_id, parcel_id, land_use,
+         NULLIF(upper(regexp_replace(regexp_extract(city, '[^,]*$'), '^\\s+|\\s+$', '', 'g')), '') AS city, sale_date, sale_price
+  FROM cleaned WHERE sale_price > 0)
+SELECT *, median(sale_price) OVER comparable AS usual_price, COUNT(*) OVER comparable AS number_of_comparables
+FROM sales
+WINDOW comparable AS (PARTITION BY land_use, city, year(sale_date))
+QUALIFY sale_price >= 5 * usual_price OR sale_price * 5 <= usual_price
+"""
+
+
 # --- register --------------------------------------------------------------------------------
 
 
@@ -187,6 +237,39 @@ FROM (SELECT *, {sp.SALE_DAY_SQL} AS sale_day FROM ({_CURRENT_SQL})) WHERE parce
 """
 
 
+def owner_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of owners linked by joint ownership, directly or through others, with what they own together.
+
+    Owners of a parcel are separated by ``&``; letter case and order do not matter. Each is
+    linked with the first of them only, so a parcel with many owners adds as many links.
+    """
+    names = F.transform(F.split(F.upper("owner_name"), "&"), strip_white_space)
+    owned = write_new_table(
+        parcel_register(spark, base_dir)
+        .where("owner_name is not null")
+        .select(F.array_distinct(F.filter(names, lambda n: n != "")).alias("owners"), "acreage", "land_value")
+        .where(F.size("owners") > 0)
+        .withColumn("first_owner", F.array_min("owners")),
+        fresh_dir(spark, "owned-parcels"),
+    )
+    links = owned.select(F.explode("owners").alias("a"), F.col("first_owner").alias("b")).distinct()
+    groups = components(links)
+    group_of = lambda rows, owner: rows.join(groups, F.col(owner) == F.col("node"), "left").withColumn(
+        "group_name", F.coalesce("component", owner)
+    )
+    # what a first owner's parcels add up to comes before the join, so a very large owner is one row there
+    per_owner = owned.groupBy("first_owner").agg(
+        F.count("*").alias("parcels"), F.sum("acreage").alias("acres"), F.sum("land_value").alias("land")
+    )
+    totals = group_of(per_owner, "first_owner").groupBy("group_name").agg(
+        F.sum("parcels").alias("number_of_parcels"), F.sum("acres").alias("acreage"), F.sum("land").cast("long").alias("land_value")
+    )
+    members = group_of(links.select("a").distinct(), "a").groupBy("group_name").agg(F.count("*").alias("number_of_owners"))
+    return members.join(totals, "group_name").select(
+        "group_name", "number_of_owners", "number_of_parcels", "acreage", "land_value"
+    )
+
+
 # --- conflicting entries -------------------------------------------------------------------------
 
 # Owner and property facts that entries of one sale should agree on.
