@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.graph import components, settled
 from tidewater.llm.words import set_key, shingle_set
+from tidewater.operators.components import components, settled
 
 SKETCH = 64
 # Of documents that may have a near copy, this many values are looked at again.
@@ -62,6 +62,30 @@ def _own_text(shingle: int, k: int):
     return run
 
 
+def _shingles(shingle: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, text in zip(batch.node, batch.text, strict=True):
+                yield pd.DataFrame({"value": shingle_set(text, shingle).view(np.int64)}).assign(node=node)
+
+    return run
+
+
+def _with_partners(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``(node)`` of those ``texts`` of whose shingles ``percent`` lie in others of them too.
+
+    A similar pair shares that much of either text, so no other text can have a partner.
+    Shingles are counted in full, each sent once per text.
+    """
+    held = settled(texts.select("node", "text").mapInPandas(_shingles(shingle), "value long, node long"), "shingles")
+    single = held.groupBy("value").agg(F.count("*").alias("df"), F.min("node").alias("node")).where("df = 1")
+    alone = single.groupBy("node").agg(F.count("*").alias("alone"))
+    return (
+        texts.select("node", "n").join(alone, "node", "left")
+        .where(100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n")).select("node")
+    )
+
+
 def _verified(shingle: int, percent: int):
     """Keeps candidate pairs whose whole sets overlap enough."""
 
@@ -193,7 +217,9 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
         "texts",
     )
     # what no other suspect holds rules most of them out once more of it is seen
-    lists = settled(_postings(texts, FINE * k, percent), "postings")
+    close = _postings(texts, FINE * k, percent).select("node").distinct()
+    able = settled(_with_partners(texts.join(close, "node"), shingle, percent), "able")
+    lists = settled(_postings(texts.join(able, "node"), FINE * k, percent), "postings")
 
     leaders = lists.groupBy("value").agg(F.max(F.struct("weight", F.xxhash64("node").alias("h"), "node")).alias("lead"))
     stars = (
