@@ -44,16 +44,63 @@ def test_a_passage_that_very_many_share(spark):
     shared = prose(5, 60)
     texts = {i: f"{prose(100 + i, 30)} {shared} {prose(600 + i, 30)}" for i in range(400)}
     rows = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    found = {r.doc_id: set(range(r.start_word, r.start_word + r.n_words)) for r in rows}
+    # what stays of a longer stretch, shared by chance, is a row of its own
+    found = {r.doc_id: set(range(r.start_word, r.start_word + r.n_words)) for r in rows if r.first_doc_id != r.doc_id or not r.doc_id}
     right = repeated_words(texts, 50)
-    assert len(rows) == len(texts) and all(set(range(30, 90)) <= found[i] <= right[i] for i in texts)
+    assert all(set(range(30, 90)) <= found[i] for i in found) and {r.doc_id for r in rows} == set(texts)
+    assert sorted(r.doc_id for r in rows if r.first_doc_id != r.doc_id) == sorted(set(texts) - {0})
+    assert all(set(range(r.start_word, r.start_word + r.n_words)) <= right[r.doc_id] for r in rows)
 
 
 def test_all_who_share_a_passage_name_the_same_first_document(spark):
     shared = prose(5, 60)
     texts = {i: f"{prose(100 + i, 30)} {shared} {prose(600 + i, 30)}" for i in range(300)}
     rows = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r.doc_id for r in rows} == set(texts) and {r.first_doc_id for r in rows} == {0}
+    cut = [r for r in rows if r.first_doc_id != r.doc_id]
+    assert {r.doc_id for r in cut} == set(texts) - {0} and {r.first_doc_id for r in cut} == {0}
+    assert all(w is None for i, words in after_cutting(texts, rows).items() if i for w in words[30:90])
+
+
+def after_cutting(texts: dict[int, str], rows) -> dict[int, list[str | None]]:
+    """Words of each text, with a gap for every stretch that an earlier document keeps."""
+    left = {i: t.lower().split() for i, t in texts.items()}
+    for r in rows:
+        if r.first_doc_id != r.doc_id:
+            left[r.doc_id][r.start_word : r.start_word + r.n_words] = [None] * r.n_words
+    return left
+
+
+def shared_places(texts: dict[int, str], n: int) -> dict[tuple, tuple]:
+    """For every place of a word, a name that all places linked with it by equal runs of ``n`` words have."""
+    name: dict[tuple, tuple] = {}
+
+    def root(x):
+        while name.setdefault(x, x) != x:
+            x = name[x]
+        return x
+
+    first: dict[tuple, tuple] = {}
+    for i, t in texts.items():
+        words = t.lower().split()
+        for a in range(len(words) - n + 1):
+            j, b = first.setdefault(tuple(words[a : a + n]), (i, a))
+            for k in range(n):
+                name[root((i, a + k))] = root((j, b + k))
+    return {x: root(x) for x in name}
+
+
+def test_every_word_cut_is_left_where_it_is_shared(spark):
+    p, q, r = (prose(n, 60) for n in (5, 6, 7))
+    mixed = prose(9, 400).split()
+    texts = {1: f"{prose(1, 30)} {p}", 2: f"{p} {q}", 3: f"{q} {prose(3, 30)} {r}", 4: f"{r} {p} {q}", 5: f"{r} {p} {q}"}
+    # stretches of one text that overlap each other in every way
+    texts |= {10 + i: " ".join(mixed[a : a + n]) for i, (a, n) in enumerate([(90, 80), (0, 130), (140, 100), (60, 300), (200, 75), (0, 70)])}
+    rows = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    left = after_cutting(texts, rows)
+    places = shared_places(texts, 50)
+    assert {places[i, a] for i, a in places if left[i][a]} == set(places.values())
+    assert all(w is None for i in (4, 5, 15) for w in left[i])
+    assert left[2] == [None] * 60 + q.lower().split()
 
 
 def test_a_passage_many_times_in_one_text_and_once_in_another(spark):

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.graph import settled
 from tidewater.llm.words import gram_hashes, joined_hashes, set_key, word_hashes
+from tidewater.operators.components import settled
 
 # Words that make an anchor.
 GRAM = 10
@@ -81,14 +81,10 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     """``(doc_id, start_word, n_words, first_doc_id)``: every stretch that another document has too.
 
     A passage has at least ``words`` words; case of A-Z and kind of white space do not count.
-    Stretches that overlap in a document are one row; ``first_doc_id`` is the least
-    id among the documents that share any of it, so rows where it differs from ``doc_id``
-    are the ones to cut. Equal texts repeat as a whole; the one with the least id, which stays,
-    also has a row for each stretch within it that other texts have. Documents without such a
-    passage, texts that are missing or shorter, and rows without ``doc_id`` give no rows.
-
-    Every run of ``words`` words is compared with all others that have its anchor, in any
-    number of texts, by sums and joins on its hash; no pairs of texts are formed. Equal texts
+    Rows where ``first_doc_id`` differs from ``doc_id`` are the ones to cut: each of their words
+    lies in a passage that an earlier document has, ``first_doc_id`` being the least of these.
+    Other rows have what stays, and can be shorter than ``words`` where a part of the passage
+    is cut. So every word that is cut is left in another document that shares it. Equal texts
     are compared once.
     """
     source = docs.select("doc_id", "text").where("doc_id is not null")
@@ -122,13 +118,29 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
         .select("key", "run", "other_doc"),
         "repeated",
     )
-    by_start = Window.partitionBy("node").orderBy("at")
+    # runs that an earlier document has go as a whole; of the others, the words in between are left
+    near = Window.partitionBy("node").orderBy("at")
+    gone_at = F.when(F.col("goes"), F.col("at"))
+    gone_before = F.last(gone_at, ignorenulls=True).over(near.rowsBetween(Window.unboundedPreceding, -1)) + words
+    gone_after = F.first(gone_at, ignorenulls=True).over(near.rowsBetween(1, Window.unboundedFollowing))
+    end = F.col("at") + words
+    stretches = (
+        runs.join(repeated, ["key", "run"])
+        .select("node", "at", "other_doc", (F.col("other_doc") < F.col("first_doc")).alias("goes"))
+        .withColumns(
+            {
+                "start": F.when(F.col("goes"), F.col("at")).otherwise(F.greatest("at", gone_before)),
+                "stop": F.when(F.col("goes"), end).otherwise(F.least(end, gone_after)),
+            }
+        )
+        .where("start < stop")
+    )
+    by_start = Window.partitionBy("node", "goes").orderBy("at")
     islands = (
-        runs.join(repeated, ["key", "run"]).select("node", "at", "other_doc")
-        .withColumn("apart", F.coalesce(F.col("at") > F.lag("at").over(by_start) + words, F.lit(True)).cast("int"))
+        stretches.withColumn("apart", F.coalesce(F.col("start") > F.lag("stop").over(by_start), F.lit(True)).cast("int"))
         .withColumn("island", F.sum("apart").over(by_start))
-        .groupBy("node", "island")
-        .agg(F.min("at").alias("start"), (F.max("at") + words).alias("stop"), F.min("other_doc").alias("other_doc"))
+        .groupBy("node", "goes", "island")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("other_doc").alias("other_doc"))
     )
     named = nodes.select("node", "text_key", "first_doc", "copies", "n_words")
     found = islands.join(named, "node").select(
