@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.graph import settled
+from tidewater.operators.components import settled
 
 # A source is taken this often at most.
 MOST = 3
@@ -152,6 +152,20 @@ def mix_plan(
     )
 
 
+def deal(plan: DataFrame) -> DataFrame:
+    """The documents of a ``mix_plan``, a row for each time one is taken, with ``mix_shard`` and ``mix_order``."""
+    names = plan.schema["doc"].dataType.names
+    columns = [F.col("doc")[c].alias(c) for c in names if c not in ("mix_shard", "mix_order")]
+    return plan.select("doc", "order", F.posexplode("homes").alias("turn", "mix_shard")).select(
+        *columns, "mix_shard", F.xxhash64("order", "turn").alias("mix_order")
+    )
+
+
+def in_shard_order(mixed: DataFrame, shards: int = 64) -> DataFrame:
+    """``mixed`` with the rows of each shard together, shuffled, ready to be written."""
+    return mixed.repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", "mix_order")
+
+
 def mix(docs: DataFrame, weights: Callable[[int], float], shards: int = 64, most: int = MOST, seed: int = 11) -> DataFrame:
     """The mix that ``mix_plan`` describes: the columns of ``docs``, a row for each time a document is taken.
 
@@ -159,12 +173,7 @@ def mix(docs: DataFrame, weights: Callable[[int], float], shards: int = 64, most
     to write the shuffled shards. Columns of ``docs`` with these names are replaced. An
     empty table stays empty.
     """
-    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("mix_shard", "mix_order")]
-    return (
-        mix_plan(docs, weights, shards, most, seed)
-        .select("doc", "order", F.posexplode("homes").alias("turn", "mix_shard"))
-        .select(*columns, "mix_shard", F.xxhash64("order", "turn").alias("mix_order"))
-    )
+    return deal(mix_plan(docs, weights, shards, most, seed))
 
 
 def word_count(text: Column) -> Column:

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.exact_text import exact_copies
-from tidewater.llm.mixing import mix_plan
+from tidewater.llm.mixing import deal, in_shard_order, mix_plan, word_count
 from tidewater.llm.near_text import near_copies
 from tidewater.llm.near_vectors import near_vectors
 from tidewater.llm.page_text import page_texts
 from tidewater.llm.passages import repeated_passages
 from tidewater.llm.segmentation import encode_pieces
-from tidewater.llm.sharding import shard_by_bytes
+from tidewater.llm.sharding import shard_by_bytes, write_shards
 from tidewater.llm.token_counts import count_tokens
 from tidewater.llm.token_files import token_index, write_token_files
 from tidewater.llm.toxicity import learn, with_toxicity
 from tidewater.llm.vector_clusters import cluster_vectors
-from tidewater.sources.sinks import fresh_dir
+from tidewater.sources.sinks import fresh_dir, write_new_table
 from tidewater.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -89,10 +89,12 @@ def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources by weight takes."""
-    plan = mix_plan(_table(spark, base_dir, "documents").select("doc_id", "source", "text"), source_weight)
-    return plan.select(
-        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.size("homes")).alias("taken"), "doc.source"
+    """How many words of each document lie in the written shards of a mix of all sources by weight."""
+    plan = mix_plan(_table(spark, base_dir, "documents"), source_weight)
+    shards = write_new_table(in_shard_order(deal(plan)), fresh_dir(spark, "mixed-documents"))
+    taken = shards.groupBy("doc_id").agg(F.sum(word_count(F.col("text"))).alias("taken"))
+    return plan.select("doc.doc_id", "size", "source_size", "target", "doc.source").join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"
     )
 
 
@@ -102,16 +104,14 @@ def segmented_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Place of every document in sixteen shards of nearly equal bytes."""
+    """Place of every document in sixteen written shards of nearly equal bytes, read back from them."""
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, base_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text_key"),
-    )
-    return shard_by_bytes(docs, SHARDS, F.col("size"), F.col("text_key")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    size = (F.octet_length(text) + 1).cast("long")
+    placed = shard_by_bytes(_table(spark, base_dir, "documents"), SHARDS, size, text)
+    shards = write_shards(placed, fresh_dir(spark, "sharded-documents"))
+    return shards.select(
+        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

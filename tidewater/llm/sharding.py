@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.graph import settled
+from tidewater.operators.components import settled
 from tidewater.operators.duplicates import number_within_groups
 
 # Candidate keys per open cut and pass.
@@ -100,3 +100,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column, group: Column, to
     sharded = placing(rows).withColumn("shard", F.when(loose, by_key).otherwise(F.col("home")).cast("int"))
     numbered = number_within_groups(sharded.select("shard", "key", "own", "doc"), ["shard"], ["key", "own"], "slot")
     return numbered.select("doc.*", "shard", (F.col("slot") - 1).alias("slot"))
+
+
+def write_shards(sharded: DataFrame, target: str) -> DataFrame:
+    """Write the result of ``shard_by_bytes`` to the new folder ``target``, a subfolder per shard, and read it back."""
+    sharded.write.mode("errorifexists").partitionBy("shard").parquet(target)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(target)
