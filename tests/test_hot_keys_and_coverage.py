@@ -6,6 +6,8 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from tests.helpers import as_bag
+from tidewater.operators import cleaning as cl
 from tidewater.operators import relational as rel
 from tidewater.plans import series
 from tidewater.sources.tables import SCHEMAS
@@ -26,6 +28,35 @@ def test_equal_rows_of_one_partition_take_different_tasks(spark):
     assert sum(sizes) == 4000 * 300 and max(sizes) < 0.35 * sum(sizes)
 
 
+def test_address_candidates_of_one_parcel_take_different_tasks(spark):
+    df = spark.range(3000, numPartitions=1).select(
+        F.col("id").alias("unique_id"), F.lit("hot").alias("parcel_id"), F.when(F.col("id") % 3 == 0, F.lit("A")).alias("property_address")
+    )
+    saved = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = cl.peer_candidates(df)
+        sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", saved)
+    assert sum(sizes) == 2000 * 2999 and max(sizes) < 0.35 * sum(sizes)
+
+
+def test_address_candidates_equal_all_pairs(spark):
+    rows = [
+        (1, "P", None), (1, "P", None), (1, "P", "A"), (2, "P", "A"), (2, "P", "A"), (3, "P", None), (None, "P", None),
+        (None, "P", "B"), (4, None, None), (5, None, "A"), (6, "Q", None), (7, "R", "A"), (8, "S", None), (8, "S", "C"),
+    ]
+    df = spark.createDataFrame(rows, "unique_id long, parcel_id string, property_address string")
+    pairs = [
+        (p, None, p, value, value)
+        for i, p, missing in rows
+        for j, q, value in rows
+        if missing is None and p is not None and p == q and None not in (i, j) and i != j
+    ]
+    assert as_bag(cl.peer_candidates(df).collect()) == as_bag(pairs)
+
+
 def test_sort_spreads_ties(spark):
     df = spark.range(8000, numPartitions=4).select((F.col("id") % 10 == 0).alias("flag"))
     saved = spark.conf.get("spark.sql.adaptive.enabled")
