@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
 from tests.llm.rows import DOCUMENTS, odd_documents, prose
+from tidewater.llm import token_files
 from tidewater.llm.token_files import WordEncoder, compress, expand, token_index, write_token_files
 from tidewater.sources.sinks import fresh_dir
 
@@ -52,6 +53,17 @@ def test_words_encode_like_whole_texts(spark, path):
         assert ids.tolist() == right.ids, text[:80]
 
 
+def test_known_words_stay_few_within_one_batch(path, monkeypatch):
+    monkeypatch.setattr(token_files, "WORDS_HELD", 1000)
+    monkeypatch.setattr(token_files, "LOT_CHARS", 5000, raising=False)
+    texts = [" ".join(f"word{i}x{j}" for j in range(50)) for i in range(200)]
+    encoder, tokenizer, most = WordEncoder(path), Tokenizer.from_file(path), 0
+    for text, ids in zip(texts, encoder(texts), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        most = max(most, len(encoder.known))
+    assert 1000 < most < 2500
+
+
 def test_index_from_files(spark, path):
     rows = odd_documents() + [(100 + i, prose(i, 40), None, None, None) for i in range(300)]
     docs = spark.createDataFrame(rows, DOCUMENTS)

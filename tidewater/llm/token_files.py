@@ -25,9 +25,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -47,16 +47,23 @@ BLOCKS = (
 CELL_BITS = 18
 # Distinct words whose ids a worker remembers.
 WORDS_HELD = 1 << 20
+# Characters of texts that are split into words at once; a longer text is split alone.
+LOT_CHARS = 1 << 21
 
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
+    """Numbers words in the order in which they are first asked for; ``new`` lists those without ids yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
+        self.new.append(word)
         return number
 
 
@@ -93,14 +100,28 @@ class WordEncoder:
         self.size = np.concatenate((self.size, size))
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(lists), np.int32, int(size.sum()))))
 
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text in turn. Only the words of one lot of texts are held besides the known ones."""
+        lot, chars = [], 0
+        for text in texts:
+            lot.append(text or "")
+            chars += len(lot[-1])
+            if chars >= LOT_CHARS:
+                yield from self._encode(lot)
+                lot, chars = [], 0
+        yield from self._encode(lot)
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self.known) > WORDS_HELD:
             self._forget()
-        split = [self._words((t or "").encode("utf-8", "replace")) for t in texts]
-        places = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
-        if new := list(islice(self.known, len(self.size), None)):
-            self._learn([w.decode() for w in new])
-        return [self._ids(at) for at in places]
+        places = []
+        for text in texts:
+            words = self._words(text.encode("utf-8", "replace"))
+            places.append(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
+        if self.known.new:
+            self._learn([w.decode() for w in self.known.new])
+            self.known.new.clear()
+        return map(self._ids, places)
 
     def _words(self, text: bytes) -> list[bytes]:
         lower = text.translate(_LOWER)
@@ -200,7 +221,7 @@ def _blocks(tokenizer_path: str, end_id: int, block_ids: int):
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
         for batch in batches:
-            for shard, name, ids in zip(batch.shard, batch.doc_id, encode(list(batch.text)), strict=True):
+            for shard, name, ids in zip(batch.shard, batch.doc_id, encode(batch.text), strict=True):
                 held += [ids, end]
                 names.append(None if pd.isna(name) else int(name))
                 sizes.append(len(ids) + 1)
