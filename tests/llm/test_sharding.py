@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -39,6 +41,18 @@ def test_bytes_are_near_equal_and_copies_stay_together(spark):
     assert sum(any(r.text == "copy of a text" for r in part) for part in found.values()) == 1
 
 
+def test_documents_are_not_written_on_the_way(spark):
+    def held() -> int:
+        kept = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(kept) for f in files)
+
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, rng.randbytes(2000).hex()) for i in range(500)], "doc_id long, text string")
+    before = held()
+    spread(docs, 4)
+    assert held() - before < 500 * 4000 / 10
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_documents(), DOCUMENTS).selectExpr("*", "1 as shard", "2 as key", "3 as own", "4 as home")
     assert set(spread(docs, 4)) <= {0, 1, 2, 3}

@@ -11,16 +11,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.components import settled
-from tidewater.operators.duplicates import number_within_groups
 
 # Candidate keys per open cut and pass.
 PROBES = 64
 # A cut is good within this part of a shard; larger groups of equal texts are placed whole.
 TOLERANCE = 0.002
+# Rows of a shard are numbered in about this many slices, each by one task.
+SLICES = 64
 
 
 def _histogram(probes: np.ndarray):
@@ -61,6 +62,33 @@ def find_cuts(keys: DataFrame, wanted: list[int], near: int) -> list[int]:
     return [key for _, key in best]
 
 
+def with_slots(rows: DataFrame, small: DataFrame, shards: int) -> DataFrame:
+    """``rows`` with ``slot``: 0, 1, ... within each ``shard`` in order of ``key`` and ``own``.
+
+    ``small`` has these three columns of the same rows. A random part of it, of bounded size, cuts
+    every shard into slices, whose rows are then counted exactly. So the slots before a slice
+    are known before ``rows`` move, which they do once.
+    """
+    picked = small.orderBy(F.xxhash64("own", F.lit("slice")), "own").limit(SLICES * shards)
+    edges = picked.groupBy("shard").agg(F.collect_set(F.struct("key", "own")).alias("edges")).collect()
+    known = rows.sparkSession.createDataFrame(edges, "shard int, edges array<struct<key: long, own: long>>")
+
+    def sliced(table: DataFrame) -> DataFrame:
+        reached = lambda e: (e.key < F.col("key")) | ((e.key == F.col("key")) & (e.own <= F.col("own")))
+        cut = table.join(F.broadcast(known), "shard", "left")
+        return cut.withColumn("slice", F.coalesce(F.size(F.filter("edges", reached)), F.lit(0))).drop("edges")
+
+    counts = {(r.shard, r.slice): r["count"] for r in sliced(small).groupBy("shard", "slice").count().collect()}
+    before, total = [], {}
+    for shard, part in sorted(counts):
+        before.append((shard, part, total.get(shard, 0)))
+        total[shard] = total.get(shard, 0) + counts[shard, part]
+    offsets = rows.sparkSession.createDataFrame(before, "shard int, slice int, before long")
+    placed = sliced(rows).join(F.broadcast(offsets), ["shard", "slice"]).repartitionByRange("shard", "slice")
+    place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("key", "own"))
+    return placed.withColumn("slot", F.col("before") + place - 1)
+
+
 def shard_by_bytes(docs: DataFrame, shards: int, size: Column, group: Column, tolerance: float = TOLERANCE) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, ... within the shard).
 
@@ -97,9 +125,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column, group: Column, to
     wanted = np.cumsum([room - t for t in taken])[:-1]
     cuts = find_cuts(placing(sizes).where(loose).select("key", "size"), [round(w) for w in wanted], int(tolerance * room))
     by_key = sum((F.when(F.col("key") >= c, 1).otherwise(0) for c in cuts), F.lit(0))
-    sharded = placing(rows).withColumn("shard", F.when(loose, by_key).otherwise(F.col("home")).cast("int"))
-    numbered = number_within_groups(sharded.select("shard", "key", "own", "doc"), ["shard"], ["key", "own"], "slot")
-    return numbered.select("doc.*", "shard", (F.col("slot") - 1).alias("slot"))
+    sharded = lambda table: placing(table).withColumn("shard", F.when(loose, by_key).otherwise(F.col("home")).cast("int"))
+    small = sharded(sizes).select("shard", "key", "own")
+    return with_slots(sharded(rows).select("shard", "key", "own", "doc"), small, shards).select("doc.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, target: str) -> DataFrame:
