@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from tests.conftest import data_dir
 from tests.llm.rows import DOCUMENTS, odd_documents, prose
+from tidewater.llm import toxicity
 from tidewater.llm.queries import toxic_documents
 from tidewater.llm.toxicity import Lexicon, automaton, fold, learn, score, with_toxicity
 
@@ -24,6 +27,18 @@ def test_exceptions_and_length():
     assert score(None, found) == score("", found) == score("harmless", found)
 
 
+def test_counts_are_handed_over_in_lots(monkeypatch):
+    monkeypatch.setattr(toxicity, "COUNTED", 500, raising=False)
+    texts = pd.DataFrame({"text": [prose(i, 60) for i in range(100)], "toxic": [i % 2 for i in range(100)]})
+    lots = list(toxicity._beginnings([texts]))
+    assert max(map(len, lots)) < 1000
+    counts = pd.concat(lots).groupby("entry").sum()
+    words = [set(fold(t)) for t in texts.text]
+    for entry in ("bame", "kosar", "tuvi"):
+        has = [any(w.startswith(entry) for w in found) for found in words]
+        assert counts.loc[entry].tolist() == [sum(has[::2]), sum(has[1::2])]
+
+
 def test_learned_words_mark_other_texts(spark):
     rows = [(i, prose(i, 60) + (" vileword" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     rows += [(500, None, 1), (501, "text", None), (None, "text", 0)]

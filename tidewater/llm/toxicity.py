@@ -51,6 +51,8 @@ FIT_TOXIC, FIT_CLEAN = 5000, 20000
 SHORTEST, LONGEST = 4, 12
 # Entries looked at for the lexicon, at most.
 ENTRIES = 5000
+# Strings that a task counts before it hands their counts over.
+COUNTED = 1 << 18
 # Log odds that a score starts from, and that a text of a thousand words adds to what is asked.
 START = -6.5
 
@@ -83,19 +85,31 @@ def _entries(word: str) -> list[str]:
 
 
 def _beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many documents of each class some word begins with each string, or is it if short."""
+    """In how many documents of each class some word begins with each string, or is it if short.
+
+    A string comes once for each lot of documents that holds it.
+    """
+    clean, bad = Counter(), Counter()
+
+    def counted() -> pd.DataFrame:
+        entries = list(clean.keys() | bad.keys())
+        found = pd.DataFrame({"entry": entries, "clean": [clean[e] for e in entries], "bad": [bad[e] for e in entries]})
+        clean.clear()
+        bad.clear()
+        return found
+
     for batch in batches:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
         for text, toxic in zip(batch.text, batch.toxic, strict=True):
-            words = set(fold(text))
-            counts[int(toxic)].update({e for w in words for e in _entries(w)})
-        clean, bad = counts
-        yield pd.DataFrame([(w, clean[w], bad[w]) for w in clean.keys() | bad.keys()], columns=["entry", "clean", "bad"])
+            (bad if toxic else clean).update({e for w in set(fold(text)) for e in _entries(w)})
+            if len(clean) + len(bad) >= COUNTED:
+                yield counted()
+    if clean or bad:
+        yield counted()
 
 
 def _copy_marks(texts: pd.Series) -> pd.Series:
     """Least shingles in three orders; near copies mostly share all of them."""
-    sets = [shingle_set(t, 3) for t in texts]
+    sets = (shingle_set(t, 3) for t in texts)
     return pd.Series(
         [[int((s * np.uint64(i)).min() >> np.uint64(1)) if len(s) else 0 for i in (3, 5, 7)] for s in sets], dtype=object
     )
