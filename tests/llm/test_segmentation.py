@@ -7,7 +7,7 @@ import os
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.rows import DOCUMENTS, odd_documents
+from tests.llm.rows import DOCUMENTS, odd_documents, prose
 from tidewater.llm.segmentation import Segmenter, encode_pieces
 
 
@@ -34,6 +34,20 @@ def test_best_of_all_segmentations(path):
         assert len({ids for _, ids in found}) == len(found) and {segmenter.decode(ids) for _, ids in found} == {text}
 
 
+def test_few_words_of_a_text_are_searched_for_all_choices(path, monkeypatch):
+    searched = []
+    search = Segmenter.search
+    monkeypatch.setattr(Segmenter, "search", lambda self, part: searched.append(part) or search(self, part))
+    text = prose(1, 2000)
+    segmenter = Segmenter(path, best=3)
+    (score, ids), *others = segmenter(text)
+    assert len(searched) <= 2 and segmenter.decode(ids) == text and len(others) == 2
+    found = [search(segmenter, "▁" + word) for word in text.split(" ")]
+    assert ids == tuple(i for choices in found for i in choices[0][1])
+    assert score == pytest.approx(sum(choices[0][0] for choices in found))
+    assert score - others[0][0] == pytest.approx(min(a - b for (a, _), (b, _), *_ in found))
+
+
 def test_odd_rows(spark, path):
     given = odd_documents()
     docs = spark.createDataFrame(given, DOCUMENTS).selectExpr("*", "1 as ids")

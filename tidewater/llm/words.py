@@ -26,6 +26,19 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for; ``new`` lists those nobody has looked at yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list = []
+
+    def __missing__(self, word: str | bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 _BYTE = _mix(np.arange(1, 257, dtype=np.uint64) * _GOLD)
 
 
