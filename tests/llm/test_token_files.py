@@ -64,6 +64,31 @@ def test_known_words_stay_few_within_one_batch(path, monkeypatch):
     assert 1000 < most < 2500
 
 
+def test_accented_words_need_merges_only(path):
+    words = ["déjà", "Über,", "naïve.", "ÉCOLE", "слово", "λόγος", "straße", "ÅngstrÖm.,", "ſtill", "ŉ"]
+    encoder = WordEncoder(path)
+    whole = encoder.tokenizer
+
+    class MergesOnly:
+        model = whole.model
+
+        def encode_batch_fast(self, texts, **kwargs):
+            assert not texts
+            return []
+
+    encoder.tokenizer = MergesOnly()
+    for word, ids in zip(words, encoder(words), strict=True):
+        assert ids.tolist() == whole.encode(word, add_special_tokens=False).ids, word
+
+
+def test_every_letter_encodes_like_the_library(path):
+    texts = [f"{a}{chr(c)}{b}" for c in range(0xA0, 0x600) for a, b in (("", ""), ("a", ""), ("", "e."), ("é", "я"))]
+    encoder = WordEncoder(path)
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    for text, ids, right in zip(texts, encoder(texts), whole, strict=True):
+        assert ids.tolist() == right.ids, ascii(text)
+
+
 def test_index_from_files(spark, path):
     rows = odd_documents() + [(100 + i, prose(i, 40), None, None, None) for i in range(300)]
     docs = spark.createDataFrame(rows, DOCUMENTS)

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewater.llm.words import Numbers
 from tidewater.sources.sinks import write_new_table
 
 BLOCK_IDS = 1 << 20
@@ -54,19 +55,6 @@ LOT_CHARS = 1 << 21
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for; ``new`` lists those without ids yet."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
-
-
 class WordEncoder:
     """Ids of whole texts, one library call per distinct word.
 
@@ -75,26 +63,33 @@ class WordEncoder:
     letters, with or without final marks, needs the library's merges only.
     """
 
-    PLAIN = re.compile(r"([a-z]+)([.,]*)")
-
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # letters other than a-z as the merges spell them: those that neither part a word nor join with a neighbour
+        tidy, parted = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        spelled = {c: parted(tidy(f"a{c}a")) for c in map(chr, range(0xC0, 0x530)) if c.isalpha()}
+        self.letters = str.maketrans({c: found[0][0][1:-1] for c, found in spelled.items() if len(found) == 1})
+        self.plain = re.compile(f"([a-z{''.join(map(chr, self.letters))}]+)([.,]*)")
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
-        self.known = _Numbers()
+        self.known = Numbers()
         self.ids, self.start, self.size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
         merged = self.tokenizer.model.tokenize
-        plain = [self.PLAIN.fullmatch(w) for w in words]
+        plain = [self.plain.fullmatch(w) for w in words]
         others = iter(
             self.tokenizer.encode_batch_fast(
                 [w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False
             )
         )
-        lists = [[t.id for part in p.groups() if part for t in merged(part)] if p else next(others).ids for p in plain]
+        lists = [
+            [t.id for part in p.groups() if part for t in merged(part if part.isascii() else part.translate(self.letters))]
+            if p else next(others).ids
+            for p in plain
+        ]
         size = np.array([len(x) for x in lists], dtype=np.int64)
         self.start = np.concatenate((self.start, len(self.ids) + np.cumsum(size) - size))
         self.size = np.concatenate((self.size, size))
