@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 
 from tests.llm.rows import DOCUMENTS, odd_documents, prose
-from tidewater.llm.passages import repeated_passages
+from tests.test_plans import plan_text
+from tidewater.llm.passages import repeated_passages, stretches
 
 
 def repeated_words(texts: dict[int, str], n: int) -> dict[int, set[int]]:
@@ -138,3 +139,14 @@ def test_odd_rows_and_empty_table(spark):
     ids = {r.doc_id for r in repeated_passages(docs).collect()}
     assert ids == {8, 9, 10, 11, -5}
     assert repeated_passages(docs.where("false")).collect() == []
+
+
+def test_runs_between_others_are_cut_without_reading_ahead(spark):
+    rows = [(1, at, 0, at in (10, 70)) for at in range(0, 100, 5)]
+    found = stretches(spark.createDataFrame(rows, "node long, at long, other_doc long, goes boolean"), 20)
+    # a frame that ends with the text is summed up again for each row
+    assert "unboundedfollowing" not in plan_text(found).lower()
+    got = {r.at: (r.start, r.stop) for r in found.collect()}
+    right = {0: (0, 10), 5: (5, 10), 10: (10, 30), 70: (70, 90), 75: (90, 95), 80: (90, 100), 85: (90, 105), 90: (90, 110), 95: (95, 115)}
+    right |= {at: (max(at, 30), min(at + 20, 70)) for at in range(15, 70, 5)}
+    assert got == right

@@ -77,6 +77,26 @@ def _runs(words: int):
     return run
 
 
+def stretches(found: DataFrame, words: int) -> DataFrame:
+    """``found(node, at, other_doc, goes)`` with the words ``start`` to ``stop`` that each run stands for.
+
+    Runs that an earlier document has go as a whole; of the others, the words in between are left.
+    """
+    # both windows look back, one of them in reverse order: a row then costs the same however long its text is
+    near = Window.partitionBy("node")
+    before, after = (near.orderBy(at).rowsBetween(Window.unboundedPreceding, -1) for at in (F.asc("at"), F.desc("at")))
+    gone_at = F.when(F.col("goes"), F.col("at"))
+    gone_before = F.last(gone_at, ignorenulls=True).over(before) + words
+    gone_after = F.last(gone_at, ignorenulls=True).over(after)
+    end = F.col("at") + words
+    return found.withColumns(
+        {
+            "start": F.when(F.col("goes"), F.col("at")).otherwise(F.greatest("at", gone_before)),
+            "stop": F.when(F.col("goes"), end).otherwise(F.least(end, gone_after)),
+        }
+    ).where("start < stop")
+
+
 def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     """``(doc_id, start_word, n_words, first_doc_id)``: every stretch that another document has too.
 
@@ -118,34 +138,25 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
         .select("key", "run", "other_doc"),
         "repeated",
     )
-    # runs that an earlier document has go as a whole; of the others, the words in between are left
-    near = Window.partitionBy("node").orderBy("at")
-    gone_at = F.when(F.col("goes"), F.col("at"))
-    gone_before = F.last(gone_at, ignorenulls=True).over(near.rowsBetween(Window.unboundedPreceding, -1)) + words
-    gone_after = F.first(gone_at, ignorenulls=True).over(near.rowsBetween(1, Window.unboundedFollowing))
-    end = F.col("at") + words
-    stretches = (
+    parted = stretches(
         runs.join(repeated, ["key", "run"])
-        .select("node", "at", "other_doc", (F.col("other_doc") < F.col("first_doc")).alias("goes"))
-        .withColumns(
-            {
-                "start": F.when(F.col("goes"), F.col("at")).otherwise(F.greatest("at", gone_before)),
-                "stop": F.when(F.col("goes"), end).otherwise(F.least(end, gone_after)),
-            }
-        )
-        .where("start < stop")
+        .select("node", "at", "other_doc", (F.col("other_doc") < F.col("first_doc")).alias("goes")),
+        words,
     )
     by_start = Window.partitionBy("node", "goes").orderBy("at")
     islands = (
-        stretches.withColumn("apart", F.coalesce(F.col("start") > F.lag("stop").over(by_start), F.lit(True)).cast("int"))
+        parted.withColumn("apart", F.coalesce(F.col("start") > F.lag("stop").over(by_start), F.lit(True)).cast("int"))
         .withColumn("island", F.sum("apart").over(by_start))
         .groupBy("node", "goes", "island")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("other_doc").alias("other_doc"))
     )
     named = nodes.select("node", "text_key", "first_doc", "copies", "n_words")
-    found = islands.join(named, "node").select(
-        "node", "first_doc", "start", (F.col("stop") - F.col("start")).alias("n"), "other_doc",
-        ((F.col("copies") > 1) & (F.col("stop") - F.col("start") == F.col("n_words"))).alias("whole"),
+    found = settled(
+        islands.join(named, "node").select(
+            "node", "first_doc", "start", (F.col("stop") - F.col("start")).alias("n"), "other_doc",
+            ((F.col("copies") > 1) & (F.col("stop") - F.col("start") == F.col("n_words"))).alias("whole"),
+        ),
+        "passages",
     )
     parts = found.where("not whole").select("first_doc", "start", "n", "other_doc")
     # a text with copies may also lie as a whole in others
