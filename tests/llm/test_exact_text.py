@@ -54,3 +54,14 @@ def test_state_outlives_the_stream(spark):
 
 def test_empty_table(spark):
     assert exact_copies(spark.createDataFrame([], DOCUMENTS)).collect() == []
+
+
+def test_state_leaves_memory_once_it_is_written(spark):
+    stores = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.execution.streaming.state.StateStore$")
+    loaded = next(f for f in stores.getDeclaredFields() if f.getName().endswith("loadedProviders"))
+    loaded.setAccessible(True)
+    held = loaded.get(stores.getField("MODULE$").get(None))
+    before, root = held.size(), fresh_dir(spark, "unloaded")
+    spark.createDataFrame([(i, str(i % 7)) for i in range(50)], "doc_id long, key string").write.parquet(f"{root}/in")
+    remember(spark, f"{root}/in", f"{root}/state", f"{root}/log")
+    assert held.size() <= before

@@ -38,6 +38,8 @@ def remember(spark: SparkSession, contents: str, state: str, log: str, files_per
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     # files as large as what they hold, instead of megabytes set aside for each part of the state
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # a part of the state leaves its executor's memory once it is written, not when the whole stream has ended
+    own.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     reader = own.readStream.schema("doc_id long, key string")
     if files_per_batch:
