@@ -53,6 +53,16 @@ def test_words_encode_like_whole_texts(spark, path):
         assert ids.tolist() == right.ids, text[:80]
 
 
+def test_a_word_is_learned_once_whatever_marks_end_it(path):
+    words = [a + b for a in ("stone", "river", "wood", "lake") for b in ("s", "land", "side", "man", "field", "bed")]
+    marks = ("", ".", ",", "!!", "$$$", "***", ".&&&", "'")
+    texts = [" ".join(w + m for w in words) for m in marks] + ["end<|endoftext|> end|> end.> <|endoftext|>!! a.!é !a!b! 5!! é!!"]
+    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
+    found = [ids.tolist() for ids in encoder(texts)]
+    assert found == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert len(encoder.known) <= len(words) + len(marks) + 12
+
+
 def test_known_words_stay_few_within_one_batch(path, monkeypatch):
     monkeypatch.setattr(token_files, "WORDS_HELD", 1000)
     monkeypatch.setattr(token_files, "LOT_CHARS", 5000, raising=False)

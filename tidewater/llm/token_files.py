@@ -27,10 +27,12 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,7 +54,29 @@ WORDS_HELD = 1 << 20
 LOT_CHARS = 1 << 21
 
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Turn every white-space byte into a blank; the second one also lower-cases A-Z.
+_SPACED = bytes(32 if 9 <= b <= 13 else b for b in range(256))
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in _SPACED)
+
+
+def _parts(texts: list[bytes], marks: np.ndarray) -> tuple[pa.DictionaryArray, list[int]]:
+    """Words of all texts in a row, with the blanks behind them, and how many there are up to each text's end.
+
+    Bytes of ``marks`` that end a word after one of a-z are a word of their own.
+    """
+    data = b" ".join([b"", *texts, b""])
+    signs = np.frombuffer(data, np.uint8)
+    blank, mark = signs == 32, marks[signs]
+    begins = np.concatenate(([False], blank[:-1] & ~blank[1:]))
+    first, behind = (np.flatnonzero(mark[1:] != mark[:-1]) + 1).reshape(-1, 2).T
+    begins[first[blank[behind] & (signs[first - 1] >= 97) & (signs[first - 1] <= 122)]] = True
+    begins = np.flatnonzero(begins)
+    offsets = np.append(begins, len(data))
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    )
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return words.dictionary_encode(), np.searchsorted(begins, ends).tolist()
 
 
 class WordEncoder:
@@ -69,8 +93,14 @@ class WordEncoder:
         tidy, parted = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
         spelled = {c: parted(tidy(f"a{c}a")) for c in map(chr, range(0xC0, 0x530)) if c.isalpha()}
         self.letters = str.maketrans({c: found[0][0][1:-1] for c, found in spelled.items() if len(found) == 1})
-        self.plain = re.compile(f"([a-z{''.join(map(chr, self.letters))}]+)([.,]*)")
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # marks that a word may end with: no special token has them, and they stay together behind a letter
+        marks = "".join(
+            c for c in punctuation
+            if c.encode() not in b"".join(self.special) and [p for p, _ in parted(tidy(f"a{c}.{c}"))] == ["a", f"{c}.{c}"]
+        )
+        self.plain = re.compile(f"([a-z{''.join(map(chr, self.letters))}]*)([{re.escape(marks)}]*)")
+        self.marks = np.isin(np.arange(256), list(marks.encode()))
         self._forget()
 
     def _forget(self) -> None:
@@ -85,15 +115,20 @@ class WordEncoder:
                 [w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False
             )
         )
-        lists = [
-            [t.id for part in p.groups() if part for t in merged(part if part.isascii() else part.translate(self.letters))]
-            if p else next(others).ids
-            for p in plain
-        ]
-        size = np.array([len(x) for x in lists], dtype=np.int64)
+        # one list for all words: many small ones would keep Python's garbage collector busy
+        ids, ends = [], []
+        for p in plain:
+            if not p:
+                ids += next(others).ids
+            else:
+                for part in p.groups():
+                    if part:
+                        ids += [t.id for t in merged(part if part.isascii() else part.translate(self.letters))]
+            ends.append(len(ids))
+        size = np.diff(ends, prepend=0)
         self.start = np.concatenate((self.start, len(self.ids) + np.cumsum(size) - size))
         self.size = np.concatenate((self.size, size))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(lists), np.int32, int(size.sum()))))
+        self.ids = np.concatenate((self.ids, np.array(ids, np.int32)))
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text in turn. Only the words of one lot of texts are held besides the known ones."""
@@ -109,19 +144,20 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self.known) > WORDS_HELD:
             self._forget()
-        places = []
-        for text in texts:
-            words = self._words(text.encode("utf-8", "replace"))
-            places.append(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
+        texts = [self._plain(text.encode("utf-8", "replace")) for text in texts]
+        words, ends = _parts(texts, self.marks)
+        # a word that is frequent among these texts is looked up once
+        distinct = [self.known[w.rstrip()] for w in words.dictionary.to_numpy(zero_copy_only=False)]
+        at = np.array(distinct, np.int64)[words.indices.to_numpy()]
         if self.known.new:
             self._learn([w.decode() for w in self.known.new])
             self.known.new.clear()
-        return map(self._ids, places)
+        return (self._ids(at[i:j]) for i, j in pairwise((0, *ends)))
 
-    def _words(self, text: bytes) -> list[bytes]:
+    def _plain(self, text: bytes) -> bytes:
         lower = text.translate(_LOWER)
         # the library tells special tokens by case
-        return (text if any(s in lower for s in self.special) else lower).split()
+        return text.translate(_SPACED) if any(s in lower for s in self.special) else lower
 
     def _ids(self, at: np.ndarray) -> np.ndarray:
         size = self.size[at]
@@ -191,7 +227,23 @@ def expand(
         return np.empty(0, np.int32)
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left")
     skipped = start - (ends[first - 1] if first else 0)
-    rules, part = np.asarray(pairs).reshape(-1, 2), np.asarray(body[first : last + 1])
+    part = np.asarray(body[first : last + 1])
+    # every symbol is expanded once, then copied to where it stands
+    used = np.zeros(base + len(lengths), bool)
+    used[part] = True
+    symbols = np.flatnonzero(used)
+    size = sizes[np.maximum(symbols - base + 1, 0)]
+    begins = np.cumsum(size) - size
+    flat = _expanded(symbols.astype(np.int32), np.asarray(pairs).reshape(-1, 2), base)
+    which = (np.cumsum(used) - 1)[part]
+    size = size[which]
+    at = np.cumsum(size) - size
+    ids = flat[np.repeat(begins[which] - at, size) + np.arange(size.sum())]
+    return ids[skipped : skipped + stop - start]
+
+
+def _expanded(part: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
+    """Ids of the symbols ``part``, in a row."""
     while (is_rule := part >= base).any():
         size = np.where(is_rule, 2, 1)
         at = np.cumsum(size) - size
@@ -200,7 +252,7 @@ def expand(
         where = at[is_rule]
         wider[where], wider[where + 1] = rules[part[is_rule] - base].T
         part = wider
-    return part[skipped : skipped + stop - start]
+    return part
 
 
 def _blocks(tokenizer_path: str, end_id: int, block_ids: int):
