@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.llm.rows import DOCUMENTS, changed, least_reachable, odd_documents, prose, shingles
+from tidewater.llm import near_text
 from tidewater.llm.near_text import drop_near_copies, near_copies
 
 
@@ -37,6 +38,27 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent):
     assert all(r.n_shingles == len(shingles(texts[i], n)) and r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_copies_that_each_changed_much_are_not_compared_pair_by_pair(spark, monkeypatch):
+    base = prose(5, 400)
+    # every copy has words of its own in other places
+    texts = {i: changed(base, 14, seed=i).replace("new", f"own{i}x") for i in range(80)}
+    # two of them have a near copy each
+    texts |= {100 + i: changed(texts[i], 2, seed=900 + i) for i in (7, 31)}
+    compared = []
+    links = near_text._links
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(near_text, "_links", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_copies(docs, 3, 85).collect()}
+    assert found == expected(texts, 3, 85)
+    assert found[107] == 7 and found[131] == 31 and found[8] == 8
+    assert compared[-1] < len(texts)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_documents(), DOCUMENTS).selectExpr("*", "1 as node", "2 as gone_id", "3 as kept")
     rows = near_copies(docs).collect()

@@ -13,7 +13,7 @@ from math import ceil, comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import set_key, shingle_set
@@ -24,6 +24,8 @@ SKETCH = 64
 FINE = 4
 # Chance that a pair just at the threshold is missed by its sketches.
 MISS = 1e-6
+# Members of one leader that a task compares with it.
+GROUP = 1000
 
 
 def least_shared(size: int, share: float, miss: float = MISS) -> int:
@@ -80,8 +82,40 @@ def _verified(shingle: int, percent: int):
     return run
 
 
+def _changes(shingle: int):
+    """How each text differs from its leader's: the shingles that only one of them has."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            last, held = None, None
+            n, changes = [], []
+            for x, y in zip(batch.pop("text_lead"), batch.pop("text_node"), strict=True):
+                if x is not last:
+                    last, held = x, shingle_set(x, shingle)
+                own = shingle_set(y, shingle)
+                n.append(len(own))
+                changes.append(np.setxor1d(own, held, assume_unique=True).view(np.int64))
+            yield batch.assign(n=n, changes=changes)
+
+    return run
+
+
+def _rare_first(sets: DataFrame, values: str, keys: list[str], among: list[str]) -> DataFrame:
+    """Per set the array ``found`` of its ``(df, value)``, rarest first; values of one set only are left out.
+
+    ``df`` counts the sets with equal ``among`` that hold the value. Sets without a shared value have no row.
+    """
+    each = sets.select(*keys, F.explode(values).alias("value"))
+    common = each.groupBy(*among, "value").agg(F.count("*").alias("df")).where("df > 1")
+    return (
+        each.join(common, [*among, "value"])
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("found"))
+    )
+
+
 def _postings(nodes: DataFrame, k: int, percent: int) -> DataFrame:
-    """``(value, node, n, weight, left, brief)``: the sketch values by which a document is looked up.
+    """``(value, node, weight)``: the sketch values by which a document is looked up.
 
     Two similar documents share at least ``m`` of their ``s`` sketch values, so
     in any common order their first ``s - m + 1`` values meet. Rare values come
@@ -89,48 +123,86 @@ def _postings(nodes: DataFrame, k: int, percent: int) -> DataFrame:
     then brings only those together that consist of little else.
     Values held by one document count but are not kept. ``weight`` says how much of
     a document others have too: of a text and its changed copies, the text has most.
-
-    The first value that a document shares with a partner leaves at most ``left`` values to
-    share, itself included. If the partner has as many shingles or more, that value comes
-    earlier still; ``brief`` marks those early enough.
     """
     least = least_shared(k, percent / 100)
     whole = int(k * percent / 100)
     size = F.least("n", F.lit(k))
     # up to `whole` shingles, both partners' sketches are their whole sets
     needed = F.least(F.ceil(F.col("n") * percent / 100), F.when(F.col("n") > whole, F.lit(least)))
-    values = nodes.select("node", "n", F.explode("sketch").alias("value"))
-    common = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = (
-        values.join(common, "value")
-        .groupBy("node", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("found"))
-    )
+    ranked = _rare_first(nodes, "sketch", ["node", "n"], [])
     alone = size - F.size("found")
     room = size - needed + 1 - alone
     weight = F.aggregate("found", F.lit(0.0), lambda total, f: total + f["df"]) / size
-    left = F.least("n", F.lit(k)) - F.col("alone") - F.col("pos")
-    return (
-        ranked.where(room > 0)
-        .select(
-            "node", "n", weight.alias("weight"), alone.alias("alone"),
-            F.posexplode(F.slice("found", F.lit(1), room.cast("int"))).alias("pos", "f"),
-        )
-        .select(F.col("f.value").alias("value"), "node", "n", "weight", left.alias("left"))
-        .withColumn("brief", (F.col("n") > whole) | ((100 + percent) * F.col("left") >= 2 * percent * F.col("n")))
-    )
+    return ranked.where(room > 0).select(
+        F.explode(F.slice("found", F.lit(1), room.cast("int"))).alias("f"), "node", weight.alias("weight")
+    ).select("f.value", "node", "weight")
 
 
-def _shared_at_least(n: Column, larger: Column, k: int, percent: int) -> Column:
-    """Fewest sketch values that similar sets of these sizes have in common, ``n`` being the smaller size.
+def _unsettled(led: DataFrame, roots: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components under one leader that may still be similar.
 
-    Up to ``k`` shingles the sketches are the sets. Beyond, each of the larger set's ``k`` values is
-    in the other with a chance that grows as the sizes come closer.
+    Many texts may each be a changed copy of one text, and yet no two of them similar. What they
+    have in common tells nothing then, so they are looked up by what they changed: two sets differ
+    from each other exactly where only one of them differs from the leader. If they share no
+    change and are similar, both are similar to the leader and so in its component.
     """
-    share = percent / (100 + percent)
-    by_ratio = [F.lit(least_shared(k, min(1.0, share * (1 + r / 100)))) for r in range(101)]
-    ratio = F.floor(100 * n / larger).cast("int")
-    return F.when(larger <= k, F.ceil(share * (n + larger) - 1e-6)).otherwise(F.element_at(F.array(*by_ratio), ratio + 1))
+    member = led.join(roots, "node", "left").select("lead", "node", F.coalesce("component", "node").alias("root"))
+    home = (
+        member.groupBy("lead", "root")
+        .count()
+        .groupBy("lead")
+        .agg(F.max(F.struct("count", "root")).alias("top"), F.count("*").alias("roots"), F.sum("count").alias("size"))
+        .where("roots > 1")
+        .select("lead", F.col("top.root").alias("home"), F.ceil(F.col("size") / GROUP).cast("int").alias("parts"))
+    )
+    # a leader of very many meets them in parts
+    lead = (
+        home.join(texts.select(F.col("node").alias("lead"), F.col("text").alias("text_lead")), "lead")
+        .select("lead", "text_lead", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    )
+    own = (
+        member.join(home, "lead")
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+        .withColumn("outside", F.col("root") != F.col("home"))
+        .join(texts.select("node", F.col("text").alias("text_node")), "node")
+    )
+    changes = settled(
+        own.join(lead, ["lead", "part"])
+        .select("lead", "node", "root", "outside", "text_lead", "text_node")
+        .mapInPandas(
+            _changes(shingle),
+            "lead long, node long, root long, outside boolean, n long, changes array<long>",
+        )
+        .withColumn("size", F.size("changes")),
+        "changes",
+    )
+    # as many as similar sets may differ in, and the first change that they share
+    alone = F.col("size") - F.size("found")
+    room = F.floor((100 - percent) * F.col("n") / percent) + 1 - alone
+    keys = ["lead", "node", "root", "outside", "n", "size"]
+    changed = settled(
+        _rare_first(changes, "changes", keys, ["lead"])
+        .where(room > 0)
+        .select(*keys, alone.alias("alone"), F.posexplode(F.slice("found", F.lit(1), room.cast("int"))).alias("pos", "f"))
+        .select(*keys, (F.col("alone") + F.col("pos")).alias("pos"), "f.value"),
+        "changed",
+    )
+    # the partner that has it earlier finds the other; two members of the largest component need not meet
+    one = changed.where(2 * percent * F.col("pos") <= (100 - percent) * F.col("n"))
+    other = changed.select(
+        "lead", "value", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "outside", "n", "size", "pos")]
+    )
+    # before their first shared change all differ, and after it at least by the number of changes left
+    apart = F.col("pos") + F.col("pos_b") + F.abs(F.col("size") - F.col("pos") - F.col("size_b") + F.col("pos_b"))
+    close = F.col("root") != F.col("root_b")
+    close &= (F.col("pos") < F.col("pos_b")) | ((F.col("pos") == F.col("pos_b")) & (F.col("node") < F.col("node_b")))
+    close &= (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("n_b"))
+    return (
+        one.where("outside").join(other, ["lead", "value"]).where(close)
+        .unionByName(one.where("not outside").join(other.where("outside_b"), ["lead", "value"]).where(close))
+        .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
+        .distinct()
+    )
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, k: int, percent: int) -> DataFrame:
@@ -196,42 +268,16 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
     lists = settled(_postings(texts, FINE * k, percent), "postings")
 
     leaders = lists.groupBy("value").agg(F.max(F.struct("weight", F.xxhash64("node").alias("h"), "node")).alias("lead"))
+    led = settled(lists.join(leaders, "value").select("node", F.col("lead.node").alias("lead")).distinct(), "led")
     stars = (
-        lists.join(leaders, "value")
-        .select(F.col("node").alias("a"), F.col("lead.node").alias("b"))
-        .where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        led.where("node != lead")
+        .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
         .distinct()
     )
     links = settled(_links(stars, nodes, texts, shingle, k, percent), "stars")
 
     roots = components(links)
-    member = settled(
-        lists.drop("weight").join(roots, "node", "left").withColumn("root", F.coalesce("component", "node")).drop("component"),
-        "members",
-    )
-    home = (
-        member.groupBy("value", "root")
-        .count()
-        .groupBy("value")
-        .agg(F.max(F.struct("count", "root")).alias("top"), F.count("*").alias("roots"))
-        .where("roots > 1")
-        .select("value", F.col("top.root").alias("home"))
-    )
-    open_lists = settled(member.join(home, "value").withColumn("outside", F.col("root") != F.col("home")), "open")
-    # the partner with fewer shingles finds the other; two members of the largest component need not meet
-    one = open_lists.where("brief").drop("brief", "home")
-    other = open_lists.select("value", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "left", "root", "outside")])
-    close = (F.col("root") != F.col("root_b")) & (100 * F.col("n") >= percent * F.col("n_b"))
-    close &= (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("node") < F.col("node_b")))
-    close &= F.least("left", "left_b") >= _shared_at_least(F.col("n"), F.col("n_b"), FINE * k, percent)
-    rest = (
-        one.where("outside").join(other, "value").where(close)
-        .unionByName(one.where("not outside").join(other.where("outside_b"), "value").where(close))
-        .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
-        .distinct()
-    )
-    more = _links(rest, nodes, texts, shingle, k, percent)
+    more = _links(_unsettled(led, roots, texts, shingle, percent), nodes, texts, shingle, k, percent)
     groups = settled(components(links.unionByName(more)), "groups")
 
     named = nodes.join(groups, "node", "left").select(
