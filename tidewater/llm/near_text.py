@@ -231,10 +231,9 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, k: int = S
     Documents that their sketches make suspect are sketched again at ``FINE`` times the
     length. Groups may be of any size. Equal sets are one node from the start. In
     every list of documents that share a value, all are first compared with one
-    leader; what this joins needs no more comparing. Then only members outside
-    the list's largest component are compared with those of other components.
-    So a group of copies costs about one comparison per member, and still no link
-    between components is lost.
+    leader. Those that this leaves in different components are then looked up by how
+    they differ from their leader. So a group of copies costs about one comparison
+    per member, and still no link between components is lost.
     """
     source = docs.select("doc_id", "text")
     hashed = source.withColumn("text_hash", F.xxhash64("text"))
