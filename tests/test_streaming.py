@@ -12,6 +12,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.helpers import as_bag
 from tidewater.plans import publish, sales, series
+from tidewater.sources.sinks import AppendLog
 from tidewater.streaming import jobs as streams
 
 PARTS = 4
@@ -123,3 +124,8 @@ def test_sales_stream_clean_corrects_fills_as_better_donors_arrive(spark, scratc
     raw = spark.read.parquet(folder)
     expected = sales.clean_records(raw)
     assert as_bag(got.select(*expected.columns).collect()) == as_bag(expected.collect())
+    # a record is stored again only while it lacks an address of its own
+    stored = AppendLog(spark, f"{scratch}/versions").read("unique_id long, _version long")
+    assert as_bag(stored.collect()) == as_bag(
+        [(1, 0), (1, 1), (1, 2), (4, 1), (4, 2), *[(i, None) for i in (1, 2, 3, 5, 6, 9)]]
+    )

@@ -76,6 +76,24 @@ def test_append_log_keeps_one_attempt_per_sequence_and_reads_parts(spark, scratc
     assert sorted(tuple(r) for r in log.read("k long, v string", parts=[1]).collect()) == [(1, "a"), (4, "retry")]
 
 
+def test_append_log_evaluates_rows_once(spark, scratch):
+    from tidewater.sources.sinks import AppendLog
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            seen.add(len(batch))
+            yield batch
+
+    log = AppendLog(spark, scratch)
+    log.append(spark.range(3).repartition(1).mapInPandas(count, "id long"), 0)
+    log.append(spark.range(3).repartition(1).mapInPandas(count, "id long").where("id > 5"), 1)
+    assert seen.value == 6
+    assert sorted(r.id for r in log.read("id long").collect()) == [0, 1, 2]
+    assert len(log.attempts()) == 1
+
+
 def test_full_analytics_run_agrees_with_each_job(spark):
     from tests.conftest import data_dir
 

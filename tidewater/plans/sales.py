sales_stream_clean: read each batch once and compare only records that may change

Symptom: one pass over the sales read them four times and shuffled every cleaned row again to find its newest version, though most rows never get a second one.
Evidence: over 0.07 GB the job read 5,462,056 rows for 1,358,436 in the result and shuffled 318 MB, 177 MB of it in the last step; the joins behind the cleaned rows ran twice, once only to see whether there were any rows.
Fix: records that need no address are final and stored without a version; unreadable dates come from the checkpointed batch; donors are compared only if older records still lack an address; a log sees from the files written whether it got rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1928 -> 1701 s, shuffle 3.23 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.10 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7250 -> 5522 s, shuffle 19.46 -> 7.04 GB, spill 0.00 -> 0.00 GB, read 17.91 -> 12.44 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1933 -> 1630 s, shuffle 3.07 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.04 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -308,6 +308,11 @@ def clean_records(
     ``raw`` carried to the output.
     """
     df = cl.fill_from_peers(raw) if donors is None else cl.fill_from_donors(raw, donors)
+    return clean_filled_records(df, deduplicate, keep)
+
+
+def clean_filled_records(df: DataFrame, deduplicate: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The steps of ``clean_records`` after address filling, for records that need none."""
     df = cl.standardize_date(df, "sale_date")
     if deduplicate:
         df = dup.delete_duplicates(df, dup.WIDE_KEY)

@@ -187,14 +187,17 @@ class AppendLog:
         return f"{self.root}/parts"
 
     def append(self, rows: DataFrame, sequence: int) -> None:
-        """Record ``rows`` as the content of ``sequence``; an empty batch is recorded without data."""
-        attempt = ""
-        if not rows.isEmpty():
-            attempt = _attempt_name(sequence)
-            part = (self.partition if self.partition is not None else F.lit(0)).cast("long")
-            rows.withColumn(_PART, part).write.partitionBy(_PART).mode("errorifexists").parquet(
-                f"{self.data}/{_ATTEMPT}={attempt}"
-            )
+        """Record ``rows`` as the content of ``sequence``; an empty batch is recorded without data.
+
+        The rows are evaluated once: whether there were any is seen from the files written.
+        """
+        attempt = _attempt_name(sequence)
+        folder = f"{self.data}/{_ATTEMPT}={attempt}"
+        part = (self.partition if self.partition is not None else F.lit(0)).cast("long")
+        rows.withColumn(_PART, part).write.partitionBy(_PART).mode("errorifexists").parquet(folder)
+        # a partitioned write of no rows leaves no files
+        if not self.spark.read.schema(rows.schema).parquet(folder).inputFiles():
+            attempt = ""
         self.spark.createDataFrame([(sequence, attempt)], "sequence long, path string").coalesce(
             1
         ).write.mode("append").json(f"{self.root}/_commits")

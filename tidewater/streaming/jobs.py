@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from tidewater.operators import relational as rel
 from tidewater.operators import series as ser
 from tidewater.operators.versions import keep_greatest
 from tidewater.plans import publish
-from tidewater.plans.sales import CLEAN_COLUMNS, SALE_COLUMNS, clean_records
+from tidewater.plans.sales import CLEAN_COLUMNS, SALE_COLUMNS, clean_filled_records, clean_records
 from tidewater.sources.sinks import SEQUENCE, AppendLog, SnapshotTable, fresh_dir
 from tidewater.sources.tables import (
     CASE_DAILY,
@@ -238,32 +238,31 @@ def sales_stream_clean(
     So the job keeps, instead of the records, a donor table of at most two rows
     per parcel, and a log of the records that lack an address. Per micro-batch:
 
-    * each arrived record gets an identity (batch, position), fixed by a
-      checkpoint so every use within the batch sees the same one;
+    * the batch is read once and checkpointed; each record gets an identity
+      (batch, position), which the checkpoint fixes for every use;
     * the batch's addresses are merged into the donor table, rewriting only the
-      parcel buckets they touch, and the parcels whose best donors changed are
-      found by comparing their summaries before and after;
-    * the batch's records, plus the logged address-less records of those
-      changed parcels, are cleaned with the new donors and appended as new
-      versions of their identities.
-
-    The table is the newest version of every identity, compacted into one table
-    every ``compact_every`` batches. A record with an address
-    is written once; a record without one again only when a better donor for it
-    arrives, so a hot parcel costs its address-less records per change, not a
-    rewrite of the parcel. Unreadable sale dates are quarantined and kept with
-    a NULL date.
+      parcel buckets they touch; if older records still lack an address, the parcels
+      whose best donors changed are found by comparing their summaries before and after;
+    * the batch's address-less records, plus the logged ones of those changed
+      parcels, are cleaned with the new donors and appended as new versions of
+      their identities. All other records are final: they are cleaned and
+      appended once, without an identity.
+
+    The table is the final records and the newest version of every identity, compacted
+    into one table every ``compact_every`` batches. A record without an address is written
+    again only when a better donor for it arrives, so a hot parcel costs its address-less
+    records per change, not a rewrite of the parcel. Unreadable sale dates are quarantined
+    and kept with a NULL date.
     """
     root = target or fresh_dir(spark, "sales_stream_clean")
     quarantine = AppendLog(spark, f"{root}/quarantine")
     gaps = AppendLog(spark, f"{root}/gaps", partition=parcel_bucket())
-    versions = AppendLog(spark, f"{root}/versions")
+    versions = AppendLog(spark, f"{root}/versions", partition=_finality())
     donors = SnapshotTable(
         spark, f"{root}/donors", cl.best_donors, ["parcel_id", "unique_id", "_value"], partition=parcel_bucket()
     )
     raw_empty = spark.createDataFrame([], SCHEMAS[PARCEL_SALE])
-    arrival_empty = raw_empty.withColumns({c: F.lit(0).cast("long") for c in _ARRIVAL})
-    version_schema = clean_records(arrival_empty, keep=_ARRIVAL).withColumn(_VERSION, F.lit(0).cast("long")).schema
+    arrival_schema = raw_empty.withColumns({c: F.lit(0).cast("long") for c in _ARRIVAL}).schema
     lacks_address = F.col("property_address").isNull() & F.col("parcel_id").isNotNull()
 
     def buckets_of(df: DataFrame) -> list[int]:
@@ -279,50 +278,55 @@ def sales_stream_clean(
         arrived = batch.withColumns(
             {"_batch": F.lit(batch_id).cast("long"), "_pos": F.monotonically_increasing_id()}
         ).checkpoint()
-        quarantine.append(cl.unreadable_dates(batch), batch_id)
+        quarantine.append(cl.unreadable_dates(arrived.select(*SALE_COLUMNS)), batch_id)
         gaps.append(arrived.where(lacks_address), batch_id)
 
         offered = cl.donor_values(arrived)
-        touched = offered.select("parcel_id").distinct()
-        changed_parcels = spark.createDataFrame([], "parcel_id string")
-        touched_buckets = buckets_of(touched)
-        if touched_buckets:
+        donors.merge(offered, batch_id)
+        to_fill = gaps.read(arrival_schema, since=batch_id, up_to=batch_id)
+        if gaps.attempts(up_to=batch_id - 1):
+            touched = offered.select("parcel_id").distinct()
+            touched_buckets = buckets_of(touched)
             before = summaries(batch_id, touched_buckets).join(touched, "parcel_id", "left_semi")
-            donors.merge(offered, batch_id)
             after = summaries(batch_id + 1, touched_buckets).join(touched, "parcel_id", "left_semi")
             changed_parcels = after.subtract(before).select("parcel_id")
-        changed_buckets = buckets_of(changed_parcels)
-        refill = arrival_empty
-        if changed_buckets and batch_id > 0:
-            refill = gaps.read(arrival_empty.schema, up_to=batch_id - 1, parts=changed_buckets).join(
-                changed_parcels, "parcel_id", "left_semi"
-            )
-        rows = arrived.unionByName(refill)
-        fill_from = summaries(batch_id + 1, buckets_of(rows.where(lacks_address)))
-        cleaned = clean_records(rows, donors=fill_from, keep=_ARRIVAL)
-        versions.append(cleaned.withColumn(_VERSION, F.lit(batch_id).cast("long")), batch_id)
+            refill = gaps.read(arrival_schema, up_to=batch_id - 1, parts=buckets_of(changed_parcels))
+            to_fill = to_fill.unionByName(refill.join(changed_parcels, "parcel_id", "left_semi"))
+        filled = clean_records(to_fill, donors=summaries(batch_id + 1, buckets_of(to_fill)), keep=_ARRIVAL)
+        final = clean_filled_records(arrived.where(~lacks_address))
+        cleaned = filled.withColumn(_VERSION, F.lit(batch_id).cast("long")).unionByName(final, allowMissingColumns=True)
+        versions.append(cleaned, batch_id)
 
     run_available(stream_table(spark, base_dir, PARCEL_SALE, max_files_per_trigger), apply, f"{root}/_progress")
-    latest = compacted_versions(spark, f"{root}/compacted", versions, version_schema, compact_every)
+    cleaned_schema = clean_filled_records(raw_empty).withColumns({c: F.lit(0).cast("long") for c in [*_ARRIVAL, _VERSION]}).schema
+    latest = compacted_versions(spark, f"{root}/compacted", versions, cleaned_schema, compact_every)
     return latest.select(*CLEAN_COLUMNS)
 
 
+def _finality() -> Column:
+    """Partition number of a cleaned record: 1 if it is final, 0 if a newer version of it may follow."""
+    return F.col(_VERSION).isNull().cast("long")
+
 
 def compacted_versions(
     spark: SparkSession, root: str, versions: AppendLog, schema, every: int = COMPACT_EVERY
 ) -> DataFrame:
-    """The newest version of every record, from the last compacted table plus the versions after it.
+    """Final records and the newest version of every other, from the last compacted table plus the rows after it.
 
+    Only records that may have several versions are compared with each other.
     Once ``every`` batches of versions have gathered since the last compaction,
     the result is written to a new compacted table (never over an old one) and
     its sequence is logged, so later reads take that table and only the newer
     versions, instead of every version ever written.
     """
-    compactions = AppendLog(spark, root)
+    compactions = AppendLog(spark, root, partition=_finality())
     done = compactions.last_sequence()
-    base = compactions.read(schema, since=done) if done is not None else spark.createDataFrame([], schema)
-    newer = versions.read(schema, since=None if done is None else done + 1)
-    latest = keep_greatest(base.unionByName(newer), _ARRIVAL, [_VERSION])
+
+    def rows(part: int) -> DataFrame:
+        newer = versions.read(schema, since=None if done is None else done + 1, parts=[part])
+        return newer if done is None else compactions.read(schema, since=done, parts=[part]).unionByName(newer)
+
+    latest = rows(1).unionByName(keep_greatest(rows(0), _ARRIVAL, [_VERSION]))
     last = versions.last_sequence()
     if last is not None and last - (done if done is not None else -1) >= every:
         compactions.append(latest, last)
