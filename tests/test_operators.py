@@ -205,3 +205,13 @@ def test_previous_row_of_a_single_row_group_is_null(spark):
     df = spark.createDataFrame([("x", 1, 10), ("y", 1, 20), ("y", 2, 25)], "k string, o int, v int")
     got = {(r.k, r.o): (r.position, r.previous_v) for r in with_previous(df, ["k"], ["o"], ["v"]).collect()}
     assert got == {("x", 1): (1, None), ("y", 1): (1, None), ("y", 2): (2, 20)}
+
+
+def test_small_groups_give_the_same_previous_and_next_rows(spark):
+    from tidewater.operators.history import with_previous
+
+    rows = [(k, o, None if o == 2 else o) for k in ("a", "b", None) for o in (3, None, 1, 2)] + [("c", 1, 1)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    usual, small = (with_previous(df, ["k"], ["o"], ["v"], following=["o"], small_groups=s) for s in (False, True))
+    assert small.dtypes == usual.dtypes
+    assert as_bag(small.collect()) == as_bag(usual.collect())

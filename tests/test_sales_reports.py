@@ -104,6 +104,15 @@ def test_price_index_equals_a_plain_fit(spark, scratch, extra):
     assert sum(level is None for _, level in found.values()) == (len(found) - 2 if extra else 0)
 
 
+def test_repeated_sales_are_linked_without_a_join(spark, scratch):
+    sale = lambda when, price: {"property_address": "1 ELM, YORK", "sale_date": when, "sale_price": price}
+    # several sales of one day, one of them entered twice
+    write_sales(spark, scratch, [sale("2015-01-05", p) for p in (8, 2, 4, 4)] + [sale("2015-07-01", p) for p in (40, 16)])
+    pairs = reports.repeat_sales(reports.current_sales(spark, scratch))
+    assert [tuple(r) for r in pairs.collect()] == [(date(2015, 1, 1), date(2015, 7, 1), pytest.approx(math.log(2)))]
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_repeated_sales(spark, scratch):
     write_sales(spark, scratch, [{"property_address": "1 ELM, YORK", "sale_price": 5}])
     assert reports.repeat_sale_price_index(spark, scratch).collect() == []

repeat_sale_price_index: link the days of a property in one window

Symptom: pairing each sale with the one before it shuffled the sales five more times after their current versions were found.
Evidence: over 0.07 GB it wrote 322 MB of shuffle and read 372 MB; sales were made distinct, cut into ranges, numbered, checkpointed and then joined with themselves by number.
Fix: sales are first summed up to the lowest and highest price per property and day, which is all that pairs across quarters need; a property then has no more rows than the calendar has days, so the numbering window can also give the row before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 968 -> 653 s, shuffle 3.26 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3394 -> 2260 s, shuffle 19.56 -> 11.20 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 958 -> 645 s, shuffle 3.15 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -29,7 +29,7 @@ _OFFSET = "_offset"
 
 
 def number_within_groups(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "row_num"
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "row_num", small_groups: bool = False
 ) -> DataFrame:
     """Number rows 1..n within each group of equal ``keys``, ascending by ``order``.
 
@@ -45,8 +45,13 @@ def number_within_groups(
        first or last group of each slice it touches. So the offsets come from a
        table of at most two rows per slice, bounded by the number of partitions
        and not by the data, which is broadcast back to the rows.
+
+    With ``small_groups`` the caller vouches that no group grows with the data; each is
+    then numbered in one task, which takes a single shuffle.
     """
     keys, order = list(keys), list(order)
+    if small_groups:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     tagged = number_rows(df, _TIE)
     sliced = tagged.repartitionByRange(*keys, *order, _TIE).withColumn(_SLICE, F.spark_partition_id())
     local = sliced.withColumn(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.duplicates import number_within_groups
@@ -27,6 +27,7 @@ def with_previous(
     position: str = "position",
     prefix: str = "previous_",
     following: Sequence[str] = (),
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add each row's ``position`` (1..n) within its group of ``keys`` and the ``carry`` columns of the row before it.
 
@@ -37,12 +38,21 @@ def with_previous(
     arbitrary order. The first row of a group has NULL ``prefix + c`` columns. A
     row with a NULL in any key belongs to no group: its position and previous
     columns are NULL.
+
+    With ``small_groups`` the caller vouches that no group grows with the data. The rows
+    beside each row are then taken from the window that numbers them, without a join.
     """
     keys, carry = list(keys), list(carry)
-    numbered = number_within_groups(df, keys, order, out=position)
+    numbered = number_within_groups(df, keys, order, out=position, small_groups=small_groups)
     has_group = F.lit(True)
     for k in keys:
         has_group = has_group & F.col(k).isNotNull()
+    if small_groups:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        beside = {prefix + c: F.lag(c).over(in_order) for c in carry} | {f"next_{c}": F.lead(c).over(in_order) for c in following}
+        return numbered.select(
+            *df.columns, *[F.when(has_group, c).alias(name) for name, c in ({position: F.col(position)} | beside).items()]
+        )
     numbered = numbered.withColumn(position, F.when(has_group, F.col(position)))
     before = numbered.where(has_group).select(
         *keys, (F.col(position) + 1).alias(position), *[F.col(c).alias(prefix + c) for c in carry]

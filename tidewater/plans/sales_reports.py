@@ -77,20 +77,23 @@ def repeat_sales(records: DataFrame) -> DataFrame:
     A property is a parcel with one street address, whatever its letter case and outer
     white space. ``earlier`` and ``later`` are the first days of the quarters and ``growth``
     is the natural logarithm of the later price over the earlier. Sales entered twice
-    change nothing.
+    change nothing. Sales are summed up per day before they are put in order, so even a
+    property with very many sales has no more rows than the calendar has days.
     """
     _, address, _ = split_at_first("property_address")
-    known = (
+    days = (
         records.where(F.col("parcel_id").isNotNull() & (F.col("sale_price") > 0))
         .select("parcel_id", F.lower(strip_white_space(address)).alias("address"), parse_sale_day("sale_date").alias("day"), "sale_price")
         .where(F.col("address").isNotNull() & F.col("day").isNotNull())
-        .distinct()
+        .groupBy("parcel_id", "address", "day")
+        .agg(F.min("sale_price").alias("first_price"), F.max("sale_price").alias("last_price"))
     )
-    pairs = with_previous(known, ["parcel_id", "address"], ["day", "sale_price"], ["day", "sale_price"])
+    # sales of one day lie in one quarter, so only a day's first and last price meet those of other days
+    pairs = with_previous(days, ["parcel_id", "address"], ["day"], ["day", "last_price"], small_groups=True)
     return pairs.select(
         F.trunc("previous_day", "quarter").alias("earlier"),
         F.trunc("day", "quarter").alias("later"),
-        F.log(F.col("sale_price") / F.col("previous_sale_price")).alias("growth"),
+        F.log(F.col("first_price") / F.col("previous_last_price")).alias("growth"),
     ).where(F.col("earlier") < F.col("later"))
 
 
