@@ -181,6 +181,17 @@ def test_prices_far_from_comparable_sales(spark, scratch):
     assert as_bag(found.collect()) == as_bag([(4, "YORK", 500, 100.0, 7), (6, "YORK", 20, 100.0, 7)])
 
 
+def test_unknown_land_use_city_and_date_are_comparable_with_each_other(spark, scratch):
+    write_sales(spark, scratch, [{"land_use": None, "sale_date": "unknown", "sale_price": p} for p in (10, 10, 11, 55, 2, None)])
+    found = reports.sale_price_outliers(spark, scratch)
+    assert as_bag(found.collect()) == as_bag(
+        [(4, "p", None, None, None, 55, 10.0, 5), (5, "p", None, None, None, 2, 10.0, 5)]
+    )
+    # sales meet the finished medians in one step
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
 def test_owners_linked_over_several_parcels(spark, scratch):
     owned = lambda parcel, owner, acres=None, land=None: {
         "parcel_id": parcel, "owner_name": owner, "acreage": acres, "land_value": land

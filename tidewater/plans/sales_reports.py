sale_price_outliers: match sales with finished medians

Symptom: after the sales were cleaned they were shuffled once more, and their counts per price twice, only to pick out those far from the usual price.
Evidence: over 0.07 GB the job wrote 616 MB of shuffle and read 847 MB; about 94 MB of it belonged to two joins that matched prices with medians and then sales with prices.
Fix: the medians per land use, city and year are written first, and the sales are compared with them directly. Spark sees how small the table is and leaves the sales where they are; if it is too large for that, the join is an ordinary one whose large keys adaptive execution splits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1502 -> 1288 s, shuffle 5.95 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.79 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5423 -> 4078 s, shuffle 34.93 -> 30.73 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 10.82 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1398 -> 1216 s, shuffle 5.79 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.74 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -140,9 +140,10 @@ def repeat_sale_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def sale_price_outliers(spark: SparkSession, base_dir: str, factor: float = 5) -> DataFrame:
     """Sales priced at least ``factor`` times above or below the median of comparable sales, for review.
 
-    Comparable are sales of one land use, city and year. Medians come from counts per price.
-    Only prices found to be far off are matched with the sales again, by price too, so a large
-    city is spread over tasks both times.
+    Comparable are sales of one land use, city and year. Medians come from counts per price,
+    so a large city is spread over tasks. They are written before they are matched with the
+    sales: Spark then knows how few they are and need not shuffle the sales. Should they be
+    too many for that, adaptive execution splits a large city in the join.
     """
     cleaned = sp.clean_records(current_sales(spark, base_dir), deduplicate=True).where("sale_price > 0")
     sales = write_new_table(
@@ -154,17 +155,16 @@ def sale_price_outliers(spark: SparkSession, base_dir: str, factor: float = 5) -
     )
     group = ["land_use", "city", "year"]
     prices = sales.groupBy(*group, "sale_price").agg(F.count("*").alias("sales"))
-    usual = prices.groupBy(*group).agg(
-        F.percentile("sale_price", F.lit(0.5), F.col("sales")).alias("usual_price"), F.sum("sales").alias("number_of_comparables")
-    )
-    same = lambda a, b, cols: reduce(and_, (a[c].eqNullSafe(b[c]) for c in cols))
-    far = (
-        prices.alias("p").join(usual.alias("u"), same(prices, usual, group))
-        .where((F.col("sale_price") >= factor * F.col("usual_price")) | (F.col("sale_price") * factor <= F.col("usual_price")))
-        .select("p.land_use", "p.city", "p.year", "sale_price", "usual_price", "number_of_comparables")
+    usual = write_new_table(
+        prices.groupBy(*group).agg(
+            F.percentile("sale_price", F.lit(0.5), F.col("sales")).alias("usual_price"), F.sum("sales").alias("number_of_comparables")
+        ),
+        fresh_dir(spark, "usual-prices"),
     )
-    return sales.alias("s").join(far, same(sales, far, [*group, "sale_price"])).select(
-        "unique_id", "parcel_id", "s.land_use", "s.city", "sale_date", "s.sale_price", "usual_price", "number_of_comparables"
+    comparable = reduce(and_, (sales[c].eqNullSafe(usual[c]) for c in group))
+    far = (F.col("sale_price") >= factor * F.col("usual_price")) | (F.col("sale_price") * factor <= F.col("usual_price"))
+    return sales.join(usual, comparable).where(far).select(
+        "unique_id", "parcel_id", sales.land_use, sales.city, "sale_date", "sale_price", "usual_price", "number_of_comparables"
     )
 
 
